@@ -101,9 +101,19 @@ def parse_number(c: Column) -> Column:
     return F.when(c.rlike(NUMBER_PATTERN), c.cast("double"))
 
 
+# The shape of each layout; only text of that shape is handed to the parser, so
+# the (costly) failed parses are limited to impossible dates of the right shape.
+FORMAT_SHAPES = {
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    "MM/dd/yyyy": r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$",
+    "yyyy-MM-dd HH:mm:ss": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
+    "yyyy-MM-dd'T'HH:mm:ss": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$",
+}
+
+
 def parse_timestamp(c: Column, formats=DAY_FORMATS) -> Column:
     """Text to timestamp by the first layout that parses it exactly; else NULL."""
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.when(c.rlike(FORMAT_SHAPES[f]), F.try_to_timestamp(c, F.lit(f))) for f in formats])
 
 
 def parse_day(c: Column, formats=DAY_FORMATS) -> Column:
@@ -154,6 +164,20 @@ def fixed_width(dt: T.DataType) -> int:
     return 0
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A small table stored as one file (or one row group) is read by one task;
+    before CPU-heavy per-row work it is worth a round-robin exchange. Inputs
+    already split into at least as many partitions are returned unchanged, so
+    large tables pay nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def schema_fields(df: DataFrame) -> list[tuple[int, str, T.DataType]]:
     """(1-based position, name, type) of every column, in schema order."""
     return [(i + 1, f.name, f.dataType) for i, f in enumerate(df.schema.fields)]

@@ -24,11 +24,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 200_000
+# The bracket holds about 6 n / accuracy values; the accuracy is chosen so that a
+# group of n values leaves about SLICE_TARGET of them in its bracket.
+SLICE_TARGET = 200_000
+MIN_ACCURACY = 1_000
+MAX_ACCURACY = 1_000_000
 
 
-def _qname(i: int) -> str:
-    return f"__q{i}"
+def accuracy_for(largest_group: int) -> int:
+    """The percentile_approx accuracy that keeps the largest group's bracket near SLICE_TARGET values."""
+    return int(min(MAX_ACCURACY, max(MIN_ACCURACY, 6 * largest_group // SLICE_TARGET + 1)))
 
 
 def exact_quantiles(
@@ -36,7 +41,7 @@ def exact_quantiles(
     value: Column | str,
     probs: Sequence[float],
     by: Sequence[str] = (),
-    accuracy: int = DEFAULT_ACCURACY,
+    accuracy: int | None = None,
     names: Sequence[str] | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group, skipping NULL and NaN.
@@ -44,11 +49,16 @@ def exact_quantiles(
     Returns one row per group in ``by`` (one row in total when ``by`` is empty)
     with the columns of ``by``, ``n`` (values counted) and one double column per
     probability (``names`` or ``q0, q1, ...``), NULL when a group has no value.
+    Without an explicit ``accuracy``, one count per group (a single number
+    reaches the driver: the largest count) sizes it by ``accuracy_for``.
     """
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     v = F.col(value) if isinstance(value, str) else value
     data = df.select(*[F.col(b) for b in by], F.nanvl(v.cast("double"), F.lit(None).cast("double")).alias("__v"))
     data = data.where(F.col("__v").isNotNull())
+    if accuracy is None:
+        largest = data.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+        accuracy = accuracy_for(int(largest))
     margin = 3.0 / accuracy
     lo_p = [max(0.0, p - margin) for p in probs]
     hi_p = [min(1.0, p + margin) for p in probs]
@@ -93,6 +103,6 @@ def exact_quantiles(
     return sliced.select(*[F.col(b) for b in by], F.col("n"), *outs)
 
 
-def exact_quantile_values(df: DataFrame, value: str, probs: Sequence[float], accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def exact_quantile_values(df: DataFrame, value: str, probs: Sequence[float], accuracy: int | None = None) -> DataFrame:
     """Whole-table quantiles as a one-row DataFrame ``(n, q0, q1, ...)``."""
     return exact_quantiles(df, value, probs, by=(), accuracy=accuracy)

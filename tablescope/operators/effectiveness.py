@@ -303,10 +303,11 @@ def describe_by_cohort(df: DataFrame, flag: str = "seller_accredited", measures:
     The measures are unpivoted into (cohort, column_name, value) rows so one
     aggregation and one quantile pass cover all of them.
     """
-    from tablescope.functions.columns import is_number
+    from tablescope.functions.columns import is_number, spread
 
     if measures is None:
         measures = [f.name for f in df.schema.fields if is_number(f.dataType)]
+    df = spread(df)
     long = df.where(col_ref(flag).isNotNull()).select(
         col_ref(flag).alias("cohort"),
         F.explode(F.array(*[F.struct(F.lit(m).alias("k"), clean_double(m).alias("v")) for m in measures])).alias("kv"),

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from functools import reduce
+
 from tablescope.functions.columns import (
     NUMBER_PATTERN,
     ROLE_DATE_FORMATS,
@@ -25,6 +27,7 @@ from tablescope.functions.columns import (
     missing,
     parse_timestamp,
     schema_fields,
+    spread,
 )
 from tablescope.functions.quantiles import exact_quantiles
 
@@ -67,38 +70,71 @@ def _reshape(row_df: DataFrame, fields, per_column: dict[str, callable], types:
     return row_df.select(F.inline(F.array(*structs)))
 
 
+def _distinct_value(c: Column, dt: T.DataType) -> Column:
+    """The value as grouped for distinct counting: NaN is missing, nested values as JSON."""
+    if isinstance(dt, (T.FloatType, T.DoubleType)):
+        return clean(c)
+    if isinstance(dt, (T.ArrayType, T.MapType, T.StructType)):
+        return F.to_json(c)
+    return c
+
+
 def distinct_counts(df: DataFrame, fields=None) -> DataFrame:
     """Exact distinct non-null values per column: ``(column_name, distinct_count)``.
 
-    Unpivots to (column, value) pairs, deduplicates them with a map-side
-    combined aggregation and counts per column; every column appears, with 0
-    when it has no value.
+    Columns of one Spark type are unpivoted together into (column, value) pairs
+    of that type (no text conversion), deduplicated by a map-side combined
+    aggregation and counted per column. Every column appears, with 0 when it
+    has no value.
     """
     fields = fields if fields is not None else schema_fields(df)
-    long = df.select(_kv(fields, lambda n, dt: _as_text(col_ref(n), dt)).alias("kv")).select(
-        F.col("kv.k").alias("column_name"), F.col("kv.v").alias("value")
-    )
-    pairs = long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.lit(1).alias("__one"))
-    counts = pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
+    by_type: dict[str, list] = {}
+    for f in fields:
+        by_type.setdefault(f[2].simpleString() if not isinstance(f[2], (T.ArrayType, T.MapType, T.StructType)) else "nested", []).append(f)
+    parts = []
+    for group in by_type.values():
+        long = df.select(_kv(group, lambda n, dt: _distinct_value(col_ref(n), dt)).alias("kv")).select(
+            F.col("kv.k").alias("column_name"), F.col("kv.v").alias("value")
+        )
+        pairs = long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.lit(1).alias("__one"))
+        parts.append(pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count")))
+    counts = reduce(lambda a, b: a.unionByName(b), parts)
     names = df.sparkSession.createDataFrame([(n,) for _, n, _ in fields], "column_name string")
     return names.join(counts, "column_name", "left").select(
         "column_name", F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count")
     )
 
 
-def first_values(df: DataFrame, order_by: list[str], k: int = 5, fields=None) -> DataFrame:
-    """The first ``k`` non-null values (as text) of every column in the given row order."""
+def first_values(df: DataFrame, order_by: list[str], k: int = 5, fields=None, head_rows: int = 200) -> DataFrame:
+    """The first ``k`` non-null values (as text) of every column in the given row order.
+
+    The first ``head_rows`` rows in that order (a bounded top-n, kept per task)
+    settle every column with at least ``k`` values among them. Only columns
+    sparser than that get their own top-``k`` over their non-null rows; which
+    ones is learnt from a per-column count of the head, a handful of numbers.
+    """
     fields = fields if fields is not None else schema_fields(df)
-    keys = [F.col(c).alias(f"__o{i}") for i, c in enumerate(order_by)]
-    long = df.select(*keys, _kv(fields, lambda n, dt: _as_text(col_ref(n), dt)).alias("kv")).select(
-        *[f"__o{i}" for i in range(len(order_by))], F.col("kv.k").alias("column_name"), F.col("kv.v").alias("value")
-    ).where(F.col("value").isNotNull())
-    w = Window.partitionBy("column_name").orderBy(*[F.col(f"__o{i}").asc_nulls_first() for i in range(len(order_by))], "value")
-    # A row_number filter lets Spark keep only k rows per column in each task before the shuffle.
-    top = long.withColumn("__rk", F.row_number().over(w)).where(F.col("__rk") <= k)
-    return top.groupBy("column_name").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("__rk", "value"))), lambda s: s["value"]).alias("first_values")
-    )
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+
+    def top_k(rows: DataFrame, group) -> DataFrame:
+        keys = [F.col(c).alias(f"__o{i}") for i, c in enumerate(order_by)]
+        long = rows.select(*keys, _kv(group, lambda n, dt: _as_text(col_ref(n), dt)).alias("kv")).select(
+            *[f"__o{i}" for i in range(len(order_by))], F.col("kv.k").alias("column_name"), F.col("kv.v").alias("value")
+        ).where(F.col("value").isNotNull())
+        w = Window.partitionBy("column_name").orderBy(*[F.col(f"__o{i}").asc_nulls_first() for i in range(len(order_by))], "value")
+        top = long.withColumn("__rk", F.row_number().over(w)).where(F.col("__rk") <= k)
+        return top.groupBy("column_name").agg(
+            F.transform(F.sort_array(F.collect_list(F.struct("__rk", "value"))), lambda s: s["value"]).alias("first_values")
+        )
+
+    head = df.orderBy(*order).limit(head_rows)
+    from_head = top_k(head, fields)
+    settled = {r["column_name"] for r in from_head.where(F.size("first_values") >= k).select("column_name").collect()}
+    sparse = [f for f in fields if f[1] not in settled]
+    if not sparse:
+        return from_head
+    extra = [top_k(df.where(col_ref(n).isNotNull()).orderBy(*order).limit(k), [(p, n, dt)]) for p, n, dt in sparse]
+    return reduce(lambda a, b: a.unionByName(b), [from_head.where(F.col("column_name").isin(list(settled))), *extra])
 
 
 def column_profile(df: DataFrame, order_by: list[str], sample_values: int = 5) -> DataFrame:
@@ -109,6 +145,8 @@ def column_profile(df: DataFrame, order_by: list[str], sample_values: int = 5) -
     """
     fields = schema_fields(df)
     num = [(p, n, dt) for p, n, dt in fields if _is_profiled_numeric(dt)]
+    firsts = first_values(df, order_by, sample_values, fields)
+    df = spread(df)
 
     def numv(n, dt):
         c = col_ref(n)
@@ -144,7 +182,6 @@ def column_profile(df: DataFrame, order_by: list[str], sample_values: int = 5) -
          "mean": "double", "std": "double", "min": "double", "max": "double"},
     )
     distinct = distinct_counts(df, fields)
-    firsts = first_values(df, order_by, sample_values, fields)
     medians = None
     if num:
         long = df.select(_kv(num, lambda n, dt: numv(n, dt)).alias("kv")).select(
@@ -294,6 +331,7 @@ def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataF
     from tablescope.functions.stats import pearson
 
     cols = columns if columns is not None else numeric_columns(df)
+    df = spread(df)
     if not cols:
         return df.sparkSession.createDataFrame([], "col_a string, col_b string, n bigint, r double, pos_a int, pos_b int")
     vals = {c: clean(col_ref(c).cast("double")) for c in cols}

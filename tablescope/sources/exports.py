@@ -8,9 +8,11 @@ rows with Python's ``csv`` and ``json`` readers, files spread over all tasks.
 Everything after that is Spark expressions: header standardisation, synonym
 resolution, typed conversion of text values, validation and summaries.
 
-Every parsed row carries its file's header list, so standardisation is a
-row-local projection and needs no join back to a per-file table; a file with
-a third of all rows therefore never meets a hot join key.
+Header names are resolved once per file, on the header row, into the
+position of each canonical column; that small per-file table is joined back
+to the data rows (Spark broadcasts it when its measured size allows, and
+splits a hot file's rows otherwise), so each data row only picks fields by
+position and converts them.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.functions.columns import empty_to_null, parse_day, parse_flag, parse_number
+from tablescope.functions.columns import empty_to_null, parse_day, parse_flag, parse_number, spread
 
 # The parser runs in Python workers; ship this module's code with the task so
 # executors need no installed copy of the library.
@@ -190,7 +192,7 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for i, r in enumerate(rows, start=1):
                 out_ids.append(file_id)
                 out_rows.append(i)
-                out_headers.append(headers)
+                out_headers.append(None)
                 out_fields.append(list(r))
                 out_errors.append(None)
         yield pd.DataFrame(
@@ -202,10 +204,11 @@ def parse_exports(files: DataFrame) -> DataFrame:
     """Split every export into rows: ``(file_id, row_number, headers, fields, error)``.
 
     Row 0 of each parsed file carries only its header; data rows are numbered
-    from 1 in file order (repeated lines kept). A file that cannot be parsed
-    gives a single row with ``row_number`` -1 and the reason in ``error``.
+    from 1 in file order (repeated lines kept) and carry only their fields. A
+    file that cannot be parsed gives a single row with ``row_number`` -1 and the
+    reason in ``error``. Files are spread over all tasks before parsing.
     """
-    return files.select("file_id", "file_format", "content").mapInPandas(_parse_batches, PARSED_SCHEMA)
+    return spread(files.select("file_id", "file_format", "content")).mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 
 # --- standardisation (Spark expressions) -------------------------------------------
@@ -248,15 +251,31 @@ def _convert(raw: Column, kind: str) -> Column:
     return empty_to_null(raw)
 
 
+def header_map(parsed: DataFrame) -> DataFrame:
+    """Per parsed file: the field position of every canonical column, standardised names, seller flag."""
+    h = parsed.where(F.col("row_number") == 0)
+    idx = [source_index(F.col("headers"), name).cast("int").alias(f"__i_{name}") for name, _ in CANONICAL_COLUMNS]
+    return h.select(
+        "file_id", *idx, standardized_headers(F.col("headers")).alias("standard_names"), F.col("headers"),
+    ).withColumn("has_seller", F.col("__i_seller_id") > 0)
+
+
+def _field(name: str) -> Column:
+    i = F.col(f"__i_{name}")
+    return F.when(i > 0, F.try_element_at(F.col("fields"), i))
+
+
+def _data_rows(parsed: DataFrame) -> DataFrame:
+    data = parsed.where(F.col("row_number") >= 1).select("file_id", "row_number", "fields")
+    return data.join(header_map(parsed).drop("standard_names", "headers"), "file_id")
+
+
 def canonical_rows(parsed: DataFrame) -> DataFrame:
     """Typed canonical interaction rows, one per data row of every parsed file."""
-    data = parsed.where(F.col("row_number") >= 1)
     cols = [F.col("file_id"), F.col("row_number")]
     for name, kind in CANONICAL_COLUMNS:
-        idx = source_index(F.col("headers"), name)
-        raw = F.when(idx > 0, F.try_element_at(F.col("fields"), idx.cast("int")))
-        cols.append(_convert(raw, kind).alias(name))
-    return data.select(*cols)
+        cols.append(_convert(_field(name), kind).alias(name))
+    return _data_rows(parsed).select(*cols)
 
 
 def rejected_files(parsed: DataFrame) -> DataFrame:
@@ -267,22 +286,24 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
 def file_facts(parsed: DataFrame) -> DataFrame:
     """Per parsed file: data rows, standardised column names and seller/date findings.
 
-    One aggregation keyed by file; it combines map-side, so a very large file is
-    summed in pieces rather than moved whole.
+    The per-file aggregation combines map-side, so a very large file is summed
+    in pieces rather than moved whole.
     """
-    seller_idx = source_index(F.col("headers"), "seller_id")
-    seller = F.when(seller_idx > 0, empty_to_null(F.try_element_at(F.col("fields"), seller_idx.cast("int"))))
-    day_idx = source_index(F.col("headers"), "interaction_date")
-    day = F.when(day_idx > 0, parse_day(F.try_element_at(F.col("fields"), day_idx.cast("int"))))
-    is_data = F.col("row_number") >= 1
-    return parsed.where(F.col("row_number") >= 0).groupBy("file_id").agg(
-        F.count_if(is_data).alias("total_rows"),
-        F.max(F.when(F.col("row_number") == 0, standardized_headers(F.col("headers")))).alias("standard_names"),
-        F.max(F.when(F.col("row_number") == 0, seller_idx > 0)).alias("has_seller"),
-        F.count_if(is_data & seller.isNull()).alias("seller_nulls"),
-        F.count_distinct(F.when(is_data, seller)).alias("unique_sellers"),
-        F.min(F.when(is_data, day)).alias("first_date"),
-        F.max(F.when(is_data, day)).alias("last_date"),
+    seller = empty_to_null(_field("seller_id"))
+    day = parse_day(_field("interaction_date"))
+    per_file = _data_rows(parsed).groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if(seller.isNull()).alias("seller_nulls"),
+        F.count_distinct(seller).alias("unique_sellers"),
+        F.min(day).alias("first_date"),
+        F.max(day).alias("last_date"),
+    )
+    return header_map(parsed).select("file_id", "standard_names", "has_seller").join(per_file, "file_id", "left").select(
+        "file_id", "standard_names", "has_seller",
+        F.coalesce("total_rows", F.lit(0)).alias("total_rows"),
+        F.coalesce("seller_nulls", F.lit(0)).alias("seller_nulls"),
+        F.coalesce("unique_sellers", F.lit(0)).alias("unique_sellers"),
+        "first_date", "last_date",
     )
 
 
@@ -339,28 +360,34 @@ def probe_csv_structure(files: DataFrame, parsed: DataFrame, probe_rows: int = 1
     """Cheap probe of CSV exports: per header column, nulls and distinct texts in the first rows.
 
     Also reports the file's data rows, its size in MB (UTF-8 bytes / 2^20) and a
-    memory estimate of ``memory_factor`` times that size.
+    memory estimate of ``memory_factor`` times that size. A field missing from a
+    short row counts as empty.
     """
     csv_files = files.where(F.lower(F.col("file_format")) == "csv").select(
         "file_id", (F.octet_length("content") / F.lit(1048576.0)).alias("file_mb")
     )
-    rows = parsed.where(F.col("row_number") >= 0).groupBy("file_id").agg(F.count_if(F.col("row_number") >= 1).alias("rows"))
-    cells = parsed.where(F.col("row_number").between(0, probe_rows)).select(
-        "file_id", "row_number", F.posexplode("headers").alias("pos", "header"), "fields"
-    ).select(
-        "file_id", (F.col("pos") + 1).cast("int").alias("column_position"), "header", "row_number",
-        F.try_element_at(F.col("fields"), (F.col("pos") + 1).cast("int")).alias("value"),
+    data = parsed.where(F.col("row_number") >= 1)
+    rows = data.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("row_number") <= probe_rows).alias("probed")
     )
-    is_data = F.col("row_number") >= 1
-    per_col = cells.groupBy("file_id", "column_position").agg(
-        F.max(F.when(F.col("row_number") == 0, F.col("header"))).alias("header"),
-        F.count_if(is_data & (F.col("value").isNull() | (F.col("value") == ""))).alias("probe_nulls"),
-        F.count_distinct(F.when(is_data & (F.col("value") != ""), F.col("value"))).alias("probe_distinct"),
+    cells = data.where(F.col("row_number") <= probe_rows).select("file_id", F.posexplode("fields").alias("pos", "value"))
+    per_col = cells.groupBy("file_id", (F.col("pos") + 1).cast("int").alias("column_position")).agg(
+        F.count_if(F.col("value") != "").alias("__filled"),
+        F.count_distinct(F.when(F.col("value") != "", F.col("value"))).alias("probe_distinct"),
     )
-    return per_col.join(csv_files, "file_id").join(rows, "file_id").select(
-        "file_id", "column_position", "header", F.col("rows").cast("long"), "file_mb",
-        (F.col("file_mb") * F.lit(memory_factor)).alias("memory_mb"),
-        F.col("probe_nulls").cast("long"), F.col("probe_distinct").cast("long"),
+    headers = parsed.where(F.col("row_number") == 0).select(
+        "file_id", F.posexplode("headers").alias("pos", "header")
+    ).select("file_id", (F.col("pos") + 1).cast("int").alias("column_position"), "header")
+    return (
+        headers.join(csv_files, "file_id")
+        .join(rows, "file_id", "left")
+        .join(per_col, ["file_id", "column_position"], "left")
+        .select(
+            "file_id", "column_position", "header", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "file_mb",
+            (F.col("file_mb") * F.lit(memory_factor)).alias("memory_mb"),
+            (F.coalesce("probed", F.lit(0)) - F.coalesce("__filled", F.lit(0))).cast("long").alias("probe_nulls"),
+            F.coalesce("probe_distinct", F.lit(0)).cast("long").alias("probe_distinct"),
+        )
     )
 
 
