@@ -343,7 +343,8 @@ def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataF
     long = df.select(F.inline(F.array(*structs)))
     per_pair = long.groupBy("i", "j").agg(F.regr_count("y", "x").alias("n"), pearson(F.col("y"), F.col("x")).alias("r"))
     names = F.array(*[F.lit(c) for c in cols])
-    r = F.when(F.col("n") >= 2, F.least(F.greatest(F.col("r"), F.lit(-1.0)), F.lit(1.0)))
+    # Clamp rounding noise into [-1, 1]; greatest/least would turn NULL into a bound, so guard it.
+    r = F.when((F.col("n") >= 2) & F.col("r").isNotNull(), F.least(F.greatest(F.col("r"), F.lit(-1.0)), F.lit(1.0)))
     both = per_pair.select(
         F.explode(
             F.when(F.col("i") == F.col("j"), F.array(F.struct(F.col("i").alias("a"), F.col("j").alias("b")))).otherwise(
