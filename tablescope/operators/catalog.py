@@ -37,16 +37,16 @@ def upsert_rows(base: DataFrame, new: DataFrame, keys: list[list[str]]) -> DataF
     kept = base
     for key in keys:
         kept = kept.join(new.select(*key).dropna(how="any").distinct(), on=key, how="left_anti")
-    return kept.unionByName(new.select(*base.columns), allowMissingColumns=True)
+    return kept.select(*base.columns).unionByName(new.select(*base.columns), allowMissingColumns=True)
 
 
 def delete_rows(base: DataFrame, requests: DataFrame, key: str, owner: str | None = None, requester: str | None = None) -> DataFrame:
     """Delete rows named by ``requests``; with ``owner``/``requester`` only the owner's requests count."""
     if owner is None:
-        return base.join(requests.select(key).distinct(), key, "left_anti")
+        return base.join(requests.select(key).distinct(), key, "left_anti").select(*base.columns)
     allowed = requests.select(key, F.col(requester).alias("__by")).distinct()
     doomed = base.join(allowed, (base[key] == allowed[key]) & (base[owner] == allowed["__by"]), "left_semi")
-    return base.join(doomed.select(key), key, "left_anti")
+    return base.join(doomed.select(key), key, "left_anti").select(*base.columns)
 
 
 def update_rows(base: DataFrame, updates: DataFrame, key: str, fields: list[str]) -> DataFrame:
