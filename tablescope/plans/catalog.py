@@ -93,3 +93,58 @@ def recent_by_key(spark: SparkSession, folder: str) -> DataFrame:
 def union_all(spark: SparkSession, folder: str) -> DataFrame:
     """Deals stacked on support tickets by column name, absent columns as nulls."""
     return read_table(spark, folder, "deals").unionByName(read_table(spark, folder, "support_tickets"), allowMissingColumns=True)
+
+
+# --- reference SQL (DuckDB dialect, tables as views under their names) ------------
+
+ENTITLEMENT_REPORT_SQL = """
+SELECT u.email AS user_email, d.id AS dataset_id,
+       CASE WHEN d.uploaded_by = u.email THEN 'owner'
+            WHEN EXISTS (SELECT 1 FROM dataset_grants g WHERE g.dataset_id = d.id AND g.user_email = u.email) THEN 'grant'
+            ELSE 'public' END AS via,
+       d.upload_date
+FROM app_users u CROSS JOIN datasets d
+WHERE d.uploaded_by = u.email OR d.is_public
+   OR EXISTS (SELECT 1 FROM dataset_grants g WHERE g.dataset_id = d.id AND g.user_email = u.email)
+"""
+
+ACCESS_AUDIT_SQL = """
+WITH u AS (
+  SELECT session_id, user_email, unnest(datasets_used) AS dataset_id, generate_subscripts(datasets_used, 1) AS position
+  FROM analysis_sessions
+)
+SELECT u.session_id, u.position::INT AS position, u.user_email, u.dataset_id,
+       coalesce(d.id IS NOT NULL AND (d.is_public OR d.uploaded_by = u.user_email
+                OR EXISTS (SELECT 1 FROM dataset_grants g WHERE g.dataset_id = u.dataset_id AND g.user_email = u.user_email)),
+                false) AS allowed
+FROM u LEFT JOIN datasets d ON d.id = u.dataset_id
+"""
+
+SESSION_ENRICHMENT_SQL = """
+SELECT s.session_id, s.user_email, s.created_date, s.expires_date, u.full_name, u.role
+FROM login_sessions s JOIN app_users u ON u.email = s.user_email
+WHERE s.is_active AND u.is_active
+"""
+
+SESSION_RETENTION_SQL = """
+SELECT * FROM analysis_sessions
+WHERE last_accessed IS NULL OR last_accessed >= TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 30 DAY
+"""
+
+ACCOUNT_STATS_SQL = """
+SELECT u.email, u.role, u.is_active,
+       (SELECT count(*) FROM datasets d WHERE d.uploaded_by = u.email)::BIGINT AS owned,
+       (SELECT count(DISTINCT g.dataset_id) FROM dataset_grants g JOIN datasets d ON d.id = g.dataset_id
+        WHERE g.user_email = u.email AND d.uploaded_by <> u.email)::BIGINT AS shared
+FROM app_users u
+"""
+
+RECENT_BY_KEY_SQL = """
+SELECT user_email, rank, question_id, asked_at, question FROM (
+  SELECT user_email, question_id, asked_at, question,
+         row_number() OVER (PARTITION BY user_email ORDER BY asked_at DESC, question_id DESC)::INT AS rank
+  FROM question_log
+) WHERE rank <= 5
+"""
+
+UNION_ALL_SQL = "SELECT * FROM deals UNION ALL BY NAME SELECT * FROM support_tickets"

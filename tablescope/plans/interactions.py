@@ -251,3 +251,270 @@ def approx_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return df.groupBy("content_type").agg(q.alias("__q")).where(F.col("__q").isNotNull()).select(
         "content_type", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p90")
     )
+
+
+# --- reference SQL (DuckDB dialect, tables as views under their names) ------------
+# Each constant states the same result as the job above it, for tests.
+
+FOUND_RATE_SQL = """
+SELECT count(*)::BIGINT AS visits,
+       avg(content_found::INT) AS found_rate,
+       1 - avg(content_found::INT) AS not_found_rate
+FROM content_interactions
+"""
+
+COHORT_EFFECTIVENESS_SQL = """
+SELECT seller_accredited,
+       round(avg(content_found::INT), 3) AS found_rate,
+       round(avg(CASE WHEN isnan(time_spent_minutes) THEN NULL ELSE time_spent_minutes END), 3) AS mean_time,
+       count(seller_id)::BIGINT AS visits_with_seller
+FROM content_interactions
+WHERE seller_accredited IS NOT NULL
+GROUP BY seller_accredited
+"""
+
+COMBO_PERFORMANCE_SQL = """
+SELECT 'Seller: ' || CASE WHEN seller_accredited THEN 'Yes' ELSE 'No' END
+       || ', SM: ' || CASE WHEN sm_accredited THEN 'Yes' ELSE 'No' END AS label,
+       round(avg(CASE WHEN isnan(deal_cycle_days) THEN NULL ELSE deal_cycle_days END), 2) AS cycle_mean,
+       count(CASE WHEN isnan(deal_cycle_days) THEN NULL ELSE deal_cycle_days END)::BIGINT AS cycle_count,
+       round(avg(content_found::INT), 2) AS found_rate,
+       round(avg(CASE WHEN isnan(time_spent_minutes) THEN NULL ELSE time_spent_minutes END), 2) AS time_mean,
+       round(avg(CASE WHEN isnan(win_probability) THEN NULL ELSE win_probability END), 2) AS win_mean
+FROM content_interactions
+GROUP BY 1
+"""
+
+BEST_COMBO_SQL = (
+    "SELECT label, cycle_mean AS avg_deal_cycle, win_mean AS win_rate FROM ("
+    + COMBO_PERFORMANCE_SQL
+    + ") WHERE cycle_mean IS NOT NULL ORDER BY cycle_mean, label LIMIT 1"
+)
+
+GAPS_BY_CATEGORY_SQL = """
+SELECT content_type,
+       count(seller_id)::BIGINT AS gap_count,
+       avg(CASE WHEN isnan(time_spent_minutes) THEN NULL ELSE time_spent_minutes END) AS mean_time
+FROM content_interactions
+WHERE content_found = false AND content_type IS NOT NULL
+GROUP BY content_type
+ORDER BY gap_count DESC, content_type
+"""
+
+GAP_PERCENTAGE_SQL = """
+SELECT content_type,
+       CASE WHEN count_if(seller_id IS NOT NULL AND content_found = false) > 0
+            THEN round(100.0 * count_if(seller_id IS NOT NULL AND content_found = false) / count(seller_id), 1)
+       END AS gap_percentage
+FROM content_interactions
+WHERE content_type IS NOT NULL
+GROUP BY content_type
+"""
+
+GAP_RATE_SQL = """
+SELECT content_type,
+       CASE WHEN count(seller_id) > 0 THEN count_if(content_found = false)::DOUBLE / count(seller_id) END AS gap_rate
+FROM content_interactions
+WHERE content_type IS NOT NULL
+GROUP BY content_type
+"""
+
+CONTENT_GAP_REPORT_SQL = """
+SELECT content_type, total_count, gap_count, gap_mean_time,
+       CASE WHEN gap_count > 0 AND total_count > 0 THEN round(100.0 * gap_count / total_count, 1) END AS gap_percentage
+FROM (
+  SELECT content_type,
+         count(seller_id)::BIGINT AS total_count,
+         count_if(seller_id IS NOT NULL AND content_found = false)::BIGINT AS gap_count,
+         avg(CASE WHEN content_found = false THEN CASE WHEN isnan(time_spent_minutes) THEN NULL ELSE time_spent_minutes END END) AS gap_mean_time
+  FROM content_interactions
+  WHERE content_type IS NOT NULL
+  GROUP BY content_type
+)
+"""
+
+HEADLINE_METRICS_SQL = """
+SELECT count(*)::BIGINT AS interactions,
+       avg(content_found::INT) AS found_rate,
+       avg(CASE WHEN isnan(deal_cycle_days) THEN NULL ELSE deal_cycle_days END) AS mean_cycle,
+       avg(CASE WHEN isnan(win_probability) THEN NULL ELSE win_probability END) AS mean_win
+FROM content_interactions
+"""
+
+KPI_SUMMARY_SQL = """
+SELECT count(*)::BIGINT AS interactions,
+       count(DISTINCT seller_id)::BIGINT AS sellers,
+       count(DISTINCT sales_manager_id)::BIGINT AS managers,
+       min(interaction_date) AS first_date,
+       max(interaction_date) AS last_date,
+       avg(CASE WHEN isnan(time_spent_minutes) THEN NULL ELSE time_spent_minutes END) AS mean_time,
+       avg(CASE WHEN isnan(deal_value_usd) THEN NULL ELSE deal_value_usd END) AS mean_deal_value,
+       avg(CASE WHEN isnan(deal_cycle_days) THEN NULL ELSE deal_cycle_days END) AS mean_cycle,
+       avg(content_found::INT) AS found_rate,
+       avg(actual_win) AS win_rate,
+       avg(help_contacted::INT) AS help_rate,
+       avg(ticket_created::INT) AS ticket_rate,
+       avg(seller_accredited::INT) AS seller_accredited_rate,
+       avg(sm_accredited::INT) AS sm_accredited_rate
+FROM content_interactions
+"""
+
+VALUE_SHARES_SQL = """
+WITH v AS (
+  SELECT 'platform' AS column_name, platform AS value FROM content_interactions WHERE platform IS NOT NULL
+  UNION ALL
+  SELECT 'business_unit', business_unit FROM content_interactions WHERE business_unit IS NOT NULL
+)
+SELECT column_name, value, count(*) / sum(count(*)) OVER (PARTITION BY column_name) AS share
+FROM v GROUP BY column_name, value
+"""
+
+USAGE_CYCLE_CORRELATION_SQL = """
+SELECT count(*)::BIGINT AS n, CASE WHEN isnan(corr(c, t)) THEN NULL ELSE corr(c, t) END AS r
+FROM (SELECT CASE WHEN isnan(time_spent_minutes) THEN NULL ELSE time_spent_minutes END AS t, CASE WHEN isnan(deal_cycle_days) THEN NULL ELSE deal_cycle_days END AS c
+      FROM content_interactions)
+WHERE t IS NOT NULL AND c IS NOT NULL
+"""
+
+USAGE_SEGMENTS_SQL = """
+WITH b AS (
+  SELECT CASE WHEN isnan(time_spent_minutes) THEN NULL ELSE time_spent_minutes END AS t, CASE WHEN isnan(deal_cycle_days) THEN NULL ELSE deal_cycle_days END AS c,
+         CASE WHEN isnan(win_probability) THEN NULL ELSE win_probability END AS w, CASE WHEN isnan(deal_value_usd) THEN NULL ELSE deal_value_usd END AS d
+  FROM content_interactions
+), complete AS (SELECT * FROM b WHERE t IS NOT NULL AND c IS NOT NULL),
+m AS (SELECT quantile_cont(t, 0.5) AS med FROM complete)
+SELECT CASE WHEN t > med THEN 'High Usage' ELSE 'Low Usage' END AS segment,
+       round(avg(c), 2) AS cycle_mean, round(quantile_cont(c, 0.5), 2) AS cycle_median,
+       round(stddev_samp(c), 2) AS cycle_std, round(avg(w), 2) AS win_mean, round(avg(d), 2) AS deal_value_mean
+FROM complete, m GROUP BY 1
+"""
+
+USAGE_SEGMENTS_ALL_SQL = """
+WITH b AS (
+  SELECT CASE WHEN isnan(time_spent_minutes) THEN NULL ELSE time_spent_minutes END AS t, CASE WHEN isnan(deal_cycle_days) THEN NULL ELSE deal_cycle_days END AS c,
+         CASE WHEN isnan(win_probability) THEN NULL ELSE win_probability END AS w, content_found AS f
+  FROM content_interactions
+), m AS (SELECT quantile_cont(t, 0.5) AS med FROM b)
+SELECT CASE WHEN t > med THEN 'High Usage' ELSE 'Low Usage' END AS segment,
+       round(avg(c), 2) AS cycle_mean, count(c)::BIGINT AS cycle_count,
+       round(avg(w), 2) AS win_mean, round(avg(f::INT), 2) AS found_rate
+FROM b, m GROUP BY 1
+"""
+
+DIFFICULT_SEARCHES_SQL = """
+WITH nf AS (SELECT CASE WHEN isnan(time_spent_minutes) THEN NULL ELSE time_spent_minutes END AS t FROM content_interactions WHERE content_found = false),
+p AS (SELECT quantile_cont(t, 0.75) AS p FROM nf)
+SELECT count_if(t > p)::BIGINT AS count, avg(CASE WHEN t > p THEN t END) AS mean_time FROM nf, p
+"""
+
+SCALAR_AGGREGATE_SQL = """
+SELECT avg(v) AS mean, max(v) AS maximum, min(v) AS minimum
+FROM (SELECT CASE WHEN isnan(deal_value_usd) THEN NULL ELSE deal_value_usd END AS v FROM content_interactions)
+"""
+
+EXTREME_VALUES_SQL = """
+SELECT rank, value FROM (
+  SELECT row_number() OVER (ORDER BY v DESC)::INT AS rank, v AS value
+  FROM (SELECT CASE WHEN isnan(deal_value_usd) THEN NULL ELSE deal_value_usd END AS v FROM content_interactions) WHERE v IS NOT NULL
+) WHERE rank <= 5
+"""
+
+FREQUENT_VALUES_SQL = """
+SELECT rank, value, count FROM (
+  SELECT row_number() OVER (ORDER BY count(*) DESC, seller_id)::INT AS rank, seller_id AS value, count(*)::BIGINT AS count
+  FROM content_interactions WHERE seller_id IS NOT NULL GROUP BY seller_id
+) WHERE rank <= 20
+"""
+
+PREVIEW_SQL = """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY interaction_id, ingested_at)::INT AS position,
+         interaction_id, ingested_at, seller_id, content_type, time_spent_minutes
+  FROM content_interactions
+) WHERE position <= 100
+"""
+
+LINE_SERIES_SQL = """
+SELECT interaction_date, avg(CASE WHEN isnan(time_spent_minutes) THEN NULL ELSE time_spent_minutes END) AS mean_y
+FROM content_interactions WHERE interaction_date IS NOT NULL
+GROUP BY interaction_date ORDER BY interaction_date
+"""
+
+SCATTER_POINTS_SQL = """
+SELECT x, y, grp FROM (
+  SELECT CASE WHEN isnan(time_spent_minutes) THEN NULL ELSE time_spent_minutes END AS x, CASE WHEN isnan(deal_cycle_days) THEN NULL ELSE deal_cycle_days END AS y, seller_accredited AS grp
+  FROM content_interactions
+) WHERE x IS NOT NULL AND y IS NOT NULL
+"""
+
+HISTOGRAM_SQL = """
+WITH v AS (SELECT x FROM (SELECT CASE WHEN isnan(time_spent_minutes) THEN NULL ELSE time_spent_minutes END AS x FROM content_interactions) WHERE x IS NOT NULL),
+r AS (SELECT min(x) AS lo, max(x) AS hi, count(*) AS n FROM v),
+b AS (SELECT CASE WHEN hi = lo THEN 1 ELSE least(floor((x - lo) / ((hi - lo) / 20.0))::BIGINT + 1, 20) END AS bin FROM v, r),
+c AS (SELECT bin, count(*) AS cnt FROM b GROUP BY bin),
+g AS (SELECT unnest(CASE WHEN hi = lo THEN [1::BIGINT] ELSE range(1, 21) END) AS bin, lo, hi FROM r WHERE n > 0)
+SELECT g.bin::INT AS bin,
+       CASE WHEN hi = lo THEN lo ELSE lo + (g.bin - 1) * ((hi - lo) / 20.0) END AS lower,
+       CASE WHEN hi = lo OR g.bin = 20 THEN hi ELSE lo + g.bin * ((hi - lo) / 20.0) END AS upper,
+       coalesce(cnt, 0)::BIGINT AS count
+FROM g LEFT JOIN c ON c.bin = g.bin ORDER BY 1
+"""
+
+BOX_STATS_SQL = """
+WITH d AS (
+  SELECT content_type AS g, v FROM (
+    SELECT content_type, CASE WHEN isnan(deal_cycle_days) THEN NULL ELSE deal_cycle_days END AS v FROM content_interactions
+  ) WHERE content_type IS NOT NULL AND v IS NOT NULL
+), q AS (
+  SELECT g, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3
+  FROM d GROUP BY g
+)
+SELECT q.g AS content_type, n::BIGINT AS n, q1, median, q3,
+       min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       count_if(v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1))::BIGINT AS outliers
+FROM d JOIN q ON q.g = d.g
+GROUP BY q.g, n, q1, median, q3
+"""
+
+CONDITIONAL_ADJUST_SQL = """
+SELECT interaction_id, ingested_at,
+       CASE WHEN seller_accredited AND sm_accredited THEN deal_cycle_days * 0.75 ELSE deal_cycle_days END AS deal_cycle_days,
+       CASE WHEN seller_accredited AND sm_accredited AND win_probability IS NOT NULL
+            THEN least(win_probability * 1.2, 0.95) ELSE win_probability END AS win_probability
+FROM content_interactions
+"""
+
+QUANTILE_FLAGS_SQL = """
+WITH p AS (
+  SELECT quantile_cont(CASE WHEN isnan(time_spent_minutes) THEN NULL ELSE time_spent_minutes END, 0.7) AS p70,
+         quantile_cont(CASE WHEN isnan(deal_value_usd) THEN NULL ELSE deal_value_usd END, 0.8) AS p80,
+         quantile_cont(CASE WHEN isnan(deal_cycle_days) THEN NULL ELSE deal_cycle_days END, 0.3) AS p30
+  FROM content_interactions
+)
+SELECT interaction_id, ingested_at,
+       coalesce(content_found = false AND CASE WHEN isnan(time_spent_minutes) THEN NULL ELSE time_spent_minutes END > p70, false) AS content_gap,
+       coalesce(CASE WHEN isnan(deal_value_usd) THEN NULL ELSE deal_value_usd END > p80, false) AS high_value_deal,
+       coalesce(CASE WHEN isnan(deal_cycle_days) THEN NULL ELSE deal_cycle_days END < p30, false) AS fast_cycle
+FROM content_interactions, p
+"""
+
+DESCRIBE_BY_COHORT_SQL = """
+WITH u AS (
+  UNPIVOT (
+    SELECT seller_accredited AS cohort,
+           interaction_id::DOUBLE AS interaction_id,
+           CASE WHEN isnan(time_spent_minutes) THEN NULL ELSE time_spent_minutes END AS time_spent_minutes,
+           pages_viewed::DOUBLE AS pages_viewed, downloads::DOUBLE AS downloads,
+           CASE WHEN isnan(deal_value_usd) THEN NULL ELSE deal_value_usd END AS deal_value_usd,
+           CASE WHEN isnan(deal_cycle_days) THEN NULL ELSE deal_cycle_days END AS deal_cycle_days,
+           CASE WHEN isnan(win_probability) THEN NULL ELSE win_probability END AS win_probability,
+           actual_win::DOUBLE AS actual_win
+    FROM content_interactions WHERE seller_accredited IS NOT NULL
+  ) ON COLUMNS(* EXCLUDE (cohort)) INTO NAME column_name VALUE value
+)
+SELECT cohort, column_name, count(value)::BIGINT AS count, avg(value) AS mean, stddev_samp(value) AS std,
+       min(value) AS min, quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS median,
+       quantile_cont(value, 0.75) AS q75, max(value) AS max
+FROM u GROUP BY cohort, column_name
+"""

@@ -118,3 +118,27 @@ def trend_stats(spark: SparkSession, folder: str) -> DataFrame:
 def trend_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Correlation of the daily series over the days all of them share."""
     return trends.trend_correlation(_daily(spark, folder), SERIES)
+
+
+# --- reference SQL (DuckDB dialect, tables as views under their names) ------------
+
+DAILY_MEAN_SQL = """
+SELECT 'content_interactions_time_spent_minutes' AS series, CAST(interaction_timestamp AS DATE) AS day,
+       avg(CASE WHEN isnan(time_spent_minutes) THEN NULL ELSE time_spent_minutes END) AS mean_value
+FROM content_interactions WHERE interaction_timestamp IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'deals_deal_value', CAST(close_date AS DATE), avg(CASE WHEN isnan(deal_value) THEN NULL ELSE deal_value END)
+FROM deals WHERE close_date IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'support_tickets_resolution_time_hours', CAST(submission_date AS DATE), avg(CASE WHEN isnan(resolution_time_hours) THEN NULL ELSE resolution_time_hours END)
+FROM support_tickets WHERE submission_date IS NOT NULL GROUP BY 2
+"""
+
+TREND_STATS_SQL = (
+    "WITH d AS (" + DAILY_MEAN_SQL + "), n AS (SELECT series, day, mean_value, "
+    "(row_number() OVER (PARTITION BY series ORDER BY day) - 1)::DOUBLE AS i FROM d WHERE mean_value IS NOT NULL) "
+    "SELECT series, count(*)::BIGINT AS days, regr_slope(mean_value, i) AS slope, "
+    "CASE WHEN regr_slope(mean_value, i) > 1e-12 THEN 'Increasing' WHEN regr_slope(mean_value, i) < -1e-12 THEN 'Decreasing' "
+    "ELSE 'Stable' END AS direction, stddev_samp(mean_value) AS volatility, avg(mean_value) AS mean "
+    "FROM n GROUP BY series HAVING count(*) >= 2"
+)

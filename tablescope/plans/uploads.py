@@ -47,3 +47,47 @@ def categorical_stats(spark: SparkSession, folder: str) -> DataFrame:
 def category_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct count and ten most frequent values of every text column."""
     return profile.category_summary(deals(spark, folder), top=10)
+
+
+# --- reference SQL (DuckDB dialect, tables as views under their names) ------------
+
+TABLE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*)::BIGINT AS rows, 9 AS columns, count({v})::BIGINT AS non_null FROM deals"
+    for c, v in [
+        ("sales_rep", "sales_rep"), ("region", "region"), ("product", "product"),
+        ("deal_value", "CASE WHEN isnan(deal_value) THEN NULL ELSE deal_value END"), ("deal_stage", "deal_stage"), ("close_date", "close_date"),
+        ("customer_size", "customer_size"), ("win_probability", "CASE WHEN isnan(win_probability) THEN NULL ELSE win_probability END"),
+        ("days_in_pipeline", "CASE WHEN isnan(days_in_pipeline) THEN NULL ELSE days_in_pipeline END"),
+    ]
+)
+
+NUMERIC_STATS_SQL = """
+SELECT count(*)::BIGINT AS total, count(v)::BIGINT AS non_null, (count(*) - count(v))::BIGINT AS nulls,
+       count(DISTINCT v)::BIGINT AS "distinct", avg(v) AS mean, quantile_cont(v, 0.5) AS median,
+       stddev_samp(v) AS std, min(v) AS min, max(v) AS max,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.75) AS q75
+FROM (SELECT CASE WHEN isnan(deal_value) THEN NULL ELSE deal_value END AS v FROM deals)
+"""
+
+CATEGORICAL_STATS_SQL = """
+WITH vc AS (SELECT region AS value, count(*) AS cnt FROM deals WHERE region IS NOT NULL GROUP BY region),
+top AS (SELECT value, cnt, row_number() OVER (ORDER BY cnt DESC, value) AS rk FROM vc)
+SELECT (SELECT count(*) FROM deals)::BIGINT AS total,
+       (SELECT count(region) FROM deals)::BIGINT AS non_null,
+       (SELECT count(*) - count(region) FROM deals)::BIGINT AS nulls,
+       (SELECT count(*) FROM vc)::BIGINT AS "distinct",
+       (SELECT value FROM top WHERE rk = 1) AS most_common,
+       (SELECT cnt FROM top WHERE rk = 1)::BIGINT AS most_common_count,
+       (SELECT list(value ORDER BY rk) FROM top WHERE rk <= 5) AS top5
+"""
+
+CATEGORY_SUMMARY_SQL = """
+WITH u AS (
+  UNPIVOT (SELECT sales_rep, region, product, deal_stage, customer_size FROM deals)
+  ON COLUMNS(*) INTO NAME column_name VALUE value
+), c AS (SELECT column_name, value, count(*) AS cnt FROM u GROUP BY column_name, value),
+d AS (SELECT column_name, count(*) AS dc FROM c GROUP BY column_name),
+r AS (SELECT column_name, value, cnt, row_number() OVER (PARTITION BY column_name ORDER BY cnt DESC, value) AS rk FROM c)
+SELECT r.column_name, rk::INT AS rank, value, cnt::BIGINT AS count, dc::BIGINT AS distinct_count
+FROM r JOIN d ON d.column_name = r.column_name WHERE rk <= 10
+"""
