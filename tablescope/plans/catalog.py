@@ -20,7 +20,7 @@ def catalog_change_apply(spark: SparkSession, folder: str) -> DataFrame:
     return out["catalog"]
 
 
-def refused_catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
+def catalog_change_refusals(spark: SparkSession, folder: str) -> DataFrame:
     """Change requests that were refused, with the reason."""
     out = catalog.apply_catalog_changes(read_table(spark, folder, "datasets"), read_table(spark, folder, "catalog_changes"))
     return out["refused"]

@@ -20,6 +20,11 @@ def export_import(spark: SparkSession, folder: str) -> DataFrame:
     return exports.canonical_rows(exports.parse_exports(export_files(spark, folder)))
 
 
+def export_rejected_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Exports that could not be parsed, with the reason."""
+    return exports.rejected_files(exports.parse_exports(export_files(spark, folder)))
+
+
 def export_validation_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The import's error and warnings for each export."""
     return exports.validation_findings(exports.parse_exports(export_files(spark, folder)))

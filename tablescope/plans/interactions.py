@@ -238,9 +238,16 @@ def preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_sellers(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct sellers per day (HyperLogLog++, 2% relative error)."""
+    """Estimated distinct sellers per day.
+
+    A DataSketches HLL sketch (2^12 slots, about 1.6% relative error) per day:
+    it counts small sets exactly, merges map-side, and the per-day sketches
+    could be kept and unioned for any date range.
+    """
     df = interactions(spark, folder).where(F.col("interaction_date").isNotNull())
-    return df.groupBy("interaction_date").agg(F.approx_count_distinct("seller_id", 0.02).alias("estimate"))
+    return df.groupBy("interaction_date").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("seller_id", 12)).cast("long").alias("estimate")
+    )
 
 
 def approx_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
