@@ -70,35 +70,54 @@ def _reshape(row_df: DataFrame, fields, per_column: dict[str, callable], types:
     return row_df.select(F.inline(F.array(*structs)))
 
 
+_SLOTS = "struct<l:bigint,d:double,s:string,t:timestamp,n:timestamp_ntz>"
+
+
 def _distinct_value(c: Column, dt: T.DataType) -> Column:
-    """The value as grouped for distinct counting: NaN is missing, nested values as JSON."""
-    if isinstance(dt, (T.FloatType, T.DoubleType)):
-        return clean(c)
-    if isinstance(dt, (T.ArrayType, T.MapType, T.StructType)):
-        return F.to_json(c)
-    return c
+    """The value in one typed slot of a struct, so columns of every type unpivot together.
+
+    Integers, booleans and dates go to a bigint slot, floating values (NaN as
+    missing) to a double slot, timestamps to their own slots, everything else
+    (text, decimals, nested values as JSON) to a text slot. NULL stays NULL.
+    """
+    slots = {"l": None, "d": None, "s": None, "t": None, "n": None}
+    if isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.BooleanType)):
+        slots["l"] = c.cast("bigint")
+    elif isinstance(dt, T.DateType):
+        slots["l"] = F.unix_date(c).cast("bigint")
+    elif isinstance(dt, (T.FloatType, T.DoubleType)):
+        slots["d"] = clean(c.cast("double"))
+    elif isinstance(dt, T.TimestampType):
+        slots["t"] = c
+    elif isinstance(dt, T.TimestampNTZType):
+        slots["n"] = c
+    elif isinstance(dt, (T.ArrayType, T.MapType, T.StructType)):
+        slots["s"] = F.to_json(c)
+    elif isinstance(dt, T.BinaryType):
+        slots["s"] = F.hex(c)
+    else:
+        slots["s"] = c.cast("string")
+    present = next(v for v in slots.values() if v is not None)
+    return F.when(present.isNotNull(), F.struct(*[
+        (v if v is not None else F.lit(None)).cast(t).alias(k)
+        for (k, v), t in zip(slots.items(), ["bigint", "double", "string", "timestamp", "timestamp_ntz"])
+    ]))
 
 
 def distinct_counts(df: DataFrame, fields=None) -> DataFrame:
     """Exact distinct non-null values per column: ``(column_name, distinct_count)``.
 
-    Columns of one Spark type are unpivoted together into (column, value) pairs
-    of that type (no text conversion), deduplicated by a map-side combined
+    All columns are unpivoted at once into (column, typed value) pairs (no text
+    conversion of numbers or times), deduplicated by a map-side combined
     aggregation and counted per column. Every column appears, with 0 when it
     has no value.
     """
     fields = fields if fields is not None else schema_fields(df)
-    by_type: dict[str, list] = {}
-    for f in fields:
-        by_type.setdefault(f[2].simpleString() if not isinstance(f[2], (T.ArrayType, T.MapType, T.StructType)) else "nested", []).append(f)
-    parts = []
-    for group in by_type.values():
-        long = df.select(_kv(group, lambda n, dt: _distinct_value(col_ref(n), dt)).alias("kv")).select(
-            F.col("kv.k").alias("column_name"), F.col("kv.v").alias("value")
-        )
-        pairs = long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.lit(1).alias("__one"))
-        parts.append(pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count")))
-    counts = reduce(lambda a, b: a.unionByName(b), parts)
+    long = df.select(_kv(fields, lambda n, dt: _distinct_value(col_ref(n), dt)).alias("kv")).select(
+        F.col("kv.k").alias("column_name"), F.col("kv.v").alias("value")
+    )
+    pairs = long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.lit(1).alias("__one"))
+    counts = pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
     names = df.sparkSession.createDataFrame([(n,) for _, n, _ in fields], "column_name string")
     return names.join(counts, "column_name", "left").select(
         "column_name", F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count")
