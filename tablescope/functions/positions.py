@@ -1,17 +1,20 @@
 """Row positions (1..N in a stated order) without a single-task window.
 
 A global ``row_number()`` sorts every row in one task. Here the order is split
-into ranges fixed once from approximate quantiles of the leading order key:
+into ranges by boundary keys taken from a seeded sample of the leading order
+key, like a range partitioner does:
 
-1. ``percentile_approx`` over an order-preserving numeric image of the key gives
-   range boundaries, so each range holds about N / ranges rows;
-2. rows are counted per range and the running offsets of that small table are
-   broadcast back (it has one row per range);
+1. a sample of about 40 keys per range (one count, then one small collect)
+   is sorted on the driver and every range's upper boundary picked from it;
+   the boundaries enter the plan as literals, so a recomputed task (after a
+   lost executor) assigns its rows to exactly the same ranges;
+2. rows are counted per range and the running offsets of that small table
+   are broadcast back (it has one row per range);
 3. ``row_number()`` within each range, in the full order, plus the offset.
 
-Ranges are a deterministic function of the key, so a recomputed task (after a
-lost executor) numbers its rows exactly as before. The order must be total up
-to rows that are identical in every column the caller cares about.
+Boundaries are real key values, so keys sharing a long prefix (``TKT-000…``)
+still spread evenly. Only one key value can never be split across ranges; the
+order must be total up to rows that are identical in the columns that matter.
 """
 
 from __future__ import annotations
@@ -20,25 +23,40 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _order_image(df: DataFrame, key: str) -> Column:
-    """A double that never decreases when the key increases (ties allowed)."""
-    dt = df.schema[key].dataType
-    c = F.col(key)
-    if isinstance(dt, (T.StringType, T.BinaryType)):
-        # First 6 bytes, big-endian, right-padded: monotone in byte order.
-        raw = c.cast("binary")
-        hex6 = F.rpad(F.hex(F.substring(raw, 1, 6)), 12, "0")
-        return F.conv(hex6, 16, 10).cast("double")
-    if isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(c.cast("timestamp")).cast("double")
-    if isinstance(dt, T.DateType):
-        return F.unix_date(c).cast("double")
-    if isinstance(dt, T.BooleanType):
-        return c.cast("int").cast("double")
-    return c.cast("double")
+
+SAMPLES_PER_RANGE = 40
+SAMPLE_SEED = 17
+MAX_RANGES = 4096
+
+
+def range_boundaries(df: DataFrame, key: str, ranges: int) -> list:
+    """Sorted distinct boundary keys splitting ``key`` into about ``ranges`` equal ranges."""
+    if ranges <= 1:
+        return []
+    total = df.count()
+    if total == 0:
+        return []
+    fraction = min(1.0, SAMPLES_PER_RANGE * ranges / total)
+    sample = df.select(F.col(key).alias("k")).where(F.col("k").isNotNull())
+    if fraction < 1.0:
+        sample = sample.where(F.rand(SAMPLE_SEED) < F.lit(fraction))
+    keys = sorted(r["k"] for r in sample.collect())
+    if not keys:
+        return []
+    picks = sorted({keys[min(len(keys) - 1, (i * len(keys)) // ranges)] for i in range(1, ranges)})
+    return picks
+
+
+def range_index(key: Column, bounds: list[Column]) -> Column:
+    """Number of boundaries not above ``key``, as a balanced tree of comparisons (log2 depth)."""
+
+    def node(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key >= bounds[mid], node(mid + 1, hi)).otherwise(node(lo, mid))
+
+    return node(0, len(bounds))
 
 
 def with_row_position(
@@ -52,25 +70,17 @@ def with_row_position(
 
     ``lead_key`` names the column that ``order_by`` sorts on first (ascending,
     nulls first, as Spark sorts). ``ranges`` defaults to twice the session's
-    shuffle partitions.
+    shuffle partitions, at most 4096.
     """
     spark = df.sparkSession
     if ranges is None:
         ranges = max(1, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    image = _order_image(df, lead_key)
-    data = df.withColumn("__img", image)
-    if ranges > 1:
-        probs = [i / ranges for i in range(1, ranges)]
-        bounds = data.agg(F.percentile_approx("__img", probs, 10_000).alias("__bounds"))
-        # One row holding ranges-1 numbers: a bounded broadcast.
-        data = data.crossJoin(F.broadcast(bounds)).withColumn(
-            "__range",
-            F.when(F.col("__img").isNull(), F.lit(-1)).otherwise(
-                F.size(F.filter(F.col("__bounds"), lambda b: b <= F.col("__img")))
-            ),
-        ).drop("__bounds")
-    else:
-        data = data.withColumn("__range", F.lit(0))
+    ranges = min(ranges, MAX_RANGES)
+    key_type = df.schema[lead_key].dataType
+    bounds = [F.lit(b).cast(key_type) for b in range_boundaries(df, lead_key, ranges)]
+    k = F.col(lead_key)
+    rng = F.when(k.isNull(), F.lit(-1)).otherwise(range_index(k, bounds) if bounds else F.lit(0))
+    data = df.withColumn("__range", rng)
     counts = data.groupBy("__range").agg(F.count(F.lit(1)).alias("__cnt"))
     # One row per range: the offset table is bounded by ``ranges``.
     offsets = counts.select(
@@ -82,5 +92,5 @@ def with_row_position(
     return (
         data.join(F.broadcast(offsets), on="__range", how="inner")
         .withColumn(position_col, (F.col("__off") + F.row_number().over(w)).cast("long"))
-        .drop("__range", "__off", "__img")
+        .drop("__range", "__off")
     )
