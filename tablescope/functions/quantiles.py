@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 SLICE_TARGET = 200_000
 MIN_ACCURACY = 1_000
 MAX_ACCURACY = 1_000_000
+# Groups up to this many values are small enough for Spark's exact percentile in one pass.
+DIRECT_LIMIT = 1_000_000
 
 
 def accuracy_for(largest_group: int) -> int:
@@ -50,15 +52,23 @@ def exact_quantiles(
     with the columns of ``by``, ``n`` (values counted) and one double column per
     probability (``names`` or ``q0, q1, ...``), NULL when a group has no value.
     Without an explicit ``accuracy``, one count per group (a single number
-    reaches the driver: the largest count) sizes it by ``accuracy_for``.
+    reaches the driver: the largest count) decides the method: groups of at most
+    ``DIRECT_LIMIT`` values use Spark's exact ``percentile`` in one pass (its
+    memory is bounded by that count); larger ones use the bracket, its accuracy
+    sized by ``accuracy_for``.
     """
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     v = F.col(value) if isinstance(value, str) else value
     data = df.select(*[F.col(b) for b in by], F.nanvl(v.cast("double"), F.lit(None).cast("double")).alias("__v"))
     data = data.where(F.col("__v").isNotNull())
     if accuracy is None:
-        largest = data.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-        accuracy = accuracy_for(int(largest))
+        largest = int(data.groupBy(*by).count().agg(F.max("count")).first()[0] or 0)
+        if largest <= DIRECT_LIMIT:
+            exact = data.groupBy(*by).agg(
+                F.count("__v").alias("n"), F.percentile("__v", [float(p) for p in probs]).alias("__q")
+            )
+            return exact.select(*[F.col(b) for b in by], "n", *[F.col("__q")[i].alias(names[i]) for i in range(len(probs))])
+        accuracy = accuracy_for(largest)
     margin = 3.0 / accuracy
     lo_p = [max(0.0, p - margin) for p in probs]
     hi_p = [min(1.0, p + margin) for p in probs]

@@ -32,31 +32,34 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name:
     )
 
 
-def shared_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder.
-
-    The folder comes from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory). Only when neither is set, as in local tests, a new folder under
-    the system temporary directory is created and registered as the session's
-    checkpoint directory. Each call returns a new, unique sub-folder.
-    """
+def _checkpoint_base(spark: SparkSession) -> str | None:
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        base = jdir.get() if jdir.isDefined() else None
-    if not base:
-        base = tempfile.mkdtemp(prefix="tablescope-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
-    return os.path.join(base, f"{purpose}-{uuid.uuid4().hex}")
+    if base:
+        return base
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    return jdir.get() if jdir.isDefined() else None
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint()`` has a reliable folder; return it."""
+    """The folder ``DataFrame.checkpoint()`` writes to, from the cluster's settings.
+
+    ``spark.checkpoint.dir`` (or a directory set on the context) is used as is.
+    Only when neither is set, as in a local test session, a new folder under the
+    system temporary directory is registered with ``setCheckpointDir``.
+    """
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return jdir.get()
-    base = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="tablescope-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", base)
+    base = _checkpoint_base(spark) or tempfile.mkdtemp(prefix="tablescope-ckpt-")
     spark.sparkContext.setCheckpointDir(base)
-    return base
+    return spark.sparkContext._jsc.sc().getCheckpointDir().get()
+
+
+def shared_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh, unique sub-folder of the cluster's shared checkpoint folder.
+
+    The folder comes from ``spark.checkpoint.dir`` or the context's checkpoint
+    directory; when neither is set (local tests) one is created first.
+    """
+    base = _checkpoint_base(spark) or ensure_checkpoint_dir(spark)
+    return os.path.join(base, f"{purpose}-{uuid.uuid4().hex}")

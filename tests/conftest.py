@@ -7,21 +7,17 @@ environment variable.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
-from tablescope.session import local_session
+from tablescope.session import ensure_checkpoint_dir, local_session
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(4, shuffle_partitions=8, app_name="tablescope-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="tablescope-tests-")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
+    ensure_checkpoint_dir(session)
     yield session
     session.stop()
 
