@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablescope.functions.columns import clean_double, col_ref, rate, yes_no
+from tablescope.functions.columns import clean_double, col_ref, is_number, rate, spread, yes_no
 from tablescope.functions.quantiles import exact_quantiles
 from tablescope.functions.stats import pearson, pooled_ttest
 
@@ -303,8 +303,6 @@ def describe_by_cohort(df: DataFrame, flag: str = "seller_accredited", measures:
     The measures are unpivoted into (cohort, column_name, value) rows so one
     aggregation and one quantile pass cover all of them.
     """
-    from tablescope.functions.columns import is_number, spread
-
     if measures is None:
         measures = [f.name for f in df.schema.fields if is_number(f.dataType)]
     df = spread(df)
