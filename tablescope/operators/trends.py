@@ -50,6 +50,22 @@ def trend_stats(daily: DataFrame) -> DataFrame:
     return g.select("series", F.col("days").cast("long"), "slope", direction.alias("direction"), "volatility", "mean")
 
 
+def shared_days(daily: DataFrame, series_order: Sequence[str]) -> DataFrame:
+    """Days on which every listed series has a mean (one grouped count, no pairing)."""
+    d = daily.where(F.col("mean_value").isNotNull() & F.col("series").isin(list(series_order)))
+    return d.groupBy("day").agg(F.count_distinct("series").alias("__k")).where(F.col("__k") == len(series_order)).select("day")
+
+
+def align_by_day(daily: DataFrame, series_order: Sequence[str]) -> DataFrame:
+    """One row per shared day with one column per series (an N-way inner join on day).
+
+    Written as a semi-join to the shared days and a pivot over the known series
+    names, so it is a single aggregation keyed by day.
+    """
+    d = daily.where(F.col("mean_value").isNotNull()).join(shared_days(daily, series_order), "day", "left_semi")
+    return d.groupBy("day").pivot("series", list(series_order)).agg(F.first("mean_value")).orderBy("day")
+
+
 def trend_correlation(daily: DataFrame, series_order: Sequence[str]) -> DataFrame:
     """Pearson r of each pair of series over the days every series has a mean for.
 
@@ -58,9 +74,7 @@ def trend_correlation(daily: DataFrame, series_order: Sequence[str]) -> DataFram
     than two days are shared.
     """
     d = daily.where(F.col("mean_value").isNotNull())
-    k = len(series_order)
-    shared = d.groupBy("day").agg(F.count_distinct("series").alias("__k")).where(F.col("__k") == k).select("day")
-    s = d.join(shared, "day", "left_semi")
+    s = d.join(shared_days(daily, series_order), "day", "left_semi")
     order = F.array_position(F.array(*[F.lit(x) for x in series_order]), F.col("series"))
     s = s.withColumn("__o", order)
     a = s.select("day", F.col("series").alias("series_a"), F.col("__o").alias("oa"), F.col("mean_value").alias("va"))

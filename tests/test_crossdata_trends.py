@@ -68,6 +68,8 @@ def test_trend_correlation_over_shared_days(spark):
         ("c", series([(1, 5), (2, 5), (3, 5), (5, 1)]), "ts", "v"),
     ])
     got = {(r["series_a"], r["series_b"]): (r["n_days"], r["r"]) for r in trends.trend_correlation(daily, ["a", "b", "c"]).collect()}
+    aligned = [tuple(r) for r in trends.align_by_day(daily, ["a", "b", "c"]).collect()]
+    assert aligned == [(dt.date(2024, 1, d), float(d), 2.0 * d, 5.0) for d in (1, 2, 3)]
     assert got[("a", "b")] == (3, pytest.approx(1.0))
     assert got[("a", "c")] == (3, None)
 
