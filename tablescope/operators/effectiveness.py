@@ -403,3 +403,37 @@ def effectiveness_findings(df: DataFrame) -> DataFrame:
     return found.select(
         F.row_number().over(Window.orderBy("ord")).cast("int").alias("position"), "code", "subject", "value"
     )
+
+
+def certification_effect(
+    visits: DataFrame,
+    completions: DataFrame,
+    seller: str = "seller_id",
+    earned: str = "certification_earned",
+) -> DataFrame:
+    """Visits of sellers with an earned certification against all other visits.
+
+    ``certified`` is true for sellers with at least one completion that earned
+    a certification (exact seller id), false for every other visit with a
+    seller. Per group: visits, found rate, mean deal cycle, mean win
+    probability; plus the pooled t-test of the found flag (a: certified).
+    Completions are reduced to one row per seller before the join, so the
+    visit table meets a table bounded by the number of sellers.
+    """
+    certified = completions.where(col_ref(seller).isNotNull()).groupBy(col_ref(seller).alias(seller)).agg(
+        F.bool_or(F.coalesce(col_ref(earned), F.lit(False))).alias("certified")
+    )
+    v = visits.where(col_ref(seller).isNotNull()).join(certified, seller, "left").withColumn(
+        "certified", F.coalesce(F.col("certified"), F.lit(False))
+    )
+    stats = v.groupBy("certified").agg(
+        F.count(F.lit(1)).alias("visits"),
+        rate("content_found").alias("found_rate"),
+        F.avg(clean_double("deal_cycle_days")).alias("mean_cycle"),
+        F.avg(clean_double("win_probability")).alias("mean_win"),
+    )
+    test = two_group_ttest(v, F.col("certified"), ~F.col("certified"), col_ref("content_found").cast("double")).select(
+        "t_statistic", "p_value", "significant"
+    )
+    # The test result is one row: attach it to both groups.
+    return stats.crossJoin(F.broadcast(test))

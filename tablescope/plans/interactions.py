@@ -127,6 +127,11 @@ def conditional_adjust(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def certification_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits of sellers who earned a certification against other visits, with a t-test on found."""
+    return effectiveness.certification_effect(interactions(spark, folder), read_table(spark, folder, "course_completions"))
+
+
 def effectiveness_report(spark: SparkSession, folder: str) -> DataFrame:
     """Ordered findings: accreditation effect, usage against cycle, best combination."""
     return effectiveness.effectiveness_findings(interactions(spark, folder))

@@ -132,3 +132,22 @@ def test_quantile_flags_are_false_for_missing_operands(spark):
     assert (flags["content_gap"], flags["high_value_deal"], flags["fast_cycle"]) == (False, False, False)
     counts = E.quantile_flags(df).agg(F.count_if("content_gap"), F.count_if("high_value_deal"), F.count_if("fast_cycle")).first()
     assert tuple(counts) == (3, 2, 3)
+
+
+def test_certification_effect_matches_pandas(spark, sf001):
+    import os
+
+    visits = spark.read.parquet(os.path.join(sf001, "content_interactions.parquet"))
+    completions = spark.read.parquet(os.path.join(sf001, "course_completions.parquet"))
+    got = {r["certified"]: r for r in E.certification_effect(visits, completions).collect()}
+    v = visits.toPandas()
+    c = completions.toPandas()
+    certified = set(c[c.certification_earned.fillna(False).astype(bool)].seller_id.dropna())
+    v = v[v.seller_id.notna()]
+    flag = v.seller_id.isin(certified)
+    for key, group in ((True, v[flag]), (False, v[~flag])):
+        assert got[key]["visits"] == len(group)
+        found = group.content_found.dropna().astype(float)
+        assert got[key]["found_rate"] == pytest.approx(found.mean())
+        assert got[key]["mean_cycle"] == pytest.approx(group.deal_cycle_days.mean())
+    assert got[True]["p_value"] == got[False]["p_value"]
