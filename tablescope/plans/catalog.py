@@ -60,17 +60,19 @@ def session_retention(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def retain_sessions(sessions: DataFrame, out_path: str, as_of: dt.datetime, days: int = RETENTION_DAYS) -> int:
+def retain_sessions(
+    sessions: DataFrame, out_path: str, as_of: dt.datetime, days: int = RETENTION_DAYS, mode: str = "error"
+) -> int:
     """Write the retained sessions to ``out_path`` and return the number removed.
 
     The removed count comes from an observation on the same write, so the input
-    is read once.
+    is read once. By default an existing ``out_path`` is an error, never replaced.
     """
     obs = Observation("retention")
     cutoff = F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(F.lit(days))
     dropped = F.col("last_accessed").isNotNull() & (F.col("last_accessed") < cutoff)
     marked = sessions.observe(obs, F.count_if(dropped).alias("removed"))
-    catalog.apply_retention(marked, "last_accessed", F.lit(as_of).cast("timestamp_ntz"), days).write.mode("overwrite").parquet(out_path)
+    catalog.apply_retention(marked, "last_accessed", F.lit(as_of).cast("timestamp_ntz"), days).write.mode(mode).parquet(out_path)
     return int(obs.get["removed"])
 
 

@@ -48,11 +48,12 @@ def register_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return exports.catalog_entries(files, exports.parse_exports(files)).drop("file_id")
 
 
-def import_exports(files: DataFrame, out_path: str, mode: str = "overwrite") -> dict[str, DataFrame]:
+def import_exports(files: DataFrame, out_path: str, mode: str = "error") -> dict[str, DataFrame]:
     """Import pipeline: parse, write the canonical rows as one Parquet table, report.
 
     The parsed rows are written once and read back, so the findings, the set-aside
     files and the written table all come from the same parse and lineage is cut.
+    By default an existing ``out_path`` is an error, never replaced.
     Returns the written ``rows``, the ``rejected`` files with their reason and the
     per-file ``findings``.
     """
@@ -73,7 +74,7 @@ def store_uploads(files: DataFrame, datasets_path: str, catalog: DataFrame | Non
     """Store each export's canonical rows in its own folder and return the new catalog.
 
     Rows go to ``datasets_path/dataset_id=<id>/`` (one folder per dataset, written
-    by a single partitioned write). The catalog rows are appended to ``catalog``
+    by a single partitioned write that only appends: nothing stored is replaced). The catalog rows are appended to ``catalog``
     (if given), replacing rows that collide on id or name.
     """
     parsed = exports.parse_exports(files)
