@@ -12,39 +12,39 @@ from tablescope.sources.tables import read_table
 EXPORT_FILES = "export_files"
 
 
-def export_files(spark: SparkSession, folder: str) -> DataFrame:
+def _export_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, EXPORT_FILES)
 
 
 def export_import(spark: SparkSession, folder: str) -> DataFrame:
     """Every export parsed into canonical, typed interaction rows keyed by (file_id, row_number)."""
-    return exports.canonical_rows(exports.parse_exports(export_files(spark, folder)))
+    return exports.canonical_rows(exports.parse_exports(_export_files(spark, folder)))
 
 
 def export_rejected_files(spark: SparkSession, folder: str) -> DataFrame:
     """Exports that could not be parsed, with the reason."""
-    return exports.rejected_files(exports.parse_exports(export_files(spark, folder)))
+    return exports.rejected_files(exports.parse_exports(_export_files(spark, folder)))
 
 
 def export_validation_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The import's error and warnings for each export."""
-    return exports.validation_findings(exports.parse_exports(export_files(spark, folder)))
+    return exports.validation_findings(exports.parse_exports(_export_files(spark, folder)))
 
 
 def export_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, columns, date range, distinct sellers and data categories of each export."""
-    return exports.export_summary(exports.parse_exports(export_files(spark, folder)))
+    return exports.export_summary(exports.parse_exports(_export_files(spark, folder)))
 
 
 def probe_structure(spark: SparkSession, folder: str) -> DataFrame:
     """Cheap per-column probe of each CSV export."""
-    files = export_files(spark, folder)
+    files = _export_files(spark, folder)
     return exports.probe_csv_structure(files, exports.parse_exports(files))
 
 
 def register_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog row each export gets when stored as a dataset."""
-    files = export_files(spark, folder)
+    files = _export_files(spark, folder)
     return exports.catalog_entries(files, exports.parse_exports(files)).drop("file_id")
 
 

@@ -16,7 +16,7 @@ INTERACTIONS = "content_interactions"
 ORDER = ("interaction_id", "ingested_at")
 
 
-def interactions(spark: SparkSession, folder: str) -> DataFrame:
+def _visits(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, INTERACTIONS)
 
 
@@ -25,103 +25,103 @@ def interactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def found_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Overall content-found rate and its complement."""
-    return effectiveness.found_rate(interactions(spark, folder))
+    return effectiveness.found_rate(_visits(spark, folder))
 
 
 def cohort_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
     """Accredited against non-accredited sellers: found rate, time, visits."""
-    return effectiveness.cohort_effectiveness(interactions(spark, folder))
+    return effectiveness.cohort_effectiveness(_visits(spark, folder))
 
 
 def cohort_significance(spark: SparkSession, folder: str) -> DataFrame:
     """Do accredited sellers find content more often? Pooled t-test."""
-    return effectiveness.cohort_significance(interactions(spark, folder))
+    return effectiveness.cohort_significance(_visits(spark, folder))
 
 
 def usage_cycle_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Correlation of time spent with deal cycle over complete visits."""
-    return effectiveness.usage_cycle_correlation(interactions(spark, folder))
+    return effectiveness.usage_cycle_correlation(_visits(spark, folder))
 
 
 def usage_segments(spark: SparkSession, folder: str) -> DataFrame:
     """High against low usage (median split of complete visits)."""
-    return effectiveness.usage_segments(interactions(spark, folder))
+    return effectiveness.usage_segments(_visits(spark, folder))
 
 
 def usage_significance(spark: SparkSession, folder: str) -> DataFrame:
     """Do high-usage visits have different deal cycles? Pooled t-test."""
-    return effectiveness.usage_significance(interactions(spark, folder))
+    return effectiveness.usage_significance(_visits(spark, folder))
 
 
 def usage_segments_all(spark: SparkSession, folder: str) -> DataFrame:
     """High against low usage over all visits (missing time is low)."""
-    return effectiveness.usage_segments_all(interactions(spark, folder))
+    return effectiveness.usage_segments_all(_visits(spark, folder))
 
 
 def combo_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Deal cycle, found rate, time and win per accreditation combination."""
-    return effectiveness.combo_performance(interactions(spark, folder))
+    return effectiveness.combo_performance(_visits(spark, folder))
 
 
 def best_combo(spark: SparkSession, folder: str) -> DataFrame:
     """The accreditation combination with the shortest mean deal cycle."""
-    return effectiveness.best_combo(effectiveness.combo_performance(interactions(spark, folder)))
+    return effectiveness.best_combo(effectiveness.combo_performance(_visits(spark, folder)))
 
 
 def gaps_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Not-found visits per content type, largest gaps first."""
-    return effectiveness.gaps_by_category(interactions(spark, folder))
+    return effectiveness.gaps_by_category(_visits(spark, folder))
 
 
 def gap_percentage(spark: SparkSession, folder: str) -> DataFrame:
     """Percentage of identified visits per content type that found nothing."""
-    return effectiveness.gap_percentage(interactions(spark, folder))
+    return effectiveness.gap_percentage(_visits(spark, folder))
 
 
 def gap_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Unrounded not-found share per content type, as charted."""
-    return effectiveness.gap_rate(interactions(spark, folder))
+    return effectiveness.gap_rate(_visits(spark, folder))
 
 
 def content_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per content type: visits, gaps, mean gap time and gap percentage."""
-    return effectiveness.content_gap_report(interactions(spark, folder))
+    return effectiveness.content_gap_report(_visits(spark, folder))
 
 
 def difficult_searches(spark: SparkSession, folder: str) -> DataFrame:
     """Not-found visits slower than the 75th percentile of not-found visits."""
-    return effectiveness.difficult_searches(interactions(spark, folder))
+    return effectiveness.difficult_searches(_visits(spark, folder))
 
 
 def headline_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Interactions, found rate, mean cycle and mean win."""
-    return effectiveness.headline_metrics(interactions(spark, folder))
+    return effectiveness.headline_metrics(_visits(spark, folder))
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One-row key figures of the visit table."""
-    return effectiveness.kpi_summary(interactions(spark, folder))
+    return effectiveness.kpi_summary(_visits(spark, folder))
 
 
 def describe_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     """Every numeric measure described per accreditation cohort."""
-    return effectiveness.describe_by_cohort(interactions(spark, folder))
+    return effectiveness.describe_by_cohort(_visits(spark, folder))
 
 
 def value_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each platform and business unit."""
-    return effectiveness.value_shares(interactions(spark, folder))
+    return effectiveness.value_shares(_visits(spark, folder))
 
 
 def quantile_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Content gap, high-value deal and fast cycle flags by whole-table percentiles."""
-    return effectiveness.quantile_flags(interactions(spark, folder))
+    return effectiveness.quantile_flags(_visits(spark, folder))
 
 
 def conditional_adjust(spark: SparkSession, folder: str) -> DataFrame:
     """Doubly accredited visits: shorter cycle, higher capped win probability."""
     return effectiveness.conditional_adjust(
-        interactions(spark, folder),
+        _visits(spark, folder),
         effectiveness.accreditation_rules(),
         keep=["interaction_id", "ingested_at", "deal_cycle_days", "win_probability"],
     )
@@ -129,12 +129,12 @@ def conditional_adjust(spark: SparkSession, folder: str) -> DataFrame:
 
 def certification_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Visits of sellers who earned a certification against other visits, with a t-test on found."""
-    return effectiveness.certification_effect(interactions(spark, folder), read_table(spark, folder, "course_completions"))
+    return effectiveness.certification_effect(_visits(spark, folder), read_table(spark, folder, "course_completions"))
 
 
 def effectiveness_report(spark: SparkSession, folder: str) -> DataFrame:
     """Ordered findings: accreditation effect, usage against cycle, best combination."""
-    return effectiveness.effectiveness_findings(interactions(spark, folder))
+    return effectiveness.effectiveness_findings(_visits(spark, folder))
 
 
 # --- profiling -----------------------------------------------------------------
@@ -142,42 +142,42 @@ def effectiveness_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Every column of the visit table profiled."""
-    return profile.column_profile(interactions(spark, folder), order_by=list(ORDER))
+    return profile.column_profile(_visits(spark, folder), order_by=list(ORDER))
 
 
 def missing_report(spark: SparkSession, folder: str) -> DataFrame:
     """Columns with missing values, most missing first."""
-    return profile.missing_report(interactions(spark, folder))
+    return profile.missing_report(_visits(spark, folder))
 
 
 def scalar_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, maximum and minimum deal value."""
-    return profile.scalar_aggregate(interactions(spark, folder), "deal_value_usd")
+    return profile.scalar_aggregate(_visits(spark, folder), "deal_value_usd")
 
 
 def moment_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per column: rows, nulls, and count, mean, population std and range of numbers."""
-    return profile.moment_summary(interactions(spark, folder))
+    return profile.moment_summary(_visits(spark, folder))
 
 
 def narrow_types(spark: SparkSession, folder: str) -> DataFrame:
     """Narrowest storage type per numeric column; low-cardinality text flags."""
-    return profile.narrow_types(interactions(spark, folder))
+    return profile.narrow_types(_visits(spark, folder))
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson r of every ordered pair of numeric columns, pairwise complete."""
-    return profile.correlation_matrix(interactions(spark, folder)).select("col_a", "col_b", "n", "r")
+    return profile.correlation_matrix(_visits(spark, folder)).select("col_a", "col_b", "n", "r")
 
 
 def strongest_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """The five most strongly correlated numeric column pairs."""
-    return profile.strongest_correlations(profile.correlation_matrix(interactions(spark, folder)), k=5)
+    return profile.strongest_correlations(profile.correlation_matrix(_visits(spark, folder)), k=5)
 
 
 def correlation_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Strength and direction label of every numeric column pair."""
-    return profile.correlation_labels(profile.correlation_matrix(interactions(spark, folder)))
+    return profile.correlation_labels(profile.correlation_matrix(_visits(spark, folder)))
 
 
 # --- sampling, charts, ranking ------------------------------------------------
@@ -188,55 +188,55 @@ SAMPLE_COLUMNS = ["interaction_id", "ingested_at", "seller_id", "content_type",
 
 def random_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Exactly 1,000 rows drawn without replacement, seed 42."""
-    df = interactions(spark, folder).select(*SAMPLE_COLUMNS)
+    df = _visits(spark, folder).select(*SAMPLE_COLUMNS)
     return sampling.random_sample(df, n=1000, seed=42)
 
 
 def stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
     """About 1,000 rows, equal allocation across content types, seed 42."""
-    df = interactions(spark, folder).select("interaction_id", "ingested_at", "content_type")
+    df = _visits(spark, folder).select("interaction_id", "ingested_at", "content_type")
     return sampling.stratified_sample(df, "content_type", n=1000, seed=42)
 
 
 def systematic_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Every step-th row in id order, the step set by table size."""
-    df = interactions(spark, folder).select("interaction_id", "ingested_at")
+    df = _visits(spark, folder).select("interaction_id", "ingested_at")
     return sampling.systematic_sample(df, order_by=list(ORDER), lead_key="interaction_id")
 
 
 def histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Twenty equal-width bins of time spent."""
-    return charts.histogram(interactions(spark, folder), "time_spent_minutes", bins=20)
+    return charts.histogram(_visits(spark, folder), "time_spent_minutes", bins=20)
 
 
 def box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot figures of deal cycle per content type."""
-    return charts.box_stats(interactions(spark, folder), "deal_cycle_days", "content_type")
+    return charts.box_stats(_visits(spark, folder), "deal_cycle_days", "content_type")
 
 
 def line_series(spark: SparkSession, folder: str) -> DataFrame:
     """Mean time spent per interaction date."""
-    return charts.line_series(interactions(spark, folder), "interaction_date", "time_spent_minutes")
+    return charts.line_series(_visits(spark, folder), "interaction_date", "time_spent_minutes")
 
 
 def scatter_points(spark: SparkSession, folder: str) -> DataFrame:
     """Complete (time spent, deal cycle) points with the accreditation group."""
-    return charts.scatter_points(interactions(spark, folder), "time_spent_minutes", "deal_cycle_days", "seller_accredited")
+    return charts.scatter_points(_visits(spark, folder), "time_spent_minutes", "deal_cycle_days", "seller_accredited")
 
 
 def extreme_values(spark: SparkSession, folder: str) -> DataFrame:
     """The five largest deal values."""
-    return ranking.extreme_values(interactions(spark, folder), "deal_value_usd", n=5, largest=True)
+    return ranking.extreme_values(_visits(spark, folder), "deal_value_usd", n=5, largest=True)
 
 
 def frequent_values(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty sellers with the most visits."""
-    return ranking.frequent_values(interactions(spark, folder), "seller_id", n=20)
+    return ranking.frequent_values(_visits(spark, folder), "seller_id", n=20)
 
 
 def preview(spark: SparkSession, folder: str) -> DataFrame:
     """The first 100 visits in id order."""
-    df = interactions(spark, folder).select(
+    df = _visits(spark, folder).select(
         "interaction_id", "ingested_at", "seller_id", "content_type", "time_spent_minutes"
     )
     return ranking.preview(df, order_by=list(ORDER), n=100)
@@ -249,7 +249,7 @@ def approx_distinct_sellers(spark: SparkSession, folder: str) -> DataFrame:
     it counts small sets exactly, merges map-side, and the per-day sketches
     could be kept and unioned for any date range.
     """
-    df = interactions(spark, folder).where(F.col("interaction_date").isNotNull())
+    df = _visits(spark, folder).where(F.col("interaction_date").isNotNull())
     return df.groupBy("interaction_date").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("seller_id", 12)).cast("long").alias("estimate")
     )
@@ -257,7 +257,7 @@ def approx_distinct_sellers(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated median and 90th percentile of time spent per content type."""
-    df = interactions(spark, folder).where(F.col("content_type").isNotNull())
+    df = _visits(spark, folder).where(F.col("content_type").isNotNull())
     t = F.nanvl(F.col("time_spent_minutes"), F.lit(None).cast("double"))
     q = F.percentile_approx(t, [0.5, 0.9], 10_000)
     return df.groupBy("content_type").agg(q.alias("__q")).where(F.col("__q").isNotNull()).select(

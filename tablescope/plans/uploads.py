@@ -10,43 +10,43 @@ from tablescope.sources.tables import read_table
 DEALS = "deals"
 
 
-def deals(spark: SparkSession, folder: str) -> DataFrame:
+def _deals(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, DEALS)
 
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, column count and non-null values of each column."""
-    return profile.table_counts(deals(spark, folder))
+    return profile.table_counts(_deals(spark, folder))
 
 
 def column_roles(spark: SparkSession, folder: str) -> DataFrame:
     """Numeric, categorical, date or free-text role of each column."""
-    return profile.column_roles(deals(spark, folder)).drop("position")
+    return profile.column_roles(_deals(spark, folder)).drop("position")
 
 
 def semantic_types(spark: SparkSession, folder: str) -> DataFrame:
     """Semantic type of each column from its name, else its data."""
-    return profile.semantic_types(deals(spark, folder))
+    return profile.semantic_types(_deals(spark, folder))
 
 
 def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Shape, columns per role, missing cells and logical size."""
-    return profile.dataset_summary(deals(spark, folder))
+    return profile.dataset_summary(_deals(spark, folder))
 
 
 def numeric_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Full statistics of the deal value column."""
-    return profile.numeric_stats(deals(spark, folder), "deal_value")
+    return profile.numeric_stats(_deals(spark, folder), "deal_value")
 
 
 def categorical_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and most common values of the region column."""
-    return profile.categorical_stats(deals(spark, folder), "region", top=5)
+    return profile.categorical_stats(_deals(spark, folder), "region", top=5)
 
 
 def category_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct count and ten most frequent values of every text column."""
-    return profile.category_summary(deals(spark, folder), top=10)
+    return profile.category_summary(_deals(spark, folder), top=10)
 
 
 # --- reference SQL (DuckDB dialect, tables as views under their names) ------------
