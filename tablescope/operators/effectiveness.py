@@ -340,11 +340,21 @@ def quantile_flags(
     cycle: str = "deal_cycle_days",
     keys: list[str] = ("interaction_id", "ingested_at"),
 ) -> DataFrame:
-    """Content gap (not found, time > p70), high-value deal (> p80), fast cycle (< p30)."""
-    p70 = exact_quantiles(df, clean_double(time), [0.7], names=["__p70"]).select("__p70")
-    p80 = exact_quantiles(df, clean_double(value), [0.8], names=["__p80"]).select("__p80")
-    p30 = exact_quantiles(df, clean_double(cycle), [0.3], names=["__p30"]).select("__p30")
-    thresholds = p70.crossJoin(p80).crossJoin(p30)
+    """Content gap (not found, time > p70), high-value deal (> p80), fast cycle (< p30).
+
+    The three whole-table percentiles come from one quantile computation over
+    (measure, value) rows, so the table is scanned for them together.
+    """
+    measures = [("time", time), ("value", value), ("cycle", cycle)]
+    long = df.select(
+        F.explode(F.array(*[F.struct(F.lit(m).alias("m"), clean_double(c).alias("v")) for m, c in measures])).alias("kv")
+    ).select(F.col("kv.m").alias("measure"), F.col("kv.v").alias("v"))
+    qs = exact_quantiles(long, "v", [0.3, 0.7, 0.8], by=["measure"], names=["q30", "q70", "q80"])
+    thresholds = qs.agg(
+        F.max(F.when(F.col("measure") == "time", F.col("q70"))).alias("__p70"),
+        F.max(F.when(F.col("measure") == "value", F.col("q80"))).alias("__p80"),
+        F.max(F.when(F.col("measure") == "cycle", F.col("q30"))).alias("__p30"),
+    )
     return df.crossJoin(F.broadcast(thresholds)).select(
         *[col_ref(k) for k in keys],
         F.coalesce((col_ref(found) == F.lit(False)) & (clean_double(time) > F.col("__p70")), F.lit(False)).alias("content_gap"),
