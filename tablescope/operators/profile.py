@@ -147,13 +147,15 @@ def first_values(df: DataFrame, order_by: list[str], k: int = 5, fields=None, he
         )
 
     head = df.orderBy(*order).limit(head_rows)
-    from_head = top_k(head, fields)
-    settled = {r["column_name"] for r in from_head.where(F.size("first_values") >= k).select("column_name").collect()}
-    sparse = [f for f in fields if f[1] not in settled]
-    if not sparse:
-        return from_head
+    # One small row per column: collected once and reused, so the head is not recomputed.
+    rows = top_k(head, fields).collect()
+    settled = [(r["column_name"], r["first_values"]) for r in rows if len(r["first_values"]) >= k]
+    done = {name for name, _ in settled}
+    spark = df.sparkSession
+    from_head = spark.createDataFrame(settled, "column_name string, first_values array<string>")
+    sparse = [f for f in fields if f[1] not in done]
     extra = [top_k(df.where(col_ref(n).isNotNull()).orderBy(*order).limit(k), [(p, n, dt)]) for p, n, dt in sparse]
-    return reduce(lambda a, b: a.unionByName(b), [from_head.where(F.col("column_name").isin(list(settled))), *extra])
+    return reduce(lambda a, b: a.unionByName(b), [from_head, *extra])
 
 
 def column_profile(df: DataFrame, order_by: list[str], sample_values: int = 5) -> DataFrame:
