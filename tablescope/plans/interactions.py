@@ -530,3 +530,54 @@ SELECT cohort, column_name, count(value)::BIGINT AS count, avg(value) AS mean, s
        quantile_cont(value, 0.75) AS q75, max(value) AS max
 FROM u GROUP BY cohort, column_name
 """
+
+SYSTEMATIC_SAMPLE_SQL = """
+WITH n AS (SELECT count(*) AS total FROM content_interactions),
+s AS (SELECT greatest(1, total // least(50000, greatest(1000, total // 100))) AS step FROM n),
+r AS (SELECT row_number() OVER (ORDER BY interaction_id, ingested_at) AS position, interaction_id, ingested_at
+      FROM content_interactions)
+SELECT position::BIGINT AS position, interaction_id, ingested_at FROM r, s WHERE position % step = 0
+"""
+
+# The visit table's columns and whether each is floating (NaN counts as missing there) or a number.
+VISIT_COLUMNS = [
+    ("interaction_id", "integer"), ("seller_id", "text"), ("sales_manager_id", "text"),
+    ("interaction_timestamp", "time"), ("interaction_date", "time"), ("platform", "text"), ("content_type", "text"),
+    ("content_title", "text"), ("time_spent_minutes", "floating"), ("pages_viewed", "integer"), ("downloads", "integer"),
+    ("content_found", "flag"), ("content_useful", "flag"), ("seller_accredited", "flag"), ("sm_accredited", "flag"),
+    ("recent_training", "flag"), ("deal_value_usd", "floating"), ("deal_cycle_days", "floating"),
+    ("win_probability", "floating"), ("actual_win", "integer"), ("ticket_created", "flag"), ("help_contacted", "flag"),
+    ("escalation_required", "flag"), ("region", "text"), ("business_unit", "text"), ("customer_segment", "text"),
+    ("ingested_at", "time"),
+]
+
+
+def _missing(c: str, kind: str) -> str:
+    return f"({c} IS NULL OR isnan({c}))" if kind == "floating" else f"{c} IS NULL"
+
+
+MISSING_REPORT_SQL = (
+    "SELECT column_name, missing_count, 100.0 * missing_count / total AS missing_pct FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count_if({_missing(c, k)})::BIGINT AS missing_count, count(*) AS total FROM content_interactions"
+        for c, k in VISIT_COLUMNS
+    )
+    + ") WHERE missing_count > 0 ORDER BY missing_count DESC, column_name"
+)
+
+
+def _moments(c: str, kind: str) -> str:
+    if kind in ("integer", "floating"):
+        v = f"CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END"
+        return (
+            f"SELECT '{c}' AS column_name, count(*)::BIGINT AS rows, count_if({_missing(c, kind)})::BIGINT AS nulls, "
+            f"CASE WHEN count({v}) > 0 THEN count({v}) END::BIGINT AS count, avg({v}) AS mean, stddev_pop({v}) AS std_pop, "
+            f"min({v}) AS min, max({v}) AS max FROM content_interactions"
+        )
+    return (
+        f"SELECT '{c}', count(*)::BIGINT, count_if({c} IS NULL)::BIGINT, NULL::BIGINT, NULL::DOUBLE, NULL::DOUBLE, "
+        f"NULL::DOUBLE, NULL::DOUBLE FROM content_interactions"
+    )
+
+
+MOMENT_SUMMARY_SQL = " UNION ALL ".join(_moments(c, k) for c, k in VISIT_COLUMNS)

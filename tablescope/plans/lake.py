@@ -142,3 +142,28 @@ TREND_STATS_SQL = (
     "ELSE 'Stable' END AS direction, stddev_samp(mean_value) AS volatility, avg(mean_value) AS mean "
     "FROM n GROUP BY series HAVING count(*) >= 2"
 )
+
+_POSITIONS = """
+a AS (SELECT row_number() OVER (ORDER BY interaction_id, ingested_at) AS position, {a} AS a FROM content_interactions),
+b AS (SELECT row_number() OVER (ORDER BY ticket_id) AS position, {b} AS b FROM support_tickets)
+"""
+
+ALIGN_BY_POSITION_SQL = (
+    "WITH " + _POSITIONS.format(a="time_spent_minutes", b="resolution_time_hours")
+    + "SELECT coalesce(a.position, b.position)::BIGINT AS position, a.a, b.b FROM a FULL OUTER JOIN b ON a.position = b.position"
+)
+
+
+def _concept_sql(concept: str, a_col: str, b_col: str) -> str:
+    return (
+        "WITH " + _POSITIONS.format(a=f"CASE WHEN isnan({a_col}) THEN NULL ELSE {a_col} END",
+                                    b=f"CASE WHEN isnan({b_col}) THEN NULL ELSE {b_col} END")
+        + ", j AS (SELECT a.a, b.b FROM a JOIN b ON a.position = b.position WHERE a.a IS NOT NULL AND b.b IS NOT NULL), "
+        + "c AS (SELECT count(*)::BIGINT AS n, CASE WHEN count(*) >= 2 THEN corr(b, a) END AS r FROM j) "
+        + f"SELECT '{concept}' AS concept, 'content_interactions_{a_col}' AS series_a, 'support_tickets_{b_col}' AS series_b, n, "
+        + "CASE WHEN isnan(r) THEN NULL ELSE r END AS r, "
+        + "CASE WHEN r IS NULL OR isnan(r) THEN NULL WHEN abs(r) > 0.7 THEN 'Strong' WHEN abs(r) > 0.3 THEN 'Moderate' ELSE 'Weak' END AS strength FROM c"
+    )
+
+
+CROSS_DATASET_CORRELATION_SQL = " UNION ALL ".join(f"SELECT * FROM ({_concept_sql(c, a, b)})" for c, a, b in CONCEPTS)
