@@ -169,6 +169,8 @@ def apply_catalog_changes(datasets: DataFrame, changes: DataFrame, max_rounds: i
         replayed = _replay(events, removals)
         if same:
             break
+    else:
+        raise RuntimeError(f"catalog name collisions did not settle within {max_rounds} rounds")
     last = replayed.withColumn("__rk", F.row_number().over(Window.partitionBy("id").orderBy(F.col("seq").desc())))
     final = last.where((F.col("__rk") == 1) & (F.col("segment") > 0) & F.col("end").isNull())
     catalog = final.select(
