@@ -142,7 +142,7 @@ def test_certification_effect_matches_pandas(spark, sf001):
     got = {r["certified"]: r for r in E.certification_effect(visits, completions).collect()}
     v = visits.toPandas()
     c = completions.toPandas()
-    certified = set(c[c.certification_earned.fillna(False).astype(bool)].seller_id.dropna())
+    certified = set(c[c.certification_earned.eq(True)].seller_id.dropna())
     v = v[v.seller_id.notna()]
     flag = v.seller_id.isin(certified)
     for key, group in ((True, v[flag]), (False, v[~flag])):
