@@ -8,11 +8,11 @@ rows with Python's ``csv`` and ``json`` readers, files spread over all tasks.
 Everything after that is Spark expressions: header standardisation, synonym
 resolution, typed conversion of text values, validation and summaries.
 
-Header names are resolved once per file, on the header row, into the
-position of each canonical column; that small per-file table is joined back
-to the data rows (Spark broadcasts it when its measured size allows, and
-splits a hot file's rows otherwise), so each data row only picks fields by
-position and converts them.
+The parser resolves each file's header once (normalised names, synonyms, the
+header that supplies each canonical column) and emits every data row's
+canonical values in a fixed order, so Spark's work is a row-local projection
+of typed conversions: no join back to a per-file table, and a file with a
+third of all rows meets no hot join key.
 """
 
 from __future__ import annotations
@@ -35,7 +35,9 @@ from tablescope.functions.columns import empty_to_null, parse_day, parse_flag, p
 # executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PARSED_SCHEMA = "file_id bigint, row_number bigint, headers array<string>, fields array<string>, error string"
+PARSED_SCHEMA = (
+    "file_id bigint, row_number bigint, headers array<string>, fields array<string>, canonical array<string>, error string"
+)
 
 # Header synonyms and the canonical column each one becomes (applied after
 # lower-casing and turning spaces and hyphens into underscores). The support
@@ -165,9 +167,41 @@ def split_json(content: str) -> tuple[list[str], list[list[str | None]]]:
     raise ValueError("document is neither an array of records nor an object of columns")
 
 
+def normalize_header(name: str) -> str:
+    """Lower-case; spaces and hyphens become underscores; no trimming."""
+    return name.lower().replace(" ", "_").replace("-", "_")
+
+
+def resolve_headers(headers: list[str]) -> tuple[list[str], list[int | None]]:
+    """Standardised names, and for each canonical column the index of the header that supplies it.
+
+    A header already named canonically wins; otherwise the leftmost synonym.
+    """
+    normalized = [normalize_header(h) for h in headers]
+    standard = [HEADER_SYNONYMS.get(n, n) for n in normalized]
+    sources: list[int | None] = []
+    for name, _ in CANONICAL_COLUMNS:
+        if name in normalized:
+            sources.append(normalized.index(name))
+        elif name in standard:
+            sources.append(standard.index(name))
+        else:
+            sources.append(None)
+    return standard, sources
+
+
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        out_ids, out_rows, out_headers, out_fields, out_errors = [], [], [], [], []
+        out = {"file_id": [], "row_number": [], "headers": [], "fields": [], "canonical": [], "error": []}
+
+        def emit(file_id, row_number, headers=None, fields=None, canonical=None, error=None):
+            out["file_id"].append(file_id)
+            out["row_number"].append(row_number)
+            out["headers"].append(headers)
+            out["fields"].append(fields)
+            out["canonical"].append(canonical)
+            out["error"].append(error)
+
         for file_id, fmt, content in zip(pdf["file_id"], pdf["file_format"], pdf["content"]):
             fmt_l = (fmt or "").strip().lower()
             try:
@@ -178,67 +212,32 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 else:
                     raise ValueError(f"unknown file format {fmt!r}")
             except Exception as exc:  # a file that cannot be parsed is set aside with its reason
-                out_ids.append(file_id)
-                out_rows.append(-1)
-                out_headers.append(None)
-                out_fields.append(None)
-                out_errors.append(f"{type(exc).__name__}: {exc}"[:500])
+                emit(file_id, -1, error=f"{type(exc).__name__}: {exc}"[:500])
                 continue
-            out_ids.append(file_id)
-            out_rows.append(0)
-            out_headers.append(headers)
-            out_fields.append(None)
-            out_errors.append(None)
-            for i, r in enumerate(rows, start=1):
-                out_ids.append(file_id)
-                out_rows.append(i)
-                out_headers.append(None)
-                out_fields.append(list(r))
-                out_errors.append(None)
-        yield pd.DataFrame(
-            {"file_id": out_ids, "row_number": out_rows, "headers": out_headers, "fields": out_fields, "error": out_errors}
-        )
+            standard, sources = resolve_headers(headers)
+            emit(file_id, 0, headers=headers, fields=standard,
+                 canonical=[headers[i] if i is not None else None for i in sources])
+            for n, r in enumerate(rows, start=1):
+                picked = [r[i] if i is not None and i < len(r) else None for i in sources]
+                emit(file_id, n, fields=list(r), canonical=picked)
+        yield pd.DataFrame(out)
 
 
 def parse_exports(files: DataFrame) -> DataFrame:
-    """Split every export into rows: ``(file_id, row_number, headers, fields, error)``.
-
-    Row 0 of each parsed file carries only its header; data rows are numbered
-    from 1 in file order (repeated lines kept) and carry only their fields. A
-    file that cannot be parsed gives a single row with ``row_number`` -1 and the
-    reason in ``error``. Files are spread over all tasks before parsing.
+    """Split every export into rows: ``(file_id, row_number, headers, fields, canonical, error)``.
+
+    Row 0 of each parsed file holds the raw ``headers``, their standardised
+    names in ``fields`` and, in ``canonical``, the header that supplies each
+    canonical column. Data rows are numbered from 1 in file order (repeated
+    lines kept) with their raw ``fields`` and, in ``canonical``, the values of
+    the canonical columns in ``CANONICAL_COLUMNS`` order. A file that cannot be
+    parsed gives a single row with ``row_number`` -1 and the reason in
+    ``error``. Files are spread over all tasks before parsing.
     """
     return spread(files.select("file_id", "file_format", "content")).mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 
-# --- standardisation (Spark expressions) -------------------------------------------
-
-
-def normalized_headers(headers: Column) -> Column:
-    """Lower-case; spaces and hyphens become underscores; no trimming."""
-    return F.transform(headers, lambda h: F.translate(F.lower(h), " -", "__"))
-
-
-def _synonyms() -> Column:
-    items = []
-    for k, v in HEADER_SYNONYMS.items():
-        items += [F.lit(k), F.lit(v)]
-    return F.create_map(*items)
-
-
-def standardized_headers(headers: Column) -> Column:
-    """Normalised names with synonyms replaced by their canonical names."""
-    syn = _synonyms()
-    return F.transform(normalized_headers(headers), lambda n: F.coalesce(F.try_element_at(syn, n), n))
-
-
-def source_index(headers: Column, canonical: str) -> Column:
-    """1-based index of the header that supplies ``canonical`` (0 when none).
-
-    A header already named canonically wins; otherwise the leftmost synonym.
-    """
-    exact = F.array_position(normalized_headers(headers), F.lit(canonical))
-    return F.when(exact > 0, exact).otherwise(F.array_position(standardized_headers(headers), F.lit(canonical)))
+# --- typed canonical values (Spark expressions) -------------------------------------
 
 
 def _convert(raw: Column, kind: str) -> Column:
@@ -251,31 +250,28 @@ def _convert(raw: Column, kind: str) -> Column:
     return empty_to_null(raw)
 
 
-def header_map(parsed: DataFrame) -> DataFrame:
-    """Per parsed file: the field position of every canonical column, standardised names, seller flag."""
-    h = parsed.where(F.col("row_number") == 0)
-    idx = [source_index(F.col("headers"), name).cast("int").alias(f"__i_{name}") for name, _ in CANONICAL_COLUMNS]
-    return h.select(
-        "file_id", *idx, standardized_headers(F.col("headers")).alias("standard_names"), F.col("headers"),
-    ).withColumn("has_seller", F.col("__i_seller_id") > 0)
+def _position(name: str) -> int:
+    return [n for n, _ in CANONICAL_COLUMNS].index(name) + 1
 
 
-def _field(name: str) -> Column:
-    i = F.col(f"__i_{name}")
-    return F.when(i > 0, F.try_element_at(F.col("fields"), i))
+def header_map(parsed: DataFrame) -> DataFrame:
+    """Per parsed file: standardised column names and whether a seller column exists."""
+    return parsed.where(F.col("row_number") == 0).select(
+        "file_id", F.col("fields").alias("standard_names"),
+        F.element_at("canonical", _position("seller_id")).isNotNull().alias("has_seller"),
+    )
 
 
-def _data_rows(parsed: DataFrame) -> DataFrame:
-    data = parsed.where(F.col("row_number") >= 1).select("file_id", "row_number", "fields")
-    return data.join(header_map(parsed).drop("standard_names", "headers"), "file_id")
+def _field(name: str) -> Column:
+    return F.element_at(F.col("canonical"), _position(name))
 
 
 def canonical_rows(parsed: DataFrame) -> DataFrame:
-    """Typed canonical interaction rows, one per data row of every parsed file."""
+    """Typed canonical interaction rows, one per data row of every parsed file (a projection)."""
     cols = [F.col("file_id"), F.col("row_number")]
     for name, kind in CANONICAL_COLUMNS:
         cols.append(_convert(_field(name), kind).alias(name))
-    return _data_rows(parsed).select(*cols)
+    return parsed.where(F.col("row_number") >= 1).select(*cols)
 
 
 def rejected_files(parsed: DataFrame) -> DataFrame:
@@ -291,7 +287,7 @@ def file_facts(parsed: DataFrame) -> DataFrame:
     """
     seller = empty_to_null(_field("seller_id"))
     day = parse_day(_field("interaction_date"))
-    per_file = _data_rows(parsed).groupBy("file_id").agg(
+    per_file = parsed.where(F.col("row_number") >= 1).groupBy("file_id").agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(seller.isNull()).alias("seller_nulls"),
         F.count_distinct(seller).alias("unique_sellers"),
