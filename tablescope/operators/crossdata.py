@@ -252,25 +252,23 @@ def cross_dataset_findings(spark: SparkSession, datasets: Datasets, spread_ratio
         F.lit(2).alias("rule"), F.lit(0).alias("dpos"), F.lit("shared_columns").alias("code"), F.col("top").alias("subject"),
         F.col("n").cast("double").alias("value"),
     )
-    per = comp.withColumn("__mean_rows", F.avg("rows").over(w))
-    outlier = per.where(F.abs(F.col("rows") - F.col("__mean_rows")) > F.lit(0.5) * F.col("__mean_rows")).select(
-        F.lit(3).alias("rule"), F.col("dataset_pos").alias("dpos"), F.lit("row_outlier").alias("code"), F.col("dataset").alias("subject"),
-        F.col("rows").cast("double").alias("value"),
-    )
-    nulls = comp.where(F.col("null_cells") > F.lit(0.1) * F.col("rows")).select(
-        F.lit(4).alias("rule"), F.col("dataset_pos").alias("dpos"), F.lit("many_nulls").alias("code"), F.col("dataset").alias("subject"),
-        F.col("null_cells").cast("double").alias("value"),
-    )
     share = F.try_divide(F.col("numeric_columns").cast("double"), F.col("columns"))
-    mostly_num = comp.where(share > 0.7).select(
-        F.lit(5).alias("rule"), F.col("dataset_pos").alias("dpos"), F.lit("mostly_numeric").alias("code"), F.col("dataset").alias("subject"),
-        share.alias("value"),
-    )
-    mostly_text = comp.where(share < 0.3).select(
-        F.lit(6).alias("rule"), F.col("dataset_pos").alias("dpos"), F.lit("mostly_text").alias("code"), F.col("dataset").alias("subject"),
-        share.alias("value"),
-    )
-    found = reduce(lambda a, b: a.unionByName(b), [spread, shared, outlier, nulls, mostly_num, mostly_text])
+    mean_rows = F.avg("rows").over(w)
+
+    def finding(rule, cond, code, value):
+        return F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(code).alias("code"), value.cast("double").alias("value")))
+
+    # The four per-dataset rules in one pass over the (small) comparison table.
+    per_dataset = comp.withColumn("__mean_rows", mean_rows).select(
+        F.col("dataset_pos").alias("dpos"), F.col("dataset").alias("subject"),
+        F.inline(F.array_compact(F.array(
+            finding(3, F.abs(F.col("rows") - F.col("__mean_rows")) > F.lit(0.5) * F.col("__mean_rows"), "row_outlier", F.col("rows")),
+            finding(4, F.col("null_cells") > F.lit(0.1) * F.col("rows"), "many_nulls", F.col("null_cells")),
+            finding(5, share > 0.7, "mostly_numeric", share),
+            finding(6, share < 0.3, "mostly_text", share),
+        ))),
+    ).select("rule", "dpos", "code", "subject", "value")
+    found = reduce(lambda a, b: a.unionByName(b), [spread, shared, per_dataset])
     # At most a few rows per dataset: numbering them needs no partitioning.
     return found.select(
         F.row_number().over(Window.orderBy("rule", "subject", "dpos")).cast("int").alias("position"), "code", "subject", "value"
