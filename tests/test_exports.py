@@ -133,3 +133,25 @@ def test_catalog_entries_hash_name_owner_and_time(spark):
     entry = X.catalog_entries(files, X.parse_exports(files)).first()
     assert entry["name"] == "f0" and entry["rows"] == 1 and entry["columns"] == 1
     assert entry["id"] == hashlib.md5(b"f0_owner@example.com_2024-01-01T00:00:00").hexdigest()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_probe_matches_a_plain_reading(spark, data_root, folder):
+    files = read_table(spark, os.path.join(data_root, folder), "export_files")
+    got = {(r["file_id"], r["column_position"]): r for r in X.probe_csv_structure(files, X.parse_exports(files)).collect()}
+    expected = {}
+    for f in files.collect():
+        if f["file_format"] != "csv":
+            continue
+        heads, rows = plain_rows(f["content"], "csv")
+        probe = rows[:1000]
+        for pos, h in enumerate(heads, start=1):
+            vals = [r[pos - 1] if pos - 1 < len(r) else None for r in probe]
+            expected[(f["file_id"], pos)] = (h, len(rows), sum(1 for v in vals if v in (None, "")),
+                                             len({v for v in vals if v not in (None, "")}),
+                                             len(f["content"].encode("utf-8")) / 1048576.0)
+    assert set(got) == set(expected)
+    for key, (h, n, nulls, distinct, mb) in expected.items():
+        r = got[key]
+        assert (r["header"], r["rows"], r["probe_nulls"], r["probe_distinct"]) == (h, n, nulls, distinct)
+        assert r["file_mb"] == pytest.approx(mb) and r["memory_mb"] == pytest.approx(2 * mb)
