@@ -69,17 +69,17 @@ def type_by_values(df: DataFrame) -> DataFrame:
             F.coalesce(F.bool_and(F.when(present, c.rlike(NUMBER_PATTERN))), F.lit(False)).alias(f"n{i}"),
             F.coalesce(F.bool_and(F.when(present, parse_timestamp(c, ROLE_DATE_FORMATS).isNotNull())), F.lit(False)).alias(f"d{i}"),
         ]
-    verdict = df.agg(*tests).first()
+    outcome = df.agg(*tests).first()
     cols = []
     for f in df.schema.fields:
         c = col_ref(f.name)
         if f.name in texts:
             i = texts.index(f.name)
-            if verdict[f"i{i}"]:
+            if outcome[f"i{i}"]:
                 c = c.try_cast("bigint")
-            elif verdict[f"n{i}"]:
+            elif outcome[f"n{i}"]:
                 c = c.try_cast("double")
-            elif verdict[f"d{i}"]:
+            elif outcome[f"d{i}"]:
                 c = parse_timestamp(c, ROLE_DATE_FORMATS).cast("timestamp_ntz")
         cols.append(c.alias(f.name))
     return df.select(*cols)

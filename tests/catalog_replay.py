@@ -1,4 +1,4 @@
-"""Sequential reference replay of catalog change requests, for tests only.
+"""Sequential replay of catalog change requests, one request at a time, for tests only.
 
 It walks the requests one by one in plain Python, exactly as the rules read,
 so the distributed replay can be checked against it on small tables.
