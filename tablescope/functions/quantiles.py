@@ -45,6 +45,7 @@ def exact_quantiles(
     by: Sequence[str] = (),
     accuracy: int | None = None,
     names: Sequence[str] | None = None,
+    largest: int | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group, skipping NULL and NaN.
 
@@ -55,14 +56,16 @@ def exact_quantiles(
     reaches the driver: the largest count) decides the method: groups of at most
     ``DIRECT_LIMIT`` values use Spark's exact ``percentile`` in one pass (its
     memory is bounded by that count); larger ones use the bracket, its accuracy
-    sized by ``accuracy_for``.
+    sized by ``accuracy_for``. A caller that already knows the largest group's
+    count passes it as ``largest`` and saves that pass.
     """
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     v = F.col(value) if isinstance(value, str) else value
     data = df.select(*[F.col(b) for b in by], F.nanvl(v.cast("double"), F.lit(None).cast("double")).alias("__v"))
     data = data.where(F.col("__v").isNotNull())
     if accuracy is None:
-        largest = int(data.groupBy(*by).count().agg(F.max("count")).first()[0] or 0)
+        if largest is None:
+            largest = int(data.groupBy(*by).count().agg(F.max("count")).first()[0] or 0)
         if largest <= DIRECT_LIMIT:
             exact = data.groupBy(*by).agg(
                 F.count("__v").alias("n"), F.percentile("__v", [float(p) for p in probs]).alias("__q")

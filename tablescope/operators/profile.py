@@ -179,36 +179,34 @@ def column_profile(df: DataFrame, order_by: list[str], sample_values: int = 5) -
     for p, n, dt in num:
         v = numv(n, dt)
         aggs += [F.avg(v).alias(f"__mean{p}"), F.stddev_samp(v).alias(f"__std{p}"), F.min(v).alias(f"__min{p}"), F.max(v).alias(f"__max{p}")]
-    wide = df.agg(*aggs)
+    # One aggregate row: collected once, it gives the per-column facts and the
+    # largest numeric column's value count, which sizes the median computation.
+    wide = df.agg(*aggs).first()
     numeric_pos = {p for p, _, _ in num}
-
-    def stat(prefix):
-        return lambda p, n, dt: f"__{prefix}{p}" if p in numeric_pos else F.lit(None)
-
-    base = _reshape(
-        wide,
-        fields,
-        {
-            "dtype": lambda p, n, dt: F.lit(dt.simpleString()),
-            "rows": lambda p, n, dt: "__rows",
-            "nulls": lambda p, n, dt: f"__null{p}",
-            "is_numeric": lambda p, n, dt: F.lit(p in numeric_pos),
-            "is_datetime": lambda p, n, dt: F.lit(is_temporal(dt)),
-            "mean": stat("mean"),
-            "std": stat("std"),
-            "min": stat("min"),
-            "max": stat("max"),
-        },
-        {"dtype": "string", "rows": "long", "nulls": "long", "is_numeric": "boolean", "is_datetime": "boolean",
-         "mean": "double", "std": "double", "min": "double", "max": "double"},
+    rows = wide["__rows"]
+
+    def stat(prefix, p):
+        return float(wide[f"__{prefix}{p}"]) if p in numeric_pos and wide[f"__{prefix}{p}"] is not None else None
+
+    base = df.sparkSession.createDataFrame(
+        [
+            (p, n, dt.simpleString(), rows, wide[f"__null{p}"], p in numeric_pos, is_temporal(dt),
+             stat("mean", p), stat("std", p), stat("min", p), stat("max", p))
+            for p, n, dt in fields
+        ],
+        "position int, column_name string, dtype string, rows bigint, nulls bigint, is_numeric boolean, "
+        "is_datetime boolean, mean double, std double, min double, max double",
     )
+    largest = max([rows - wide[f"__null{p}"] for p in numeric_pos], default=0)
     distinct = distinct_counts(df, fields)
     medians = None
     if num:
         long = df.select(_kv(num, lambda n, dt: numv(n, dt)).alias("kv")).select(
             F.col("kv.k").alias("column_name"), F.col("kv.v").alias("value")
         )
-        medians = exact_quantiles(long, "value", [0.5], by=["column_name"], names=["median"]).select("column_name", "median")
+        medians = exact_quantiles(long, "value", [0.5], by=["column_name"], names=["median"], largest=largest).select(
+            "column_name", "median"
+        )
     out = base.join(distinct, "column_name", "left").join(firsts, "column_name", "left")
     if medians is not None:
         out = out.join(medians, "column_name", "left")
