@@ -327,8 +327,11 @@ def value_shares(df: DataFrame, columns: list[str] = ("platform", "business_unit
         F.explode(F.array(*[F.struct(F.lit(c).alias("k"), col_ref(c).cast("string").alias("v")) for c in columns])).alias("kv")
     ).select(F.col("kv.k").alias("column_name"), F.col("kv.v").alias("value")).where(F.col("value").isNotNull())
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("__n"))
-    return counts.select(
-        "column_name", "value", (F.col("__n") / F.sum("__n").over(Window.partitionBy("column_name"))).alias("share")
+    # One total per listed column: a table bounded by ``columns``, broadcast to the counts
+    # (a window per column would put all of a column's values in one task).
+    totals = long.groupBy("column_name").agg(F.count(F.lit(1)).alias("__total"))
+    return counts.join(F.broadcast(totals), "column_name").select(
+        "column_name", "value", (F.col("__n") / F.col("__total")).alias("share")
     )
 
 
