@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.operators import charts, effectiveness, profile, ranking, sampling
+from tablescope.operators import charts, effectiveness, followups, profile, ranking, sampling
 from tablescope.sources.tables import read_table
 
 INTERACTIONS = "content_interactions"
@@ -132,6 +132,11 @@ def certification_effect(spark: SparkSession, folder: str) -> DataFrame:
     return effectiveness.certification_effect(_visits(spark, folder), read_table(spark, folder, "course_completions"))
 
 
+def ticket_followups(spark: SparkSession, folder: str) -> DataFrame:
+    """Not-found visits per content type followed by a ticket from the same seller within 7 days."""
+    return followups.ticket_followups(_visits(spark, folder), read_table(spark, folder, "support_tickets"), days=7)
+
+
 def effectiveness_report(spark: SparkSession, folder: str) -> DataFrame:
     """Ordered findings: accreditation effect, usage against cycle, best combination."""
     return effectiveness.effectiveness_findings(_visits(spark, folder))
