@@ -57,6 +57,7 @@ def test_name_collisions_chain_through_renames(spark):
 
 def test_grants_fold_to_latest_then_highest_level(spark):
     t = dt.datetime(2024, 1, 1)
+    # Made-up grants: one user address in two spellings, and a dataset that no longer exists.
     grants = spark.createDataFrame([
         ("d1", "u@x", "read", "g", t), ("d1", "u@x", "admin", "g", t), ("d1", "u@x", "write", "g", t - dt.timedelta(days=1)),
         ("d1", "U@x", "read", "g", t), ("gone", "u@x", "read", "g", t),

@@ -101,6 +101,7 @@ def test_split_helpers():
 
 
 def _files(spark, contents):
+    # Made-up export files and uploader address for the test.
     rows = [(i + 1, f"f{i}.csv", "csv", "owner@example.com", dt.datetime(2024, 1, 1, 0, 0, i), c) for i, c in enumerate(contents)]
     return spark.createDataFrame(rows, "file_id bigint, file_name string, file_format string, uploaded_by string, uploaded_at timestamp_ntz, content string")
 
