@@ -76,3 +76,15 @@ def test_pooled_ttest_zero_variance_gives_nulls(spark):
     t = pooled_ttest(F.col("na"), F.col("ma"), F.col("va"), F.col("nb"), F.col("mb"), F.col("vb"))
     r = s.select(t["t_statistic"].alias("t"), t["p_value"].alias("p"), t["significant"].alias("sig")).first()
     assert r["t"] is None and r["p"] is None and r["sig"] is False
+
+
+def test_row_positions_with_timestamp_keys_and_ties(spark):
+    import datetime as dt
+
+    base = dt.datetime(2024, 1, 1)
+    rows = [(base + dt.timedelta(minutes=(i * 37) % 500), i) for i in range(1500)] + [(None, -1)]
+    df = spark.createDataFrame(rows, "t timestamp_ntz, i int")
+    got = with_row_position(df.repartition(6), ["t", "i"], "t", ranges=9).orderBy("position").collect()
+    expected = sorted(rows, key=lambda r: (r[0] is not None, r[0] or base, r[1]))
+    assert [(r["t"], r["i"]) for r in got] == expected
+    assert [r["position"] for r in got] == list(range(1, len(rows) + 1))
