@@ -1,8 +1,9 @@
 """Follow-up events: did a visit lead to a support ticket from the same seller soon after?
 
 An as-of style question ("is there a ticket in [t, t + window]?") answered
-without pairing visits with tickets. Time is cut into buckets as long as the
-window, so a qualifying ticket lies in the visit's bucket or the next one:
+without pairing visits with tickets. Time is cut into buckets of whole days at
+least as long as the window, so a qualifying ticket lies in the visit's bucket
+or the next one:
 
 * within a (seller, bucket) the visits and tickets form one timeline, and a
   running minimum over the following rows gives each visit its next ticket;
@@ -38,9 +39,12 @@ def next_event_within(
     """
     width = F.lit(window_seconds)
     cols = visits.columns
+    # Buckets of whole days, at least as long as the window, numbered from the
+    # calendar day alone so the session's time zone plays no part.
+    bucket_days = max(1, -(-window_seconds // 86400))
 
     def bucket(ts):
-        return F.floor(F.unix_seconds(ts.cast("timestamp")) / width)
+        return F.floor(F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")) / F.lit(bucket_days))
 
     vts = col_ref(visit_time).cast("timestamp_ntz")
     matchable = col_ref(key).isNotNull() & vts.isNotNull()
