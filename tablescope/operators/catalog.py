@@ -151,23 +151,34 @@ def apply_catalog_changes(datasets: DataFrame, changes: DataFrame, max_rounds: i
 
     Name collisions link ids, so they are resolved to a fixed point: replay every
     id, find the rows that inserts displaced, replay again with those removals,
-    until the set stops changing (one or two rounds in practice). The removal set
-    is a small table; the driver only learns whether it changed.
+    until the set stops changing. After the first round a cheap test often
+    proves the result final already (no displaced dataset has later events of
+    its own). The removal set is a small table; the driver only learns whether
+    another round is needed.
     """
     spark = datasets.sparkSession
     events = _events(datasets, changes)
     removals = spark.createDataFrame([], "id string, seq struct<o:int,t:timestamp_ntz,c:bigint>")
     replayed = _replay(events, removals)
     ensure_checkpoint_dir(spark)
-    for _ in range(max_rounds):
+    for round_number in range(max_rounds):
         # A reliable checkpoint cuts the growing lineage between rounds.
         found = _collisions(replayed).checkpoint(eager=True)
-        same = found.join(removals, ["id", "seq"], "full_outer").where(
-            found["id"].isNull() | removals["id"].isNull()
-        ).limit(1).count() == 0
+        if round_number == 0:
+            # Removals only end rows earlier. If no displaced dataset has an event of
+            # its own after its first displacement, none of its later state (names
+            # included) can change, so replaying with these removals is final.
+            first = found.groupBy("id").agg(F.min("seq").alias("__first"))
+            settled = first.join(events.select("id", F.col("seq").alias("__later")), "id").where(
+                F.col("__later") > F.col("__first")
+            ).limit(1).count() == 0
+        else:
+            settled = found.join(removals, ["id", "seq"], "full_outer").where(
+                found["id"].isNull() | removals["id"].isNull()
+            ).limit(1).count() == 0
         removals = found
         replayed = _replay(events, removals)
-        if same:
+        if settled:
             break
     else:
         raise RuntimeError(f"catalog name collisions did not settle within {max_rounds} rounds")
