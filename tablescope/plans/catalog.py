@@ -26,6 +26,31 @@ def catalog_change_refusals(spark: SparkSession, folder: str) -> DataFrame:
     return out["refused"]
 
 
+def publish_catalog_changes(
+    datasets: DataFrame, changes: DataFrame, grants: DataFrame, out_path: str, mode: str = "error"
+) -> dict[str, DataFrame]:
+    """Apply the change queue once and write the new catalog, its grants and the refusals.
+
+    Writes ``catalog``, ``grants`` (folded, without grants of datasets no longer
+    in the catalog) and ``refused`` (requests with a reason) under ``out_path``
+    and returns them read back. The catalog is written first and the other two
+    are derived from the written copy, so the queue is resolved only once. By
+    default an existing folder is an error, never replaced.
+    """
+    spark = datasets.sparkSession
+    out = catalog.apply_catalog_changes(datasets, changes)
+    base = out_path.rstrip("/")
+    out["catalog"].write.mode(mode).parquet(f"{base}/catalog")
+    out["refused"].write.mode(mode).parquet(f"{base}/refused")
+    written = spark.read.parquet(f"{base}/catalog")
+    catalog.grants_after_changes(grants, written).write.mode(mode).parquet(f"{base}/grants")
+    return {
+        "catalog": written,
+        "grants": spark.read.parquet(f"{base}/grants"),
+        "refused": spark.read.parquet(f"{base}/refused"),
+    }
+
+
 def grants_after_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Grants folded per (dataset, user) for datasets left after the change queue."""
     cat = catalog_change_apply(spark, folder)

@@ -146,3 +146,18 @@ def test_recent_by_key_keeps_five_newest_per_user(spark, sf001):
     expected = {(u, i + 1): r["question_id"] for u, rs in by_user.items()
                 for i, r in enumerate(sorted(rs, key=lambda r: (r["asked_at"], r["question_id"]), reverse=True)[:5])}
     assert {(r["user_email"], r["rank"]): r["question_id"] for r in rows} == expected
+
+
+def test_publish_writes_catalog_grants_and_refusals_once(spark, sf001, tmp_path):
+    out = plan.publish_catalog_changes(
+        read_table(spark, sf001, "datasets"), read_table(spark, sf001, "catalog_changes"),
+        read_table(spark, sf001, "dataset_grants"), str(tmp_path / "published"),
+    )
+    assert sorted(tuple(r) for r in out["catalog"].collect()) == sorted(tuple(r) for r in plan.catalog_change_apply(spark, sf001).collect())
+    assert out["grants"].count() == plan.grants_after_changes(spark, sf001).count()
+    assert out["refused"].count() == plan.catalog_change_refusals(spark, sf001).count()
+    with pytest.raises(Exception):
+        plan.publish_catalog_changes(
+            read_table(spark, sf001, "datasets"), read_table(spark, sf001, "catalog_changes"),
+            read_table(spark, sf001, "dataset_grants"), str(tmp_path / "published"),
+        )
