@@ -156,3 +156,25 @@ def test_probe_matches_a_plain_reading(spark, data_root, folder):
         r = got[key]
         assert (r["header"], r["rows"], r["probe_nulls"], r["probe_distinct"]) == (h, n, nulls, distinct)
         assert r["file_mb"] == pytest.approx(mb) and r["memory_mb"] == pytest.approx(2 * mb)
+
+
+def test_store_uploads_writes_one_folder_per_dataset_and_upserts(spark, sf001, tmp_path):
+    from tablescope.plans import exports as jobs
+
+    files = read_table(spark, sf001, "export_files")
+    catalog = read_table(spark, sf001, "datasets")
+    first_file = files.orderBy("file_id").limit(1).collect()[0]
+    # A made-up catalog row that takes the first export's name, so storing must replace it.
+    clash = spark.createDataFrame(
+        [("x" * 32, first_file["file_name"].rsplit(".", 1)[0], "old.csv", 1.0, 1, 1, first_file["uploaded_at"], "someone@example.com",
+          None, [], True, "public")],
+        catalog.schema,
+    )
+    new_catalog = jobs.store_uploads(files, str(tmp_path / "store"), catalog.unionByName(clash))
+    entries = X.catalog_entries(files, X.parse_exports(files)).collect()
+    stored = spark.read.parquet(str(tmp_path / "store"))
+    assert stored.select("dataset_id").distinct().count() == len([e for e in entries if e["rows"] > 0])
+    assert stored.count() == sum(e["rows"] for e in entries)
+    ids = {r["id"] for r in new_catalog.collect()}
+    assert "x" * 32 not in ids and {e["id"] for e in entries} <= ids
+    assert new_catalog.count() == catalog.count() + len(entries)
