@@ -161,3 +161,13 @@ def test_publish_writes_catalog_grants_and_refusals_once(spark, sf001, tmp_path)
             read_table(spark, sf001, "datasets"), read_table(spark, sf001, "catalog_changes"),
             read_table(spark, sf001, "dataset_grants"), str(tmp_path / "published"),
         )
+
+
+def test_keyed_updates_and_owner_only_deletes(spark):
+    base = spark.createDataFrame([("1", "a", "o1"), ("2", "b", "o2")], "id string, name string, owner string")
+    updates = spark.createDataFrame([("1", None), ("2", "z")], "id string, name string")
+    assert sorted(tuple(r) for r in C.update_rows(base, updates, "id", ["name"]).collect()) == [("1", "a", "o1"), ("2", "z", "o2")]
+    # Made-up requests: one from the owner, one from someone else.
+    requests = spark.createDataFrame([("1", "o1"), ("2", "o1")], "id string, by string")
+    left = C.delete_rows(base, requests, "id", owner="owner", requester="by")
+    assert [tuple(r) for r in left.collect()] == [("2", "b", "o2")]
