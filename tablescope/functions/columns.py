@@ -172,8 +172,12 @@ def spread(df: DataFrame) -> DataFrame:
     already split into at least as many partitions are returned unchanged, so
     large tables pay nothing.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): leave the plan as it is
+        return df
+    if parts >= cores:
         return df
     return df.repartition(cores)
 
