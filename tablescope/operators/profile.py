@@ -8,7 +8,6 @@ Spark combines it map-side, so the work is a few passes whatever the width.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -128,9 +127,9 @@ def first_values(df: DataFrame, order_by: list[str], k: int = 5, fields=None, he
     """The first ``k`` non-null values (as text) of every column in the given row order.
 
     The first ``head_rows`` rows in that order (a bounded top-n, kept per task)
-    settle every column with at least ``k`` values among them. Only columns
-    sparser than that get their own top-``k`` over their non-null rows; which
-    ones is learnt from a per-column count of the head, a handful of numbers.
+    settle every column with at least ``k`` values among them. The columns
+    sparser than that share one more pass: unpivoted together, with a
+    per-column top ``k`` that Spark keeps per task before the shuffle.
     """
     fields = fields if fields is not None else schema_fields(df)
     order = [F.col(c).asc_nulls_first() for c in order_by]
@@ -154,8 +153,10 @@ def first_values(df: DataFrame, order_by: list[str], k: int = 5, fields=None, he
     spark = df.sparkSession
     from_head = spark.createDataFrame(settled, "column_name string, first_values array<string>")
     sparse = [f for f in fields if f[1] not in done]
-    extra = [top_k(df.where(col_ref(n).isNotNull()).orderBy(*order).limit(k), [(p, n, dt)]) for p, n, dt in sparse]
-    return reduce(lambda a, b: a.unionByName(b), [from_head, *extra])
+    if not sparse:
+        return from_head
+    # All sparse columns in one pass: unpivoted, their top k per column kept per task before the shuffle.
+    return from_head.unionByName(top_k(df, sparse))
 
 
 def column_profile(df: DataFrame, order_by: list[str], sample_values: int = 5) -> DataFrame:
