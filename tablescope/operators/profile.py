@@ -8,7 +8,6 @@ Spark combines it map-side, so the work is a few passes whatever the width.
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
