@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tablescope.llm import exact, language, packing, repeats, simhash
+from tablescope.llm import exact, language, licenses, packing, pieces, repeats, simhash, tokens, toxicity, vectors
 from tablescope.sources.tables import read_table
 
 #: Bytes in a training sequence, each document followed by one end mark.
@@ -51,3 +53,38 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents by SimHash of three-word shingles, three bits apart at most."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"), radius=3, shingle=3)
+
+
+def _tokenizer(name: str) -> bytes:
+    """A vocabulary file from the folder that TOKENIZER_DIR names, read on the driver and sent with the tasks."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as token ids in seekable files, described from what the files hold."""
+    tokenizer = _tokenizer("byte_bpe_50k.json").decode()
+    return tokens.described_tokens(tokens.write_tokens(read_table(spark, folder, "documents"), tokenizer, end_id=2))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as SentencePiece ids, and whether they decode to the same text."""
+    return pieces.encode_documents(read_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in documents, with how much of the notice matches and where it is."""
+    return licenses.find_licenses(read_table(spark, folder, "documents"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, learned from four fifths of the labels."""
+    docs, held_out = read_table(spark, folder, "documents"), share_of_ids(5, 0)
+    model = toxicity.train(docs, read_table(spark, folder, "labels").filter(~held_out))
+    scored = toxicity.score(docs, model, keep=["doc_id", held_out.alias("held_out")])
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings with a cosine of 0.95 or more to others, and their groups."""
+    return vectors.near_duplicate_vectors(read_table(spark, folder, "embeddings"), threshold=0.95)
