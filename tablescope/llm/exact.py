@@ -7,8 +7,11 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tablescope.llm.workspace import saved
 from tablescope.session import shared_dir
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk, and no space set aside in advance for each of its many small parts.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normal_text(text: str | Column) -> Column:
@@ -27,8 +30,9 @@ def _first_seen(arrivals: DataFrame, folder: str) -> DataFrame:
     The state holds one entry per digest, on disk, and never expires.
     """
     spark, out = arrivals.sparkSession, shared_dir(arrivals.sparkSession, "first-seen")
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         seen = spark.readStream.schema(arrivals.schema).parquet(folder).groupBy("digest").agg(
             F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
@@ -37,10 +41,11 @@ def _first_seen(arrivals: DataFrame, folder: str) -> DataFrame:
         changed = changed.option("checkpointLocation", shared_dir(spark, "seen-state"))
         changed.foreachBatch(lambda rows, n: rows.write.mode("overwrite").parquet(f"{out}/batch={n}")).start().awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     written = spark.read.schema("digest string, keep_id long, group_size long, batch long").parquet(out)
     return written.groupBy("digest").agg(F.min("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"))
 
