@@ -34,6 +34,15 @@ REMEMBERED = 400_000
 _INSIDE_BLANKS = re.compile(r"\s (?=\s|\Z)")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) | (?=\S)")
 _WORD = re.compile(r"\S+")
+_TWO_LINES = re.compile(r"\S+\n\S+")
+_MARKS = ".,;:!?|"
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: printable ones themselves, others from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(others)}
 
 
 class PieceEncoder:
@@ -48,30 +57,54 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.newline = self.ids("\n")
+        self.letters = byte_letters()
         self.pieces: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self.marks = {"": b""}
 
     def ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def word(self, word: str) -> bytes:
+        """The ids of letters, with or without a space before them, and of punctuation marks after them."""
+        core = word.rstrip(_MARKS)
+        if not core.lstrip(" ").isalpha():
+            return self.ids(word)
+        ids = self.words.get(core)
+        if ids is None:
+            written = core.encode().decode("latin-1").translate(self.letters)
+            ids = self.words[core] = np.array([t.id for t in self.tokenizer.model.tokenize(written)], "<u4").tobytes()
+        marks = word[len(core) :]
+        if marks and marks not in self.marks:
+            self.marks[marks] = self.ids(marks)
+        return ids + self.marks[marks]
+
     def learn(self, pieces: list[str]) -> None:
-        """Encode ``" " + piece`` for each piece; words are encoded together, a line each."""
-        words = [p for p in pieces if _WORD.fullmatch(p)]
-        for k in range(0, len(words), 2000):
-            some = words[k : k + 2000]
+        """Encode ``" " + piece`` for each piece: words by themselves, other pieces together, a line each."""
+        known, others = self.pieces, []
+        for piece in pieces:
+            if piece.rstrip(_MARKS).isalpha():
+                known[piece] = self.word(" " + piece)
+            elif _WORD.fullmatch(piece):
+                others.append(piece)
+            elif _TWO_LINES.fullmatch(piece):
+                line, next_line = piece.split("\n")
+                known[piece] = self.word(" " + line) + self.newline + self.word(next_line)
+            else:
+                known[piece] = self.ids(" " + piece)
+        for k in range(0, len(others), 2000):
+            some = others[k : k + 2000]
             ids = np.frombuffer(self.ids("".join(f" {w}\n" for w in some)), "<u4")
             ends = np.flatnonzero(ids == np.frombuffer(self.newline, "<u4")[0]).tolist()
             for word, a, b in zip(some, [-1, *ends], ends, strict=False):
-                self.pieces[word] = ids[a + 1 : b].tobytes()
-        for piece in pieces:
-            if piece not in self.pieces:
-                self.pieces[piece] = self.ids(" " + piece)
+                known[word] = ids[a + 1 : b].tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
         cut = [_BETWEEN_WORDS.split(t) if _INSIDE_BLANKS.search(t) else t.split(" ") for t in texts]
         wanted = set().union(*(c[1:] for c in cut)) - self.pieces.keys()
         if len(self.pieces) + len(wanted) > REMEMBERED:
-            self.pieces = {}
+            self.pieces, self.words = {}, {}
             wanted = set().union(*(c[1:] for c in cut))
         self.learn(list(wanted))
         return [b"".join([self.ids(c[0]), *map(self.pieces.__getitem__, c[1:])]) for c in cut]
