@@ -21,6 +21,7 @@ import pyarrow as pa
 import xxhash
 import zstandard
 from pyarrow import fs
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tablescope.llm.workspace import saved, ship
@@ -29,8 +30,8 @@ from tablescope.session import shared_dir
 ship(__name__)
 
 SKIPPABLE_IDS, SKIPPABLE_SEEK, SEEKABLE_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
-#: Pieces of text whose ids a task remembers before it starts anew.
-REMEMBERED = 400_000
+#: Pieces of text whose ids a worker process remembers before it starts anew.
+REMEMBERED = 1_000_000
 _INSIDE_BLANKS = re.compile(r"\s (?=\s|\Z)")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) | (?=\S)")
 _WORD = re.compile(r"\S+")
@@ -114,11 +115,14 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^file:/+", "/", path))
 
 
-def _write_files(tokenizer_json: str, end_id: int, folder: str):
+def _write_files(shared: Broadcast, end_id: int, folder: str):
     end = struct.pack("<I", end_id)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = PieceEncoder(tokenizer_json), zstandard.ZstdCompressor(level=1, write_checksum=True)
+        # A broadcast value lives as long as the worker process, so the next task goes on with what this one learns.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = PieceEncoder(shared.value["tokenizer"])
+        encoder, packer = shared.value["encoder"], zstandard.ZstdCompressor(level=1, write_checksum=True)
         system, place = _open(folder)
         system.create_dir(place)
         name, out, ids, seek, tokens, first = f"{uuid.uuid4().hex}.zst", None, [], [], 0, None
@@ -182,7 +186,9 @@ def write_tokens(
     folder = folder or shared_dir(docs.sparkSession, "token-files")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     ranges = rows.repartitionByRange("id").sortWithinPartitions("id").select("id", "text", F.spark_partition_id().alias("range"))
-    files = saved(ranges.mapInArrow(_write_files(tokenizer_json, end_id, folder), "range int, file string, tokens long"), "token-file-list")
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer_json})
+    written = ranges.mapInArrow(_write_files(shared, end_id, folder), "range int, file string, tokens long")
+    files = saved(written, "token-file-list")
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     return files.select("file", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("start"), "tokens")
 
