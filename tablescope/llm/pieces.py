@@ -24,7 +24,8 @@ from tablescope.llm.workspace import ship
 ship(__name__)
 
 BLANK = "▁"
-REMEMBERED = 400_000
+#: Words whose ids a worker process remembers before it starts anew.
+REMEMBERED = 1_000_000
 _CHUNK = re.compile(" *[^ ]+| +")
 
 
@@ -44,6 +45,7 @@ class PieceTransducer:
         self.pieces = {given.id_to_piece(i).replace(BLANK, " "): i for i in usable}
         self.weight = {piece: -given.get_score(i) for piece, i in self.pieces.items()}
         self.longest = max(map(len, self.pieces))
+        self.joined = {piece[k : k + 2] for piece in self.pieces for k in range(len(piece) - 1)}
         self.unknown, self.merges = given.unk_id(), merges
         self.written = {i: p.encode() for p, i in self.pieces.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
         self.follows: dict[tuple[str, str], bool] = {}
@@ -63,7 +65,7 @@ class PieceTransducer:
     def may_follow(self, a: str, b: str) -> bool:
         allowed = self.follows.get((a, b))
         if allowed is None:
-            if len(self.follows) > 4 * REMEMBERED:
+            if len(self.follows) > REMEMBERED:
                 self.follows.clear()
             allowed = self.follows[a, b] = self.merged(a + b) == [a, b]
         return allowed
@@ -100,6 +102,16 @@ class PieceTransducer:
             out += [number] if number is not None else [self.bytes.get(b, self.unknown) for b in piece.encode()]
         return np.array(out, "<i4").tobytes()
 
+    def parts(self, text: str) -> bytes:
+        """The ids of a word, cut where no piece has the two characters side by side, so that no path crosses there."""
+        cuts = [k for k in range(1, len(text)) if text[k - 1 : k + 1] not in self.joined]
+        out = []
+        for part in (text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])):
+            if part not in self.known:
+                self.known[part] = self.ids(part)
+            out.append(self.known[part])
+        return b"".join(out)
+
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit integers. No piece reaches over the start of a word."""
         text = text.replace(BLANK, " ")
@@ -118,7 +130,7 @@ class PieceTransducer:
                 known.clear()
             for c in chunks:
                 if c not in known:
-                    known[c] = self.ids(c)
+                    known[c] = self.parts(c)
             return b"".join([known[c] for c in chunks])
 
     def decode(self, ids: bytes) -> str:
@@ -134,8 +146,13 @@ def encode_documents(docs: DataFrame, model: bytes, merges: bool = True, id_col:
     A null text counts as empty and has no ids. The model's blank sign itself decodes to a space.
     """
 
+    shared = docs.sparkSession.sparkContext.broadcast({"model": model})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = PieceTransducer(model, merges)
+        # A broadcast value lives as long as the worker process, so the next task goes on with what this one learns.
+        if "transducer" not in shared.value:
+            shared.value["transducer"] = PieceTransducer(shared.value["model"], merges)
+        transducer = shared.value["transducer"]
         for batch in batches:
             for k in range(0, batch.num_rows, 500):
                 part = batch.slice(k, 500)
