@@ -71,7 +71,7 @@ def _events(datasets: DataFrame, changes: DataFrame) -> DataFrame:
     req = changes.dropDuplicates(["change_id"]).select(
         F.col("dataset_id").alias("id"),
         F.struct(F.lit(1).alias("o"), F.col("requested_at").cast("timestamp_ntz").alias("t"), F.col("change_id").cast("long").alias("c")).alias("seq"),
-        F.lower(F.col("action")).alias("kind"),
+        F.col("action").alias("kind"),
         F.col("requested_by"),
         F.col("name"),
         F.col("filename"),

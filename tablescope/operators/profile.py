@@ -221,7 +221,7 @@ def column_profile(df: DataFrame, order_by: list[str], sample_values: int = 5) -
         F.coalesce("first_values", F.array().cast("array<string>")).alias("first_values"),
         "is_numeric",
         "is_datetime",
-        (F.col("distinct_count") / F.col("rows") < 0.5).alias("is_categorical"),
+        (F.try_divide("distinct_count", "rows") < 0.5).alias("is_categorical"),
         "mean",
         "median",
         "std",
@@ -326,7 +326,7 @@ def narrow_types(df: DataFrame) -> DataFrame:
         long = long.withColumn("distinct_count", F.lit(None).cast("long"))
     return long.orderBy("position").select(
         "column_name", "from_type", "to_type",
-        F.when(F.col("is_string"), F.col("distinct_count") / F.col("rows") < 0.5).alias("low_cardinality"),
+        F.when(F.col("is_string"), F.try_divide("distinct_count", "rows") < 0.5).alias("low_cardinality"),
     )
 
 
@@ -447,7 +447,7 @@ def column_roles(df: DataFrame) -> DataFrame:
     long = _reshape(wide, fields, {"is_numeric": numeric, "is_date": date, "rows": lambda p, n, dt: "__rows"},
                     {"is_numeric": "boolean", "is_date": "boolean", "rows": "long"})
     long = long.join(distinct_counts(df, fields), "column_name", "left")
-    cat = ~F.col("is_numeric") & (F.col("distinct_count") / F.col("rows") < 0.5)
+    cat = ~F.col("is_numeric") & (F.try_divide("distinct_count", "rows") < 0.5)
     return long.orderBy("position").select(
         "position", "column_name", "is_numeric", F.coalesce(cat, F.lit(False)).alias("is_categorical"), "is_date",
         (~F.col("is_numeric") & ~F.coalesce(cat, F.lit(False)) & ~F.col("is_date")).alias("is_text"),
@@ -495,7 +495,7 @@ def semantic_types(df: DataFrame) -> DataFrame:
         F.when(F.col("by_name").isNotNull(), F.col("by_name"))
         .when(F.col("numeric"), F.lit("numeric"))
         .when(F.col("temporal"), F.lit("date"))
-        .when(F.col("distinct_count") / F.col("__rows") < 0.1, F.lit("category"))
+        .when(F.try_divide("distinct_count", "__rows") < 0.1, F.lit("category"))
         .otherwise(F.lit("text"))
     )
     return j.orderBy("position").select("column_name", sem.alias("semantic_type"))

@@ -45,12 +45,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
     ``spark.checkpoint.dir`` (or a directory set on the context) is used as is.
     Only when neither is set, as in a local test session, a new folder under the
-    system temporary directory is registered with ``setCheckpointDir``.
+    system temporary directory is registered with ``setCheckpointDir``; a cluster
+    without either is refused.
     """
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return jdir.get()
-    base = _checkpoint_base(spark) or tempfile.mkdtemp(prefix="tablescope-ckpt-")
+    base = _checkpoint_base(spark)
+    if not base:
+        if not (spark.sparkContext.master + "[").startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        base = tempfile.mkdtemp(prefix="tablescope-ckpt-")
     spark.sparkContext.setCheckpointDir(base)
     return spark.sparkContext._jsc.sc().getCheckpointDir().get()
 

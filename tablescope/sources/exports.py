@@ -129,6 +129,7 @@ def _text(v) -> str | None:
 
 def split_csv(content: str) -> tuple[list[str], list[list[str]]]:
     """Header and data rows of a comma-separated text with '"' quoting; blank lines skipped."""
+    csv.field_size_limit(2**31 - 1)
     rows = [r for r in csv.reader(io.StringIO(content, newline="")) if r]
     if not rows:
         raise ValueError("no header line")
@@ -212,7 +213,7 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 else:
                     raise ValueError(f"unknown file format {fmt!r}")
             except Exception as exc:  # a file that cannot be parsed is set aside with its reason
-                emit(file_id, -1, error=f"{type(exc).__name__}: {exc}"[:500])
+                emit(file_id, -1, error=f"{type(exc).__name__}: {exc}")
                 continue
             standard, sources = resolve_headers(headers)
             emit(file_id, 0, headers=headers, fields=standard,

@@ -202,7 +202,7 @@ def _decode_workbooks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
                 out["row_number"].append(-1)
                 out["headers"].append(None)
                 out["fields"].append(None)
-                out["error"].append(f"{type(exc).__name__}: {exc}"[:500])
+                out["error"].append(f"{type(exc).__name__}: {exc}")
                 continue
             for i, r in enumerate([None] + rows):
                 out["path"].append(path)
