@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 SAMPLES_PER_RANGE = 40
 SAMPLE_SEED = 17
-MAX_RANGES = 4096
 
 
 def range_boundaries(df: DataFrame, key: str, ranges: int) -> list:
@@ -48,15 +47,17 @@ def range_boundaries(df: DataFrame, key: str, ranges: int) -> list:
 
 
 def range_index(key: Column, bounds: list[Column]) -> Column:
-    """Number of boundaries not above ``key``, as a balanced tree of comparisons (log2 depth)."""
+    """Number of boundaries not above ``key``, by binary search over one array of them."""
+    if not bounds:
+        return F.lit(0)
+    edges = F.array(*bounds)
+    steps = [1 << i for i in reversed(range(len(bounds).bit_length()))]
 
-    def node(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key >= bounds[mid], node(mid + 1, hi)).otherwise(node(lo, mid))
+    def forward(found: Column, step: Column) -> Column:
+        # get() is NULL past the end, and so the step is not taken.
+        return F.when(F.get(edges, found + step - 1) <= key, found + step).otherwise(found)
 
-    return node(0, len(bounds))
+    return F.aggregate(F.array(*[F.lit(s) for s in steps]), F.lit(0), forward)
 
 
 def with_row_position(
@@ -70,16 +71,15 @@ def with_row_position(
 
     ``lead_key`` names the column that ``order_by`` sorts on first (ascending,
     nulls first, as Spark sorts). ``ranges`` defaults to twice the session's
-    shuffle partitions, at most 4096.
+    shuffle partitions.
     """
     spark = df.sparkSession
     if ranges is None:
         ranges = max(1, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranges = min(ranges, MAX_RANGES)
     key_type = df.schema[lead_key].dataType
     bounds = [F.lit(b).cast(key_type) for b in range_boundaries(df, lead_key, ranges)]
     k = F.col(lead_key)
-    rng = F.when(k.isNull(), F.lit(-1)).otherwise(range_index(k, bounds) if bounds else F.lit(0))
+    rng = F.when(k.isNull(), F.lit(-1)).otherwise(range_index(k, bounds))
     data = df.withColumn("__range", rng)
     counts = data.groupBy("__range").agg(F.count(F.lit(1)).alias("__cnt"))
     # One row per range: the offset table is bounded by ``ranges``.

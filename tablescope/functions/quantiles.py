@@ -1,41 +1,66 @@
-"""Exact quantiles with bounded memory per task.
+"""Exact quantiles with bounded memory per task, by one method at every size.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one task,
 which fails on a hot group with billions of distinct values. The helper here
 keeps the answer exact (linear interpolation between order statistics, as
-pandas and DuckDB's ``quantile_cont`` do) while holding only a thin slice of
-each group:
+pandas and DuckDB's ``quantile_cont`` do) and moves only a thin slice of each
+group:
 
 1. One pass computes, per group, the row count and a bracket ``[lo, hi]``
    around each wanted probability with ``percentile_approx``, whose rank error
    is at most ``n / accuracy``; the bracket is widened by three times that.
-2. A second pass counts the values below ``lo`` and collects only the values
-   inside the bracket, plus the nearest value on each side of it. The wanted
-   order statistics lie in that slice, so their exact value is read from it.
+2. A second pass counts rows per distinct value inside the brackets. All values
+   between two brackets fold into one row with their count, minimum and maximum.
+   Running counts over these rows give the rank of each, and so the value at any
+   wanted rank.
 
 Both passes are ordinary partial/final aggregations, so a group holding a
-third of all rows is combined map-side and never moved whole.
+third of all rows is combined map-side and never moved whole, and a value
+repeated a billion times is one row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The bracket holds about 6 n / accuracy values; the accuracy is chosen so that a
-# group of n values leaves about SLICE_TARGET of them in its bracket.
-SLICE_TARGET = 200_000
-MIN_ACCURACY = 1_000
-MAX_ACCURACY = 1_000_000
-# Groups up to this many values are small enough for Spark's exact percentile in one pass.
-DIRECT_LIMIT = 1_000_000
+# A bracket holds about 6 n / ACCURACY values of a group of n.
+ACCURACY = 10_000
 
 
-def accuracy_for(largest_group: int) -> int:
-    """The percentile_approx accuracy that keeps the largest group's bracket near SLICE_TARGET values."""
-    return int(min(MAX_ACCURACY, max(MIN_ACCURACY, 6 * largest_group // SLICE_TARGET + 1)))
+def value_counts_in_brackets(
+    data: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (), accuracy: int = ACCURACY
+) -> DataFrame:
+    """Rows of each group counted per distinct value near the wanted ranks, and per gap between them.
+
+    Returns the columns of ``by``, ``n`` (values of the group), ``cnt``, ``low`` and ``high`` (equal for a single
+    value). ``value`` must be free of NULL and NaN.
+    """
+    margin = 3.0 / accuracy
+    v = F.col(value)
+    edges = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
+    bounds = data.groupBy(*by).agg(F.count(v).alias("n"), F.percentile_approx(v, edges, accuracy).alias("__edges"))
+    if by:
+        bounds = bounds.select("n", "__edges", *[F.col(b).alias(f"__by{i}") for i, b in enumerate(by)])
+        same_group = [F.col(b).eqNullSafe(F.col(f"__by{i}")) for i, b in enumerate(by)]
+        joined = data.join(bounds, same_group, "inner")
+    else:
+        joined = data.crossJoin(F.broadcast(bounds))  # one row
+    k = len(probs)
+    inside = F.lit(False)
+    gap = F.lit(0)
+    for i in range(k):
+        lo, hi = F.col("__edges")[i], F.col("__edges")[k + i]
+        inside = inside | v.between(lo, hi)
+        gap = gap + (v > hi).cast("int")
+    cells = joined.select(
+        *by, "n", v.alias("__v"), F.when(inside, v).alias("__value"), F.when(~inside, gap).alias("__gap")
+    )
+    return cells.groupBy(*by, "__value", "__gap").agg(
+        F.first("n").alias("n"), F.count(F.lit(1)).alias("cnt"), F.min("__v").alias("low"), F.max("__v").alias("high")
+    ).drop("__value", "__gap")
 
 
 def exact_quantiles(
@@ -43,79 +68,36 @@ def exact_quantiles(
     value: Column | str,
     probs: Sequence[float],
     by: Sequence[str] = (),
-    accuracy: int | None = None,
+    accuracy: int = ACCURACY,
     names: Sequence[str] | None = None,
-    largest: int | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group, skipping NULL and NaN.
 
     Returns one row per group in ``by`` (one row in total when ``by`` is empty)
     with the columns of ``by``, ``n`` (values counted) and one double column per
     probability (``names`` or ``q0, q1, ...``), NULL when a group has no value.
-    Without an explicit ``accuracy``, one count per group (a single number
-    reaches the driver: the largest count) decides the method: groups of at most
-    ``DIRECT_LIMIT`` values use Spark's exact ``percentile`` in one pass (its
-    memory is bounded by that count); larger ones use the bracket, its accuracy
-    sized by ``accuracy_for``. A caller that already knows the largest group's
-    count passes it as ``largest`` and saves that pass.
+    ``accuracy`` trades the memory of the first pass against the rows of the second.
     """
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     v = F.col(value) if isinstance(value, str) else value
     data = df.select(*[F.col(b) for b in by], F.nanvl(v.cast("double"), F.lit(None).cast("double")).alias("__v"))
-    data = data.where(F.col("__v").isNotNull())
-    if accuracy is None:
-        if largest is None:
-            largest = int(data.groupBy(*by).count().agg(F.max("count")).first()[0] or 0)
-        if largest <= DIRECT_LIMIT:
-            exact = data.groupBy(*by).agg(
-                F.count("__v").alias("n"), F.percentile("__v", [float(p) for p in probs]).alias("__q")
-            )
-            return exact.select(*[F.col(b) for b in by], "n", *[F.col("__q")[i].alias(names[i]) for i in range(len(probs))])
-        accuracy = accuracy_for(largest)
-    margin = 3.0 / accuracy
-    lo_p = [max(0.0, p - margin) for p in probs]
-    hi_p = [min(1.0, p + margin) for p in probs]
-    bounds = data.groupBy(*by).agg(
-        F.count("__v").alias("n"),
-        F.percentile_approx("__v", lo_p, accuracy).alias("__lo"),
-        F.percentile_approx("__v", hi_p, accuracy).alias("__hi"),
-    )
-    # The bracket table holds one small row per group (callers group by a handful of
-    # keys: cohorts, categories, column names), so it is broadcast to the values.
-    joined = data.join(F.broadcast(bounds), on=list(by), how="inner") if by else data.crossJoin(F.broadcast(bounds))
-    aggs = [F.first("n").alias("n")]
-    for i in range(len(probs)):
-        lo = F.col("__lo")[i]
-        hi = F.col("__hi")[i]
-        inside = (F.col("__v") >= lo) & (F.col("__v") <= hi)
-        aggs += [
-            F.count_if(F.col("__v") < lo).alias(f"__below{i}"),
-            F.max(F.when(F.col("__v") < lo, F.col("__v"))).alias(f"__left{i}"),
-            F.min(F.when(F.col("__v") > hi, F.col("__v"))).alias(f"__right{i}"),
-            F.sort_array(F.collect_list(F.when(inside, F.col("__v")))).alias(f"__mid{i}"),
-        ]
-    sliced = joined.groupBy(*by).agg(*aggs)
-    outs = []
-    for i, p in enumerate(probs):
-        # Slice = [left] ++ sorted(inside) ++ [right]; its first element has rank base.
-        left = F.col(f"__left{i}")
-        slice_ = F.concat(
-            F.when(left.isNotNull(), F.array(left)).otherwise(F.array().cast("array<double>")),
-            F.col(f"__mid{i}"),
-            F.when(F.col(f"__right{i}").isNotNull(), F.array(F.col(f"__right{i}"))).otherwise(
-                F.array().cast("array<double>")
-            ),
-        )
-        base = F.col(f"__below{i}") - F.when(left.isNotNull(), F.lit(1)).otherwise(F.lit(0))
-        h = (F.col("n") - 1).cast("double") * F.lit(float(p))
-        k = F.floor(h).cast("long")
-        frac = h - k
-        lower = F.get(slice_, (k - base).cast("int"))
-        upper = F.get(slice_, (F.least(k + 1, F.col("n") - 1) - base).cast("int"))
-        outs.append(F.when(F.col("n") > 0, lower + (upper - lower) * frac).alias(names[i]))
-    return sliced.select(*[F.col(b) for b in by], F.col("n"), *outs)
+    counts = value_counts_in_brackets(data.where(F.col("__v").isNotNull()), "__v", probs, by, accuracy)
+    running = Window.partitionBy(*by).orderBy("low").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("__end", F.sum("cnt").over(running))
 
+    def at_rank(rank: Column) -> Column:
+        """The value at a 0-based rank: brackets hold it, or it is the nearest value of a neighbouring gap."""
+        here = (F.col("__end") - F.col("cnt") <= rank) & (rank < F.col("__end"))
+        return F.max(F.when(here, F.when(rank == F.col("__end") - 1, F.col("high")).otherwise(F.col("low"))))
 
-def exact_quantile_values(df: DataFrame, value: str, probs: Sequence[float], accuracy: int | None = None) -> DataFrame:
-    """Whole-table quantiles as a one-row DataFrame ``(n, q0, q1, ...)``."""
-    return exact_quantiles(df, value, probs, by=(), accuracy=accuracy)
+    aggs = []
+    for i, p in enumerate(probs):
+        rank = F.floor((F.col("n") - 1) * F.lit(float(p)))
+        aggs += [at_rank(rank).alias(f"__a{i}"), at_rank(F.least(rank + 1, F.col("n") - 1)).alias(f"__b{i}")]
+    picked = ranked.groupBy(*by).agg(F.coalesce(F.max("n"), F.lit(0)).alias("n"), *aggs)
+    outs = []
+    for i, p in enumerate(probs):
+        h = (F.col("n") - 1) * F.lit(float(p))
+        lower, upper = F.col(f"__a{i}"), F.col(f"__b{i}")
+        outs.append((lower + (upper - lower) * (h - F.floor(h))).alias(names[i]))
+    return picked.select(*by, "n", *outs)

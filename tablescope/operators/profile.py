@@ -197,14 +197,13 @@ def column_profile(df: DataFrame, order_by: list[str], sample_values: int = 5) -
         "position int, column_name string, dtype string, rows bigint, nulls bigint, is_numeric boolean, "
         "is_datetime boolean, mean double, std double, min double, max double",
     )
-    largest = max([rows - wide[f"__null{p}"] for p in numeric_pos], default=0)
     distinct = distinct_counts(df, fields)
     medians = None
     if num:
         long = df.select(_kv(num, lambda n, dt: numv(n, dt)).alias("kv")).select(
             F.col("kv.k").alias("column_name"), F.col("kv.v").alias("value")
         )
-        medians = exact_quantiles(long, "value", [0.5], by=["column_name"], names=["median"], largest=largest).select(
+        medians = exact_quantiles(long, "value", [0.5], by=["column_name"], names=["median"]).select(
             "column_name", "median"
         )
     out = base.join(distinct, "column_name", "left").join(firsts, "column_name", "left")

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablescope.functions.positions import with_row_position
-from tablescope.functions.quantiles import exact_quantiles
+from tablescope.functions.positions import range_index, with_row_position
+from tablescope.functions.quantiles import exact_quantiles, value_counts_in_brackets
 from tablescope.functions.stats import pearson, pooled_ttest
 
 
@@ -20,7 +20,7 @@ def test_quantiles_match_numpy_with_duplicates_nulls_and_nan(spark):
     rows += [("big", None), ("big", float("nan"))]
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
     probs = [0.0, 0.25, 0.5, 0.7, 0.75, 1.0]
-    for accuracy in (None, 20):
+    for accuracy in (10_000, 20):
         got = {r["g"]: r for r in exact_quantiles(df, "v", probs, by=["g"], accuracy=accuracy).collect()}
         assert "empty" not in got
         for g in ("big", "one", "two"):
@@ -29,12 +29,39 @@ def test_quantiles_match_numpy_with_duplicates_nulls_and_nan(spark):
             assert np.allclose([got[g][f"q{i}"] for i in range(len(probs))], np.quantile(vals, probs))
 
 
+def test_quantiles_of_skewed_groups_move_few_rows(spark):
+    df = spark.range(60_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(None)).otherwise(F.col("id") % 3).alias("g"),
+        F.when(F.col("id") < 50_000, F.col("id") % 2).otherwise(F.col("id")).cast("double").alias("v"),
+    )
+    flags = df.where("v < 2")
+    assert value_counts_in_brackets(flags, "v", [0.25, 0.5, 0.75]).count() == 2
+    assert value_counts_in_brackets(df, "v", [0.5, 0.9], accuracy=1000).count() < 600
+    # Groups keyed by NULL are groups like any other.
+    got = {r["g"]: (r["n"], r["q0"], r["q1"]) for r in exact_quantiles(df, "v", [0.5, 0.9], by=["g"], accuracy=1000).collect()}
+    rows = df.toPandas()
+    for g, part in rows.groupby(rows["g"].fillna(-1)):
+        key = None if g == -1 else g
+        assert got[key] == (len(part), *np.quantile(part["v"], [0.5, 0.9]))
+    empty = exact_quantiles(df.where("v < 0"), "v", [0.5]).collect()
+    assert [tuple(r) for r in empty] == [(0, None)]
+
+
 def test_quantile_edge_values_from_the_fixture(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "v double")
     r = exact_quantiles(df, "v", [0.25, 0.5, 0.75], names=["q25", "median", "q75"]).first()
     assert (r["q25"], r["median"], r["q75"]) == (1.75, 2.5, 4.75)
 
 
+@pytest.mark.parametrize("count", [0, 1, 2, 7, 8, 5000])
+def test_range_index_counts_boundaries_not_above_the_key(spark, count):
+    edges = [3 * i for i in range(count)]
+    keys = [-1, 0, 1, 3, 14, 21, 3 * count - 3, 3 * count, 99_999]
+    df = spark.createDataFrame([(k,) for k in keys], "k int")
+    got = df.select("k", range_index(F.col("k"), [F.lit(e) for e in edges]).alias("i")).collect()
+    assert all(r["i"] == sum(e <= r["k"] for e in edges) for r in got)
+
+
 def test_row_positions_follow_the_order_and_survive_repartitioning(spark):
     rng = np.random.default_rng(5)
     keys = [f"K{int(k):05d}" for k in rng.permutation(3000)]
