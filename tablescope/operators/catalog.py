@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.functions.columns import col_ref
-from tablescope.session import ensure_checkpoint_dir
 
 CATALOG_COLUMNS = [
     "id", "name", "filename", "file_size_mb", "rows", "columns", "upload_date", "uploaded_by", "description", "tags",
@@ -28,16 +27,23 @@ GRANT_LEVELS = ["read", "write", "admin"]
 # --- generic bulk changes -------------------------------------------------------
 
 
-def upsert_rows(base: DataFrame, new: DataFrame, keys: list[list[str]]) -> DataFrame:
-    """Insert ``new`` rows, first removing every base row that collides on any unique key.
+def upsert_rows(base: DataFrame, new: DataFrame, keys: list[list[str]], order: list[str] | None = None) -> DataFrame:
+    """Insert ``new`` rows, each replacing every earlier row that collides with it on any unique key.
 
-    ``keys`` lists the unique keys, each a list of columns (e.g. ``[["id"], ["name"]]``).
-    Each removal is an anti-join, so the base table is never collected.
+    ``keys`` lists the unique keys, each a list of columns (e.g. ``[["id"], ["name"]]``); a key with a NULL collides
+    with nothing. New rows may collide with each other: they count as inserted in the order of the columns ``order``,
+    then of all columns, so the last one of each key stays. Base rows go by anti-joins, so the base table is never
+    collected.
     """
-    kept = base
-    for key in keys:
+    fresh = new.dropDuplicates()
+    later = [F.col(c).desc() for c in [*(order or []), *new.columns]]
+    kept, lasting = base, F.lit(True)
+    for i, key in enumerate(keys):
         kept = kept.join(new.select(*key).dropna(how="any").distinct(), on=key, how="left_anti")
-    return kept.select(*base.columns).unionByName(new.select(*base.columns), allowMissingColumns=True)
+        fresh = fresh.withColumn(f"__newer{i}", F.row_number().over(Window.partitionBy(*key).orderBy(*later)) - 1)
+        has_null = F.array_contains(F.array(*[F.col(k).isNull() for k in key]), True)
+        lasting = lasting & (has_null | (F.col(f"__newer{i}") == 0))
+    return kept.select(*base.columns).unionByName(fresh.where(lasting).select(*[c for c in base.columns if c in new.columns]), allowMissingColumns=True)
 
 
 def delete_rows(base: DataFrame, requests: DataFrame, key: str, owner: str | None = None, requester: str | None = None) -> DataFrame:
@@ -49,10 +55,31 @@ def delete_rows(base: DataFrame, requests: DataFrame, key: str, owner: str | Non
     return base.join(doomed.select(key), key, "left_anti").select(*base.columns)
 
 
-def update_rows(base: DataFrame, updates: DataFrame, key: str, fields: list[str]) -> DataFrame:
-    """Replace ``fields`` of keyed rows where the update's value is not NULL (one update per key)."""
-    u = updates.select(key, *[F.col(f).alias(f"__new_{f}") for f in fields])
-    j = base.join(u, key, "left")
+def update_rows(
+    base: DataFrame,
+    updates: DataFrame,
+    key: str,
+    fields: list[str],
+    order: list[str] | None = None,
+    owner: str | None = None,
+    requester: str | None = None,
+) -> DataFrame:
+    """Replace ``fields`` of keyed rows by the latest update of each that is not NULL.
+
+    Updates of one key apply in the order of the columns ``order``, then of their values. With ``owner`` (a column of
+    ``base``) and ``requester`` (one of ``updates``), only the owner's updates count.
+    """
+    by = [key] if owner is None else [key, requester]
+
+    def latest(f: str) -> Column:
+        at = F.struct(*[F.col(c) for c in [*(order or []), f]])
+        return F.max_by(F.col(f), F.when(F.col(f).isNotNull(), at)).alias(f"__new_{f}")
+
+    u = updates.groupBy(*[F.col(c).alias(f"__by_{i}") for i, c in enumerate(by)]).agg(*[latest(f) for f in fields])
+    match = F.col(key) == F.col("__by_0")
+    if owner is not None:
+        match = match & (F.col(owner) == F.col("__by_1"))
+    j = base.join(u, match, "left")
     return j.select(*[F.coalesce(F.col(f"__new_{c}"), F.col(c)).alias(c) if c in fields else F.col(c) for c in base.columns])
 
 
@@ -88,16 +115,16 @@ def _events(datasets: DataFrame, changes: DataFrame) -> DataFrame:
     return base.unionByName(req)
 
 
-def _replay(events: DataFrame, removals: DataFrame) -> DataFrame:
-    """Per-id replay of the event log, given the rows removed by other ids' inserts.
+def _replay(events: DataFrame, removals: DataFrame | None = None) -> DataFrame:
+    """Per-id replay of the event log, given the removals of rows by other ids' inserts.
 
     A segment starts at the base row or an insert and belongs to its owner. It
     ends at the owner's first delete or at a removal. Updates inside a live
     segment from its owner replace the non-null fields they carry.
     """
-    ev = events.unionByName(
-        removals.select("id", "seq", F.lit("removed").alias("kind")), allowMissingColumns=True
-    )
+    ev = events
+    if removals is not None:
+        ev = ev.unionByName(removals.select("id", "seq", F.lit("removed").alias("kind")), allowMissingColumns=True)
     w_id = Window.partitionBy("id").orderBy("seq")
     is_start = F.col("kind").isin("base", "insert")
     ev = ev.withColumn("segment", F.sum(is_start.cast("int")).over(w_id.rowsBetween(Window.unboundedPreceding, 0)))
@@ -120,27 +147,27 @@ def _replay(events: DataFrame, removals: DataFrame) -> DataFrame:
 
 
 def _collisions(replayed: DataFrame) -> DataFrame:
-    """Rows removed because an insert of another id took their name while they were live."""
-    inserts = replayed.where((F.col("kind") == "insert") & F.col("name").isNotNull()).select(
-        F.col("id").alias("ins_id"), F.col("seq").alias("ins_seq"), F.col("name").alias("ins_name")
-    )
-    states = replayed.where(F.col("live") & F.col("cur_name").isNotNull()).select(
-        "id", F.col("seq").alias("from_seq"), "next_seq", "end", F.col("cur_name").alias("state_name")
-    )
-    hit = inserts.join(
-        states,
-        (inserts["ins_name"] == states["state_name"])
-        & (inserts["ins_id"] != states["id"])
-        & (states["from_seq"] < inserts["ins_seq"])
-        # A removal event sits at exactly the displacing insert's position (no other
-        # event can), so the state is live up to and including that position.
-        & (states["next_seq"].isNull() | (inserts["ins_seq"] <= states["next_seq"]))
-        & (states["end"].isNull() | (inserts["ins_seq"] <= states["end"])),
+    """Rows that an insert of another id removed by taking their name while they were live.
+
+    A state of a row lasts from one event of its id to the next. Only the next insert of the state's name can end it,
+    so each state looks up that one: at most one removal per event, however many inserts share a name.
+    """
+    insert = F.when(F.col("kind") == "insert", F.struct("id", "seq"))
+    # Newest first, so that the frame holds the later events and grows by one row at a time.
+    later = Window.partitionBy("cur_name").orderBy(F.col("seq").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    states = replayed.where(F.col("cur_name").isNotNull()).select(
+        "id", "live", "next_seq", "end", F.last(insert, ignorenulls=True).over(later).alias("taker")
     )
-    return hit.select("id", F.col("ins_seq").alias("seq")).distinct()
+    at = F.col("taker.seq")
+    return states.where(
+        F.col("live")
+        & (F.col("taker.id") != F.col("id"))
+        & (F.col("next_seq").isNull() | (at < F.col("next_seq")))
+        & (F.col("end").isNull() | (at < F.col("end")))
+    ).select("id", at.alias("seq"))
 
 
-def apply_catalog_changes(datasets: DataFrame, changes: DataFrame, max_rounds: int = 20) -> dict[str, DataFrame]:
+def apply_catalog_changes(datasets: DataFrame, changes: DataFrame) -> dict[str, DataFrame]:
     """Apply the change queue to the catalog; returns ``catalog`` and ``refused`` requests.
 
     Requests are applied in ``requested_at`` then ``change_id`` order, repeated
@@ -149,39 +176,14 @@ def apply_catalog_changes(datasets: DataFrame, changes: DataFrame, max_rounds: i
     non-null name, description, visibility, access level and tags; delete: the
     owner's request removes the row; anything else does nothing.
 
-    Name collisions link ids, so they are resolved to a fixed point: replay every
-    id, find the rows that inserts displaced, replay again with those removals,
-    until the set stops changing. After the first round a cheap test often
-    proves the result final already (no displaced dataset has later events of
-    its own). The removal set is a small table; the driver only learns whether
-    another round is needed.
+    Name collisions link ids, yet two replays settle them. An insert always
+    succeeds, whatever happened before, and starts a new stretch of its id. Up to
+    the first removal in a stretch, a replay that knows no removals is right, so
+    it finds that first removal; any it finds later in the stretch change nothing.
+    The second replay applies them.
     """
-    spark = datasets.sparkSession
     events = _events(datasets, changes)
-    removals = spark.createDataFrame([], "id string, seq struct<o:int,t:timestamp_ntz,c:bigint>")
-    replayed = _replay(events, removals)
-    ensure_checkpoint_dir(spark)
-    for round_number in range(max_rounds):
-        # A reliable checkpoint cuts the growing lineage between rounds.
-        found = _collisions(replayed).checkpoint(eager=True)
-        if round_number == 0:
-            # Removals only end rows earlier. If no displaced dataset has an event of
-            # its own after its first displacement, none of its later state (names
-            # included) can change, so replaying with these removals is final.
-            first = found.groupBy("id").agg(F.min("seq").alias("__first"))
-            settled = first.join(events.select("id", F.col("seq").alias("__later")), "id").where(
-                F.col("__later") > F.col("__first")
-            ).limit(1).count() == 0
-        else:
-            settled = found.join(removals, ["id", "seq"], "full_outer").where(
-                found["id"].isNull() | removals["id"].isNull()
-            ).limit(1).count() == 0
-        removals = found
-        replayed = _replay(events, removals)
-        if settled:
-            break
-    else:
-        raise RuntimeError(f"catalog name collisions did not settle within {max_rounds} rounds")
+    replayed = _replay(events, _collisions(_replay(events)))
     last = replayed.withColumn("__rk", F.row_number().over(Window.partitionBy("id").orderBy(F.col("seq").desc())))
     final = last.where((F.col("__rk") == 1) & (F.col("segment") > 0) & F.col("end").isNull())
     catalog = final.select(
@@ -229,20 +231,25 @@ def entitlements(users: DataFrame, datasets: DataFrame, grants: DataFrame) -> Da
     """Every (user, dataset) the user may see, with how: owner, grant or public.
 
     Every user sees every public dataset, so that part of the answer is the
-    product of users and public datasets; Spark picks a broadcast or a
-    partitioned product by the sides' measured sizes.
+    product of users and public datasets. Its rows are final as they are formed:
+    only the grants of public datasets are looked up for them. Other datasets
+    are reached from their owner and their grants.
     """
     u = users.select(F.col("email").alias("user_email")).distinct()
-    d = datasets.select(F.col("id").alias("dataset_id"), "uploaded_by", "is_public", "upload_date")
-    owned = u.join(d, u["user_email"] == d["uploaded_by"]).select("user_email", "dataset_id", F.lit(1).alias("rank"))
-    g = grants.select("dataset_id", "user_email").distinct().join(d.select("dataset_id"), "dataset_id", "left_semi")
-    granted = g.join(u, "user_email", "left_semi").select("user_email", "dataset_id", F.lit(2).alias("rank"))
-    public = u.crossJoin(d.where(F.col("is_public") == F.lit(True)).select("dataset_id")).select(
-        "user_email", "dataset_id", F.lit(3).alias("rank")
+    is_public = F.coalesce(F.col("is_public"), F.lit(False))
+    d = datasets.select(F.col("id").alias("dataset_id"), "uploaded_by", is_public.alias("is_public"), "upload_date")
+    g = grants.select("dataset_id", "user_email").distinct().withColumn("granted", F.lit(True))
+    owns = F.col("uploaded_by") == F.col("user_email")
+    public = u.crossJoin(d.where("is_public")).join(g, ["dataset_id", "user_email"], "left").withColumn(
+        "via", F.when(owns, "owner").when(F.col("granted"), "grant").otherwise("public")
+    )
+    private = d.where(~F.col("is_public"))
+    owned = private.join(u, owns).withColumn("via", F.lit("owner"))
+    granted = private.join(g, "dataset_id").where(~F.coalesce(owns, F.lit(False))).join(u, "user_email", "left_semi").withColumn(
+        "via", F.lit("grant")
     )
-    best = owned.unionByName(granted).unionByName(public).groupBy("user_email", "dataset_id").agg(F.min("rank").alias("rank"))
-    via = F.element_at(F.array(F.lit("owner"), F.lit("grant"), F.lit("public")), F.col("rank"))
-    return best.join(d.select("dataset_id", "upload_date"), "dataset_id").select("user_email", "dataset_id", via.alias("via"), "upload_date")
+    columns = ["user_email", "dataset_id", "via", "upload_date"]
+    return public.select(*columns).unionByName(owned.select(*columns)).unionByName(granted.select(*columns))
 
 
 def audit_dataset_use(sessions: DataFrame, datasets: DataFrame, grants: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -275,9 +275,10 @@ def cross_dataset_findings(spark: SparkSession, datasets: Datasets, spread_ratio
     )
 
 
-def positional_series(df: DataFrame, value: str, order_by: Sequence[str], lead_key: str) -> DataFrame:
+def positional_series(df: DataFrame, value: Column | str, order_by: Sequence[str], lead_key: str) -> DataFrame:
     """``(position, value)`` with 1-based positions in the stated order."""
-    return with_row_position(df.select(*order_by, col_ref(value).alias("__value")), list(order_by), lead_key).select(
+    v = col_ref(value) if isinstance(value, str) else value
+    return with_row_position(df.select(*order_by, v.alias("__value")), list(order_by), lead_key).select(
         "position", "__value"
     )
 
@@ -289,10 +290,17 @@ def align_by_position(a: DataFrame, b: DataFrame) -> DataFrame:
     )
 
 
-def correlate_aligned(aligned: DataFrame) -> DataFrame:
-    """n and Pearson r over positions where both sides hold a number."""
-    x = F.nanvl(F.col("a").cast("double"), F.lit(None).cast("double"))
-    y = F.nanvl(F.col("b").cast("double"), F.lit(None).cast("double"))
-    return aligned.agg(F.regr_count(y, x).alias("n"), pearson(y, x).alias("r")).select(
-        F.col("n").cast("long"), F.when(F.col("n") >= 2, F.col("r")).alias("r")
-    ).withColumn("strength", strength_label(F.col("r")))
+def correlate_aligned(aligned: DataFrame, pairs: Sequence[tuple[str, str]] = (("a", "b"),)) -> DataFrame:
+    """n and Pearson r of each pair of columns, over positions where both sides hold a number.
+
+    Series of several values are structs, and a pair may name their fields (``a.cycle``, ``b.cycle``). One row per
+    pair, with its index in ``pairs``; one aggregation covers all.
+    """
+    stats = []
+    for i, pair in enumerate(pairs):
+        x, y = (F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")) for c in pair)
+        stats.append(F.struct(
+            F.lit(i).alias("pair"), F.regr_count(y, x).cast("long").alias("n"), pearson(y, x).alias("r")
+        ))
+    rows = aligned.agg(F.array(*stats).alias("stats")).select(F.inline("stats"))
+    return rows.withColumn("r", F.when(F.col("n") >= 2, F.col("r"))).withColumn("strength", strength_label(F.col("r")))

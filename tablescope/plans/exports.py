@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,16 +71,30 @@ def import_exports(files: DataFrame, out_path: str, mode: str = "error") -> dict
     }
 
 
+def _stored_ids(spark: SparkSession, datasets_path: str) -> DataFrame | None:
+    """Ids of the datasets stored under the folder; None where it does not exist yet."""
+    try:
+        return spark.read.schema("dataset_id string").parquet(datasets_path).select("dataset_id").distinct()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def store_uploads(files: DataFrame, datasets_path: str, catalog: DataFrame | None = None) -> DataFrame:
     """Store each export's canonical rows in its own folder and return the new catalog.
 
     Rows go to ``datasets_path/dataset_id=<id>/`` (one folder per dataset, written
-    by a single partitioned write that only appends: nothing stored is replaced). The catalog rows are appended to ``catalog``
-    (if given), replacing rows that collide on id or name.
+    by a single partitioned write). An id stands for one upload, so exports already stored are not written again, and
+    storing the same files twice changes nothing. The catalog rows are appended to ``catalog`` (if given), replacing
+    rows that collide on id or name.
     """
     parsed = exports.parse_exports(files)
     entries = exports.catalog_entries(files, parsed)
     rows = exports.canonical_rows(parsed).join(entries.select("file_id", F.col("id").alias("dataset_id")), "file_id")
+    stored = _stored_ids(files.sparkSession, datasets_path)
+    if stored is not None:
+        rows = rows.join(stored, "dataset_id", "left_anti")
     rows.write.mode("append").partitionBy("dataset_id").parquet(datasets_path)
     new = entries.drop("file_id")
     if catalog is None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.operators import crossdata, trends
@@ -60,13 +60,13 @@ def cross_dataset_findings(spark: SparkSession, folder: str) -> DataFrame:
     return crossdata.cross_dataset_findings(spark, collection(spark, folder))
 
 
-def _interaction_series(spark: SparkSession, folder: str, value: str) -> DataFrame:
+def _interaction_series(spark: SparkSession, folder: str, value: Column | str) -> DataFrame:
     return crossdata.positional_series(
         read_table(spark, folder, "content_interactions"), value, ["interaction_id", "ingested_at"], "interaction_id"
     )
 
 
-def _ticket_series(spark: SparkSession, folder: str, value: str) -> DataFrame:
+def _ticket_series(spark: SparkSession, folder: str, value: Column | str) -> DataFrame:
     return crossdata.positional_series(read_table(spark, folder, "support_tickets"), value, ["ticket_id"], "ticket_id")
 
 
@@ -83,15 +83,17 @@ CONCEPTS = [("deal_cycle", "deal_cycle_days", "deal_cycle_days"), ("win", "win_p
 
 def cross_dataset_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Correlation of the same concept in visits and tickets, rows aligned by position."""
-    out = None
-    for concept, a_col, b_col in CONCEPTS:
-        aligned = crossdata.align_by_position(_interaction_series(spark, folder, a_col), _ticket_series(spark, folder, b_col))
-        r = crossdata.correlate_aligned(aligned).select(
-            F.lit(concept).alias("concept"), F.lit(f"content_interactions_{a_col}").alias("series_a"),
-            F.lit(f"support_tickets_{b_col}").alias("series_b"), "n", "r", "strength",
-        )
-        out = r if out is None else out.unionByName(r)
-    return out
+    aligned = crossdata.align_by_position(
+        _interaction_series(spark, folder, F.struct(*[a for _, a, _ in CONCEPTS])),
+        _ticket_series(spark, folder, F.struct(*[b for _, _, b in CONCEPTS])),
+    )
+    names = F.array(*[
+        F.struct(F.lit(concept).alias("concept"), F.lit(f"content_interactions_{a}").alias("series_a"),
+                 F.lit(f"support_tickets_{b}").alias("series_b"))
+        for concept, a, b in CONCEPTS
+    ])
+    found = crossdata.correlate_aligned(aligned, [(f"a.{a}", f"b.{b}") for _, a, b in CONCEPTS])
+    return found.withColumn("of", F.get(names, "pair")).select("of.*", "n", "r", "strength")
 
 
 def _daily(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,6 +66,8 @@ def type_by_values(df: DataFrame) -> DataFrame:
         present = c.isNotNull()
         tests += [
             F.coalesce(F.bool_and(F.when(present, c.rlike(INTEGER_PATTERN))), F.lit(False)).alias(f"i{i}"),
+            F.coalesce(F.bool_and(F.when(present, c.try_cast("bigint").isNotNull())), F.lit(False)).alias(f"b{i}"),
+            F.coalesce(F.bool_and(F.when(present, c.try_cast("decimal(38,0)").isNotNull())), F.lit(False)).alias(f"l{i}"),
             F.coalesce(F.bool_and(F.when(present, c.rlike(NUMBER_PATTERN))), F.lit(False)).alias(f"n{i}"),
             F.coalesce(F.bool_and(F.when(present, parse_timestamp(c, ROLE_DATE_FORMATS).isNotNull())), F.lit(False)).alias(f"d{i}"),
         ]
@@ -76,7 +78,8 @@ def type_by_values(df: DataFrame) -> DataFrame:
         if f.name in texts:
             i = texts.index(f.name)
             if outcome[f"i{i}"]:
-                c = c.try_cast("bigint")
+                # Longer numbers stay text: they are identifiers, and a double would change their digits.
+                c = c.cast("bigint") if outcome[f"b{i}"] else c.cast("decimal(38,0)") if outcome[f"l{i}"] else c
             elif outcome[f"n{i}"]:
                 c = c.try_cast("double")
             elif outcome[f"d{i}"]:

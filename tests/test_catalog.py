@@ -7,6 +7,8 @@ import os
 
 import pytest
 from catalog_replay import replay
+from pyspark.sql import functions as F
+
 from tablescope.operators import catalog as C
 from tablescope.plans import catalog as plan
 from tablescope.sources.tables import read_table
@@ -137,6 +139,44 @@ def test_upsert_replaces_rows_colliding_on_any_key(spark):
     assert C.delete_rows(base, spark.createDataFrame([("2",)], "id string"), "id").count() == 2
 
 
+def test_upsert_keeps_the_last_of_new_rows_that_collide(spark):
+    schema = "id string, name string, v int"
+    base = spark.createDataFrame([("1", "a", 1)], schema)
+    new = spark.createDataFrame(
+        [("2", "b", 1), ("2", "c", 2), ("3", "c", 3), ("4", None, 4), ("5", None, 5), ("5", None, 5)], schema
+    )
+    got = sorted((tuple(r) for r in C.upsert_rows(base, new, [["id"], ["name"]], order=["v"]).collect()), key=str)
+    assert got == [("1", "a", 1), ("3", "c", 3), ("4", None, 4), ("5", None, 5)]
+
+
+def test_updates_of_one_key_give_one_row_and_need_the_owner(spark):
+    base = spark.createDataFrame([("1", "a", "x", "o1"), ("2", "b", "y", "o2")], "id string, name string, note string, owner string")
+    updates = spark.createDataFrame(
+        [("1", "p", None, 1, "o1"), ("1", "n", "z", 2, "o1"), ("1", None, None, 3, "o1"), ("1", "q", "q", 9, "o2"), ("2", "q", None, 9, "o1")],
+        "id string, name string, note string, at int, by string",
+    )
+    got = C.update_rows(base, updates, "id", ["name", "note"], order=["at"], owner="owner", requester="by")
+    assert sorted(tuple(r) for r in got.collect()) == [("1", "n", "z", "o1"), ("2", "b", "y", "o2")]
+
+
+def test_many_inserts_of_one_name_leave_the_last(spark, sf001):
+    changes = read_table(spark, sf001, "catalog_changes")
+    same = spark.range(2000).select(
+        *[{
+            "change_id": F.col("id").cast(f.dataType),
+            "action": F.lit("insert"),
+            "dataset_id": F.format_string("%05d", "id"),
+            "requested_by": F.lit("o1"),
+            "requested_at": F.lit("2024-01-01").cast(f.dataType),
+            "name": F.lit("one name"),
+        }.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in changes.schema]
+    )
+    datasets = read_table(spark, sf001, "datasets").where("false")
+    events = C._events(datasets, same)
+    assert C._collisions(C._replay(events)).count() == 1999
+    assert [r["id"] for r in C.apply_catalog_changes(datasets, same)["catalog"].collect()] == ["01999"]
+
+
 def test_recent_by_key_keeps_five_newest_per_user(spark, sf001):
     rows = plan.recent_by_key(spark, sf001).collect()
     q = read_table(spark, sf001, "question_log").collect()

@@ -175,6 +175,8 @@ def test_store_uploads_writes_one_folder_per_dataset_and_upserts(spark, sf001, t
     stored = spark.read.parquet(str(tmp_path / "store"))
     assert stored.select("dataset_id").distinct().count() == len([e for e in entries if e["rows"] > 0])
     assert stored.count() == sum(e["rows"] for e in entries)
+    jobs.store_uploads(files, str(tmp_path / "store"))
+    assert spark.read.parquet(str(tmp_path / "store")).count() == sum(e["rows"] for e in entries)
     ids = {r["id"] for r in new_catalog.collect()}
     assert "x" * 32 not in ids and {e["id"] for e in entries} <= ids
     assert new_catalog.count() == catalog.count() + len(entries)
