@@ -14,7 +14,8 @@ import re
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +31,10 @@ from tablescope.session import shared_dir
 ship(__name__)
 
 SKIPPABLE_IDS, SKIPPABLE_SEEK, SEEKABLE_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
-#: Pieces of text whose ids a worker process remembers before it starts anew.
+#: Pieces of text whose ids a worker process remembers at most.
 REMEMBERED = 1_000_000
 _INSIDE_BLANKS = re.compile(r"\s (?=\s|\Z)")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) | (?=\S)")
-_WORD = re.compile(r"\S+")
 _TWO_LINES = re.compile(r"\S+\n\S+")
 _MARKS = ".,;:!?|"
 
@@ -46,6 +46,23 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(others)}
 
 
+class Remembered(dict):
+    """Results by argument: computed once, and forgotten when the last ``REMEMBERED`` have not used them."""
+
+    def __init__(self, compute: Callable[[str], bytes]):
+        self.compute, self.older = compute, {}
+
+    def __missing__(self, text: str) -> bytes:
+        if 2 * len(self) >= REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        ids = self.older.get(text)
+        if ids is None:
+            ids = self.compute(text)
+        self[text] = ids
+        return ids
+
+
 class PieceEncoder:
     """Encodes texts with a byte-level BPE tokenizer, and each repeated piece of text once.
 
@@ -57,58 +74,38 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.newline = self.ids("\n")
         self.letters = byte_letters()
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
-        self.marks = {"": b""}
+        self.pieces = Remembered(self.after_space)
+        self.words = Remembered(self.letters_only)
+        self.marks = Remembered(self.ids)
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def word(self, word: str) -> bytes:
-        """The ids of letters, with or without a space before them, and of punctuation marks after them."""
+    def letters_only(self, word: str) -> bytes:
+        """The ids of letters, with or without a space before them: the vocabulary's merges alone decide."""
+        written = word.encode().decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(written)]).tobytes()
+
+    def word(self, word: str, space: str = "") -> bytes:
+        """The ids of letters and of punctuation marks after them, or of any other text."""
         core = word.rstrip(_MARKS)
-        if not core.lstrip(" ").isalpha():
-            return self.ids(word)
-        ids = self.words.get(core)
-        if ids is None:
-            written = core.encode().decode("latin-1").translate(self.letters)
-            ids = self.words[core] = np.array([t.id for t in self.tokenizer.model.tokenize(written)], "<u4").tobytes()
-        marks = word[len(core) :]
-        if marks and marks not in self.marks:
-            self.marks[marks] = self.ids(marks)
-        return ids + self.marks[marks]
-
-    def learn(self, pieces: list[str]) -> None:
-        """Encode ``" " + piece`` for each piece: words by themselves, other pieces together, a line each."""
-        known, others = self.pieces, []
-        for piece in pieces:
-            if piece.rstrip(_MARKS).isalpha():
-                known[piece] = self.word(" " + piece)
-            elif _WORD.fullmatch(piece):
-                others.append(piece)
-            elif _TWO_LINES.fullmatch(piece):
-                line, next_line = piece.split("\n")
-                known[piece] = self.word(" " + line) + self.newline + self.word(next_line)
-            else:
-                known[piece] = self.ids(" " + piece)
-        for k in range(0, len(others), 2000):
-            some = others[k : k + 2000]
-            ids = np.frombuffer(self.ids("".join(f" {w}\n" for w in some)), "<u4")
-            ends = np.flatnonzero(ids == np.frombuffer(self.newline, "<u4")[0]).tolist()
-            for word, a, b in zip(some, [-1, *ends], ends, strict=False):
-                known[word] = ids[a + 1 : b].tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as little-endian unsigned 32-bit integers."""
-        cut = [_BETWEEN_WORDS.split(t) if _INSIDE_BLANKS.search(t) else t.split(" ") for t in texts]
-        wanted = set().union(*(c[1:] for c in cut)) - self.pieces.keys()
-        if len(self.pieces) + len(wanted) > REMEMBERED:
-            self.pieces, self.words = {}, {}
-            wanted = set().union(*(c[1:] for c in cut))
-        self.learn(list(wanted))
-        return [b"".join([self.ids(c[0]), *map(self.pieces.__getitem__, c[1:])]) for c in cut]
+        if not core.isalpha():
+            return self.ids(space + word)
+        ids = self.words[space + core]
+        return ids if len(core) == len(word) else ids + self.marks[word[len(core) :]]
+
+    def after_space(self, piece: str) -> bytes:
+        """The ids of ``" " + piece``."""
+        if "\n" in piece and _TWO_LINES.fullmatch(piece):
+            line, next_line = piece.split("\n")
+            return self.word(line, " ") + self.marks["\n"] + self.word(next_line)
+        return self.word(piece, " ")
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text, as little-endian unsigned 32-bit integers."""
+        first, *others = _BETWEEN_WORDS.split(text) if _INSIDE_BLANKS.search(text) else text.split(" ")
+        return b"".join([self.word(first), *map(self.pieces.__getitem__, others)])
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
@@ -127,17 +124,16 @@ def _write_files(shared: Broadcast, end_id: int, folder: str):
         system.create_dir(place)
         name, out, ids, seek, tokens, first = f"{uuid.uuid4().hex}.zst", None, [], [], 0, None
         for batch in batches:
-            for k in range(0, batch.num_rows, 200):
-                part = batch.slice(k, 200)
-                first = part.column("range")[0].as_py() if first is None else first
-                out = out or system.open_output_stream(f"{place}/{name}", compression=None)
-                for i, data in zip(part.column("id").to_pylist(), encoder.encode(part.column("text").to_pylist())):
-                    data += end
-                    frame = packer.compress(data)
-                    out.write(frame)
-                    ids.append(-(2**63) if i is None else i)
-                    seek.append(struct.pack("<III", len(frame), len(data), xxhash.xxh64_intdigest(data) & 0xFFFFFFFF))
-                    tokens += len(data) // 4
+            if batch.num_rows and not out:
+                first = batch.column("range")[0].as_py()
+                out = system.open_output_stream(f"{place}/{name}", compression=None)
+            for i, text in zip(batch.column("id"), batch.column("text")):
+                data, i = encoder.encode(text.as_py()) + end, i.as_py()
+                frame = packer.compress(data)
+                out.write(frame)
+                ids.append(-(2**63) if i is None else i)
+                seek.append(struct.pack("<III", len(frame), len(data), xxhash.xxh64_intdigest(data) & 0xFFFFFFFF))
+                tokens += len(data) // 4
         if out:
             table = struct.pack(f"<{len(ids)}q", *ids)
             out.write(struct.pack("<II", SKIPPABLE_IDS, len(table)) + table)

@@ -29,8 +29,16 @@ def odd_texts() -> list[str]:
 def test_pieces_give_the_ids_of_the_whole_text(tokenizer_json):
     plain, encoder = tokenizers.Tokenizer.from_str(tokenizer_json), tokens.PieceEncoder(tokenizer_json)
     texts = odd_texts()
-    for text, ids in zip(texts, encoder.encode(texts)):
-        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+    for text in texts:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_what_is_forgotten_is_encoded_again(tokenizer_json, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 8)
+    plain, encoder = tokenizers.Tokenizer.from_str(tokenizer_json), tokens.PieceEncoder(tokenizer_json)
+    for text in ["one two three, four. five six seven one two", *odd_texts()[:300]] * 2:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert len(encoder.pieces) <= 4 and len(encoder.pieces.older) <= 4
 
 
 def test_files_hold_every_document_in_order(spark, tokenizer_json):
