@@ -19,13 +19,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from tablescope.llm.remembered import REMEMBERED, Remembered
 from tablescope.llm.workspace import ship
 
 ship(__name__)
 
 BLANK = "▁"
-#: Words whose ids a worker process remembers before it starts anew.
-REMEMBERED = 1_000_000
 _CHUNK = re.compile(" *[^ ]+| +")
 
 
@@ -44,12 +43,15 @@ class PieceTransducer:
         usable = [i for i in ids if not (given.is_byte(i) or given.is_control(i) or given.is_unknown(i) or given.is_unused(i))]
         self.pieces = {given.id_to_piece(i).replace(BLANK, " "): i for i in usable}
         self.weight = {piece: -given.get_score(i) for piece, i in self.pieces.items()}
-        self.longest = max(map(len, self.pieces))
+        # The longest piece with given last three characters; all others have two at most.
+        self.longest: dict[str, int] = {}
+        for piece in self.pieces:
+            self.longest[piece[-3:]] = max(len(piece), self.longest.get(piece[-3:], 2))
         self.joined = {piece[k : k + 2] for piece in self.pieces for k in range(len(piece) - 1)}
         self.unknown, self.merges = given.unk_id(), merges
         self.written = {i: p.encode() for p, i in self.pieces.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
         self.follows: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, bytes] = {}
+        self.words, self.parts = Remembered(self.word), Remembered(self.ids)
 
     def merged(self, text: str) -> list[str]:
         """The characters of a short text, joined pair by pair, the pair of least weight first."""
@@ -76,7 +78,7 @@ class PieceTransducer:
         best: list[tuple[float, str]] = [(0.0, "")]
         for end in range(1, len(text) + 1):
             reached = (float("inf"), "")
-            for start in range(max(0, end - self.longest), end):
+            for start in range(max(0, end - self.longest.get(text[max(0, end - 3) : end], 2)), end):
                 piece = text[start:end]
                 cost = weight.get(piece)
                 if cost is None:
@@ -102,15 +104,10 @@ class PieceTransducer:
             out += [number] if number is not None else [self.bytes.get(b, self.unknown) for b in piece.encode()]
         return np.array(out, "<i4").tobytes()
 
-    def parts(self, text: str) -> bytes:
+    def word(self, text: str) -> bytes:
         """The ids of a word, cut where no piece has the two characters side by side, so that no path crosses there."""
         cuts = [k for k in range(1, len(text)) if text[k - 1 : k + 1] not in self.joined]
-        out = []
-        for part in (text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])):
-            if part not in self.known:
-                self.known[part] = self.ids(part)
-            out.append(self.known[part])
-        return b"".join(out)
+        return b"".join([self.parts[text[a:b]] for a, b in zip([0, *cuts], [*cuts, len(text)])])
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit integers. No piece reaches over the start of a word."""
@@ -122,16 +119,7 @@ class PieceTransducer:
             chunks = [c if c[0] == " " else " " + c for c in words]
         else:
             chunks = [" " + w for w in text.split(" ")]
-        known = self.known
-        try:
-            return b"".join([known[c] for c in chunks])
-        except KeyError:
-            if len(known) > REMEMBERED:
-                known.clear()
-            for c in chunks:
-                if c not in known:
-                    known[c] = self.parts(c)
-            return b"".join([known[c] for c in chunks])
+        return b"".join(map(self.words.__getitem__, chunks))
 
     def decode(self, ids: bytes) -> str:
         """The text that ids stand for, without the blank put before it."""

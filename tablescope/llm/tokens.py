@@ -15,7 +15,7 @@ import struct
 import uuid
 import zlib
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +25,13 @@ from pyarrow import fs
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window, functions as F
 
+from tablescope.llm.remembered import Remembered
 from tablescope.llm.workspace import saved, ship
 from tablescope.session import shared_dir
 
 ship(__name__)
 
 SKIPPABLE_IDS, SKIPPABLE_SEEK, SEEKABLE_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
-#: Pieces of text whose ids a worker process remembers at most.
-REMEMBERED = 1_000_000
 _INSIDE_BLANKS = re.compile(r"\s (?=\s|\Z)")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) | (?=\S)")
 _TWO_LINES = re.compile(r"\S+\n\S+")
@@ -46,23 +45,6 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(others)}
 
 
-class Remembered(dict):
-    """Results by argument: computed once, and forgotten when the last ``REMEMBERED`` have not used them."""
-
-    def __init__(self, compute: Callable[[str], bytes]):
-        self.compute, self.older = compute, {}
-
-    def __missing__(self, text: str) -> bytes:
-        if 2 * len(self) >= REMEMBERED:
-            self.older = dict(self)
-            self.clear()
-        ids = self.older.get(text)
-        if ids is None:
-            ids = self.compute(text)
-        self[text] = ids
-        return ids
-
-
 class PieceEncoder:
     """Encodes texts with a byte-level BPE tokenizer, and each repeated piece of text once.
 

@@ -36,7 +36,7 @@ def test_same_ids_as_the_library(spark, model, sf001):
 
 def test_independent_pieces_take_the_cheapest_path(model):
     transducer = pieces.PieceTransducer(model, merges=False)
-    transducer.weight, transducer.longest = {"a": 1.0, "b": 1.0, "ab": 3.0, "abc": 2.5, "c": 2.0}, 3
+    transducer.weight, transducer.longest = {"a": 1.0, "b": 1.0, "ab": 3.0, "abc": 2.5, "c": 2.0}, {"abc": 3}
     assert transducer.path("abc") == ["abc"] and transducer.path("ab") == ["a", "b"] and transducer.path("ab?") == ["a", "b", "?"]
 
 

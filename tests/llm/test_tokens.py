@@ -9,7 +9,7 @@ import zlib
 import numpy as np
 import pytest
 
-from tablescope.llm import tokens
+from tablescope.llm import remembered, tokens
 
 tokenizers = pytest.importorskip("tokenizers")
 
@@ -34,7 +34,7 @@ def test_pieces_give_the_ids_of_the_whole_text(tokenizer_json):
 
 
 def test_what_is_forgotten_is_encoded_again(tokenizer_json, monkeypatch):
-    monkeypatch.setattr(tokens, "REMEMBERED", 8)
+    monkeypatch.setattr(remembered, "REMEMBERED", 8)
     plain, encoder = tokenizers.Tokenizer.from_str(tokenizer_json), tokens.PieceEncoder(tokenizer_json)
     for text in ["one two three, four. five six seven one two", *odd_texts()[:300]] * 2:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
