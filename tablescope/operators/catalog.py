@@ -300,3 +300,32 @@ def account_stats(users: DataFrame, datasets: DataFrame, grants: DataFrame) -> D
         "email", "role", "is_active", F.coalesce("owned", F.lit(0)).cast("long").alias("owned"),
         F.coalesce("shared", F.lit(0)).cast("long").alias("shared"),
     )
+
+
+def dataset_usage(datasets: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per catalogued dataset: sessions that used it, their distinct users and the latest use (NULL if never used)."""
+    at = F.coalesce("last_accessed", "created_date").cast("timestamp_ntz")
+    uses = sessions.select("user_email", at.alias("at"), F.explode(F.array_distinct("datasets_used")).alias("dataset_id"))
+    # One row per user first, so that a dataset everyone uses is combined before it meets in one task.
+    per_user = uses.groupBy("dataset_id", "user_email").agg(F.count(F.lit(1)).alias("sessions"), F.max("at").alias("at"))
+    used = per_user.groupBy("dataset_id").agg(
+        F.sum("sessions").alias("sessions"), F.count("user_email").alias("users"), F.max("at").alias("last_used")
+    )
+    return datasets.select(F.col("id").alias("dataset_id"), "name", "uploaded_by").join(used, "dataset_id", "left").select(
+        "dataset_id", "name", "uploaded_by", F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions"),
+        F.coalesce("users", F.lit(0)).cast("long").alias("users"), "last_used",
+    )
+
+
+def service_totals(users: DataFrame, datasets: DataFrame) -> DataFrame:
+    """One row for administrators: accounts (all, active, admins), and datasets with their rows, columns and size."""
+    accounts = users.agg(
+        F.count(F.lit(1)).alias("total_users"), F.count_if("is_active").alias("active_users"),
+        F.count_if(F.col("role") == "admin").alias("admin_users"),
+    )
+    stored = datasets.agg(
+        F.count(F.lit(1)).alias("total_datasets"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(f"total_{c}") for c in ("rows", "columns")],
+        F.coalesce(F.sum("file_size_mb"), F.lit(0.0)).cast("double").alias("total_size_mb"),
+    )
+    return accounts.crossJoin(stored)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablescope.functions.columns import (
+    clean_double,
     ROLE_DATE_FORMATS,
     col_ref,
     is_number,
@@ -304,3 +305,69 @@ def correlate_aligned(aligned: DataFrame, pairs: Sequence[tuple[str, str]] = (("
         ))
     rows = aligned.agg(F.array(*stats).alias("stats")).select(F.inline("stats"))
     return rows.withColumn("r", F.when(F.col("n") >= 2, F.col("r"))).withColumn("strength", strength_label(F.col("r")))
+
+
+def join_feasibility(keys: Sequence[tuple[str, DataFrame]]) -> DataFrame:
+    """How well the keys of each pair of datasets match, and how many rows their join would give.
+
+    ``keys`` holds each dataset's name and its key column as a one-column table. Rows are counted per key and dataset
+    first, so no pair is ever joined. ``common_keys_clean`` compares keys without surrounding spaces and letter case.
+    """
+    rows = reduce(
+        DataFrame.unionByName,
+        [df.toDF("key").where(F.col("key").isNotNull()).withColumn("of", F.lit(i)) for i, (_, df) in enumerate(keys)],
+    )
+    per_key = rows.groupBy("key").agg(*[F.count_if(F.col("of") == i).alias(f"n{i}") for i in range(len(keys))])
+    cleaned = per_key.groupBy(F.lower(F.trim("key"))).agg(*[F.max(f"n{i}").alias(f"n{i}") for i in range(len(keys))])
+    pairs = [(i, j) for i in range(len(keys)) for j in range(i + 1, len(keys))]
+
+    def figures(i: int, j: int) -> Column:
+        a, b = F.col(f"n{i}"), F.col(f"n{j}")
+        sums = {"left_matched": F.when(b > 0, a), "right_matched": F.when(a > 0, b), "joined_rows": a * b}
+        return F.struct(
+            F.lit(keys[i][0]).alias("left_dataset"), F.lit(keys[j][0]).alias("right_dataset"),
+            F.count_if(a > 0).alias("left_keys"), F.count_if(b > 0).alias("right_keys"),
+            F.count_if((a > 0) & (b > 0)).alias("common_keys"),
+            *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(name) for name, c in sums.items()],
+        )
+
+    exact = per_key.agg(F.array(*[figures(i, j) for i, j in pairs]).alias("pairs"))
+    clean = cleaned.agg(F.array(*[F.count_if((F.col(f"n{i}") > 0) & (F.col(f"n{j}") > 0)) for i, j in pairs]).alias("clean"))
+    return exact.crossJoin(clean).select(F.posexplode("pairs"), "clean").select(
+        "col.left_dataset", "col.right_dataset", "col.left_keys", "col.right_keys", "col.common_keys",
+        F.get("clean", "pos").alias("common_keys_clean"), "col.left_matched", "col.right_matched", "col.joined_rows",
+    )
+
+
+#: Names of a column's role in differently made tables; the first that a table has is used.
+ROLES = {
+    "category": ["content_type", "content_accessed", "content_category"],
+    "win": ["win_probability", "actual_win", "win_rate"],
+    "value": ["deal_value_usd", "deal_value"],
+    "cycle": ["deal_cycle_days"],
+}
+
+
+def category_outcomes(tables: Sequence[tuple[str, DataFrame]], roles: Mapping[str, Sequence[str]] = ROLES) -> DataFrame:
+    """Mean win, deal value and deal cycle per content category of each table, whatever it calls these columns.
+
+    A role that a table has no column for is NULL; without a category column, all rows form one category.
+    """
+    parts = []
+    for dataset, df in tables:
+        used = {role: next((n for n in names if n in df.columns), None) for role, names in roles.items()}
+        rows = df if used["category"] is None else df.where(col_ref(used["category"]).isNotNull())
+        category = F.lit(None).cast("string") if used["category"] is None else col_ref(used["category"])
+
+        def mean(role: str, used: Mapping[str, str | None] = used) -> Column:
+            c = F.lit(None).cast("double") if used[role] is None else F.avg(clean_double(used[role]))
+            return c.alias(f"{role}_mean")
+
+        grouped = rows.groupBy(category.alias("category")).agg(
+            F.count(F.lit(1)).alias("rows"), mean("win"), mean("value"), mean("cycle")
+        )
+        parts.append(grouped.select(
+            F.lit(dataset).alias("dataset"), "category", "rows", F.lit(used["win"]).cast("string").alias("win_column"),
+            "win_mean", F.lit(used["value"]).cast("string").alias("value_column"), "value_mean", "cycle_mean",
+        ))
+    return reduce(DataFrame.unionByName, parts)

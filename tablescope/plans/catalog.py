@@ -64,6 +64,16 @@ def entitlement_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def dataset_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """How much, by how many users and when last each dataset was used."""
+    return catalog.dataset_usage(read_table(spark, folder, "datasets"), read_table(spark, folder, "analysis_sessions"))
+
+
+def service_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts and stored data of the whole service."""
+    return catalog.service_totals(read_table(spark, folder, "app_users"), read_table(spark, folder, "datasets"))
+
+
 def access_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Was each dataset used in an analysis session visible to the session's user?"""
     return catalog.audit_dataset_use(

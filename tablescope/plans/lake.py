@@ -169,3 +169,14 @@ def _concept_sql(concept: str, a_col: str, b_col: str) -> str:
 
 
 CROSS_DATASET_CORRELATION_SQL = " UNION ALL ".join(f"SELECT * FROM ({_concept_sql(c, a, b)})" for c, a, b in CONCEPTS)
+
+
+def join_feasibility(spark: SparkSession, folder: str) -> DataFrame:
+    """How well seller ids match between visits, completions, tickets and deals."""
+    columns = {"content_interactions": "seller_id", "course_completions": "seller_id", "support_tickets": "seller_id", "deals": "sales_rep"}
+    return crossdata.join_feasibility([(t, read_table(spark, folder, t).select(c)) for t, c in columns.items()])
+
+
+def category_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Win, deal value and deal cycle per content category of visits, tickets and deals."""
+    return crossdata.category_outcomes([(t, read_table(spark, folder, t)) for t in ("content_interactions", "support_tickets", "deals")])
