@@ -16,9 +16,9 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablescope.plans import catalog, exports, interactions, lake, questions, stream, uploads
+from tablescope.plans import catalog, exports, interactions, lake, questions, sellers, stream, uploads
 
-MODULES = (interactions, uploads, exports, catalog, questions, lake, stream)
+MODULES = (interactions, uploads, exports, catalog, questions, lake, sellers, stream)
 
 
 def jobs() -> dict:

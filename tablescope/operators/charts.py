@@ -6,7 +6,7 @@ itself is left to the caller.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.functions.columns import clean_double, col_ref
@@ -65,6 +65,47 @@ def box_stats(df: DataFrame, value: str, group: str) -> DataFrame:
                       F.col("outliers").cast("long"))
 
 
+def distributions(df: DataFrame, measures: list[str], group: str, bins: int = 20) -> DataFrame:
+    """Box-plot and histogram figures of each measure, over the whole table and per non-null ``group``.
+
+    Rows for the whole table have a NULL group. All histograms of a measure share the whole table's range ``[lo, hi]``,
+    so groups can be laid over each other.
+    """
+    each = F.array(*[F.struct(F.lit(m).alias("measure"), clean_double(m).alias("__v")) for m in measures])
+    long = df.select(col_ref(group).alias("__group"), F.inline(each)).where(F.col("__v").isNotNull())
+    parts = F.when(F.col("__group").isNull(), F.array(F.lit(None).cast("string"))).otherwise(
+        F.array(F.lit(None).cast("string"), F.col("__group"))
+    )
+    data = long.select("measure", F.explode(parts).alias(group), "__v")
+    keys = ["measure", group]
+    box = ["q1", "median", "q3"]
+    qs = exact_quantiles(data, "__v", [0.0, 0.25, 0.5, 0.75, 1.0], by=keys, names=["lo", *box, "hi"])
+    whole = Window.partitionBy("measure")
+    qs = qs.select(
+        F.col("measure").alias("__measure"), F.col(group).alias("__part"), "n", *box,
+        *[F.max(F.when(F.col(group).isNull(), F.col(c))).over(whole).alias(c) for c in ("lo", "hi")],
+    )
+    v, reach = F.col("__v"), F.lit(1.5) * (F.col("q3") - F.col("q1"))
+    low, high = F.col("q1") - reach, F.col("q3") + reach
+    width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
+    at = F.least(F.floor((v - F.col("lo")) / width) + 1, F.lit(bins))
+    known = ["n", *box, "lo", "hi"]
+    cells = (
+        data.join(qs, (F.col("measure") == F.col("__measure")) & F.col(group).eqNullSafe(F.col("__part")))
+        .groupBy(*keys, F.when(width > 0, at).otherwise(F.lit(1)).cast("int").alias("bin"))
+        .agg(
+            *[F.first(c).alias(c) for c in known], F.count(F.lit(1)).alias("count"),
+            F.min(F.when(v >= low, v)).alias("lower_whisker"), F.max(F.when(v <= high, v)).alias("upper_whisker"),
+            F.count_if((v < low) | (v > high)).alias("outliers"),
+        )
+    )
+    counts = F.array(*[F.coalesce(F.max(F.when(F.col("bin") == i + 1, F.col("count"))), F.lit(0)) for i in range(bins)])
+    return cells.groupBy(*keys).agg(
+        *[F.first(c).alias(c) for c in known], F.min("lower_whisker").alias("lower_whisker"),
+        F.max("upper_whisker").alias("upper_whisker"), F.sum("outliers").alias("outliers"), counts.alias("bin_counts"),
+    ).select(*keys, F.col("n").cast("long"), *box, "lower_whisker", "upper_whisker", "outliers", "lo", "hi", "bin_counts")
+
+
 def line_series(df: DataFrame, x: str, y: str) -> DataFrame:
     """Mean of ``y`` per distinct non-null ``x`` (not truncated), ordered by ``x``."""
     return (

@@ -450,3 +450,40 @@ def certification_effect(
     )
     # The test result is one row: attach it to both groups.
     return stats.crossJoin(F.broadcast(test))
+
+
+def effectiveness_by_table(rows: DataFrame, table: str) -> DataFrame:
+    """Key figures and tests of many small visit tables stacked in one, each analysed by itself.
+
+    Per value of ``table``: ``interactions``, ``found_rate``, ``mean_cycle``, ``mean_win``, ``accreditation_p`` (do
+    accredited sellers find more?), ``usage_r`` (time against cycle), ``usage_p`` (cycles above and up to the table's
+    own median time) and the ``findings`` these give. Tests without two groups to compare are NULL.
+    """
+    time, cycle = clean_double("time_spent_minutes"), clean_double("deal_cycle_days")
+    complete = time.isNotNull() & cycle.isNotNull()
+    medians = exact_quantiles(rows.where(complete), time, [0.5], by=[table], names=["__median"]).select(table, "__median")
+    found, accredited = col_ref("content_found").cast("double"), col_ref("seller_accredited")
+    groups = {
+        "accredited": F.when(accredited, found), "others": F.when(~accredited, found),
+        "high": F.when(complete & (time > F.col("__median")), cycle), "low": F.when(complete & (time <= F.col("__median")), cycle),
+    }
+    stats = rows.join(medians, table, "left").groupBy(table).agg(
+        F.count(F.lit(1)).alias("interactions"), rate("content_found").alias("found_rate"),
+        F.avg(cycle).alias("mean_cycle"), F.avg(clean_double("win_probability")).alias("mean_win"),
+        pearson(cycle, time).alias("usage_r"),
+        *[F.struct(F.nullif(F.count(y), F.lit(0)).alias("n"), F.avg(y).alias("mean"), F.var_samp(y).alias("var")).alias(g)
+          for g, y in groups.items()],
+    )
+
+    def p_value(a: str, b: str) -> Column:
+        return pooled_ttest(*[F.col(f"{g}.{f}") for g in (a, b) for f in ("n", "mean", "var")])["p_value"]
+
+    tested = stats.withColumn("accreditation_p", p_value("accredited", "others")).withColumn("usage_p", p_value("high", "low"))
+    usage = F.when(F.col("usage_r") < 0, "usage_shorter_cycles").otherwise("usage_needs_review")
+    findings = F.array_compact(F.array(
+        F.when(F.col("accreditation_p") < 0.05, "accreditation_matters"), F.when(F.col("usage_p") < 0.05, usage)
+    ))
+    return tested.select(
+        table, "interactions", "found_rate", "mean_cycle", "mean_win", "accreditation_p", "usage_r", "usage_p",
+        findings.alias("findings"),
+    )

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.operators.catalog import upsert_rows
+from tablescope.operators.effectiveness import effectiveness_by_table
+from tablescope.session import ensure_checkpoint_dir
 from tablescope.sources import exports
 from tablescope.sources.tables import read_table
 
@@ -49,6 +51,17 @@ def register_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return exports.catalog_entries(files, exports.parse_exports(files)).drop("file_id")
 
 
+def upload_effectiveness_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The effectiveness analysis of every export by itself; figures of columns that a file lacks are 0."""
+    ensure_checkpoint_dir(spark)
+    parsed = exports.parse_exports(_export_files(spark, folder)).select("file_id", "row_number", "canonical").checkpoint()
+    report = effectiveness_by_table(exports.canonical_rows(parsed), "file_id")
+    needed = {"found_rate": "content_found", "mean_cycle": "deal_cycle_days", "mean_win": "win_probability"}
+    has = parsed.where("row_number = 0").select("file_id", *[exports.supplied(c).alias(f"has_{f}") for f, c in needed.items()])
+    figures = [F.when(F.col(f"has_{c}"), F.col(c)).otherwise(0.0).alias(c) if c in needed else F.col(c) for c in report.columns]
+    return report.join(has, "file_id").select(*figures)
+
+
 def import_exports(files: DataFrame, out_path: str, mode: str = "error") -> dict[str, DataFrame]:
     """Import pipeline: parse, write the canonical rows as one Parquet table, report.
 

@@ -219,6 +219,12 @@ def box_stats(spark: SparkSession, folder: str) -> DataFrame:
     return charts.box_stats(_visits(spark, folder), "deal_cycle_days", "content_type")
 
 
+def distribution_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Histogram and box-plot figures of the main measures, overall and per region."""
+    measures = ["time_spent_minutes", "deal_value_usd", "deal_cycle_days", "win_probability"]
+    return charts.distributions(_visits(spark, folder), measures, "region")
+
+
 def line_series(spark: SparkSession, folder: str) -> DataFrame:
     """Mean time spent per interaction date."""
     return charts.line_series(_visits(spark, folder), "interaction_date", "time_spent_minutes")
@@ -586,3 +592,25 @@ def _moments(c: str, kind: str) -> str:
 
 
 MOMENT_SUMMARY_SQL = " UNION ALL ".join(_moments(c, k) for c, k in VISIT_COLUMNS)
+
+DISTRIBUTION_REPORT_SQL = """
+WITH long AS (
+  UNPIVOT (SELECT region, time_spent_minutes, deal_value_usd, deal_cycle_days, win_probability FROM content_interactions)
+  ON time_spent_minutes, deal_value_usd, deal_cycle_days, win_probability INTO NAME measure VALUE x
+), clean AS (SELECT measure, region, x FROM long WHERE NOT isnan(x)),
+span AS (SELECT measure, min(x) AS lo, max(x) AS hi FROM clean GROUP BY 1),
+parts AS (SELECT measure, NULL AS region, x FROM clean UNION ALL SELECT measure, region, x FROM clean WHERE region IS NOT NULL),
+box AS (
+  SELECT measure, region, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3
+  FROM parts GROUP BY 1, 2
+), placed AS (
+  SELECT p.measure, p.region, x, n, q1, median, q3, lo, hi, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high,
+         CASE WHEN lo = hi THEN 1 ELSE least(floor((x - lo) / ((hi - lo) / 20)) + 1, 20) END AS bin
+  FROM parts p JOIN box b ON p.measure = b.measure AND p.region IS NOT DISTINCT FROM b.region JOIN span s ON s.measure = p.measure
+)
+SELECT measure, region, any_value(n)::BIGINT AS n, any_value(q1) AS q1, any_value(median) AS median, any_value(q3) AS q3,
+       min(x) FILTER (x >= low) AS lower_whisker, max(x) FILTER (x <= high) AS upper_whisker,
+       count(*) FILTER (x < low OR x > high) AS outliers, any_value(lo) AS lo, any_value(hi) AS hi,
+       list_transform(range(1, 21), lambda i: len(list_filter(list(bin), lambda b: b = i))) AS bin_counts
+FROM placed GROUP BY 1, 2
+"""

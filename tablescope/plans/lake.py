@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.operators import crossdata, trends
+from tablescope.operators import crossdata, sampling, trends
+from tablescope.session import shared_dir
 from tablescope.sources.tables import read_table
 
 COLLECTION = ("content_interactions", "course_completions", "support_tickets", "deals")
@@ -60,6 +63,15 @@ def cross_dataset_findings(spark: SparkSession, folder: str) -> DataFrame:
     return crossdata.cross_dataset_findings(spark, collection(spark, folder))
 
 
+def table_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """A representative sample of every dataset, written to the shared folder, and what each holds."""
+    parts = [
+        sampling.exploration_sample(df, shared_dir(spark, f"sample-{name}")).select(F.lit(name).alias("dataset"), "*")
+        for name, df in collection(spark, folder).items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _interaction_series(spark: SparkSession, folder: str, value: Column | str) -> DataFrame:
     return crossdata.positional_series(
         read_table(spark, folder, "content_interactions"), value, ["interaction_id", "ingested_at"], "interaction_id"

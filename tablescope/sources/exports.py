@@ -191,6 +191,10 @@ def resolve_headers(headers: list[str]) -> tuple[list[str], list[int | None]]:
     return standard, sources
 
 
+#: Parsed rows that a task hands over at once.
+ROWS_AT_ONCE = 10_000
+
+
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = {"file_id": [], "row_number": [], "headers": [], "fields": [], "canonical": [], "error": []}
@@ -221,6 +225,10 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for n, r in enumerate(rows, start=1):
                 picked = [r[i] if i is not None and i < len(r) else None for i in sources]
                 emit(file_id, n, fields=list(r), canonical=picked)
+                if len(out["file_id"]) >= ROWS_AT_ONCE:
+                    yield pd.DataFrame(out)
+                    for column in out.values():
+                        column.clear()
         yield pd.DataFrame(out)
 
 
@@ -267,6 +275,11 @@ def _field(name: str) -> Column:
     return F.element_at(F.col("canonical"), _position(name))
 
 
+def supplied(name: str) -> Column:
+    """On a file's header row: does any of its headers supply this canonical column?"""
+    return _field(name).isNotNull()
+
+
 def canonical_rows(parsed: DataFrame) -> DataFrame:
     """Typed canonical interaction rows, one per data row of every parsed file (a projection)."""
     cols = [F.col("file_id"), F.col("row_number")]
