@@ -1,13 +1,17 @@
 """Near-duplicate vectors by nearest-neighbour descent.
 
-Each vector keeps a short list of its nearest neighbours, found at first among
+Each vector keeps short lists of its nearest neighbours, found at first among
 vectors on the same side of random planes. Then every vector brings its own
 neighbours and those it is a neighbour of together, and they compare themselves
-with each other. An audit compares some vectors with all others; as long as it
-finds a link that the graph lacks, lists are made longer and the descent goes on.
+with each other, until the lists hardly change.
 
-Where all of a vector's neighbours are close, its list cannot hold all its links.
-The lists of such groups are enlarged to the whole group, compared in tiles.
+Vectors found to be linked form a group at once, whatever the lists hold. One list
+is for neighbours inside the own group and one for those outside, so that a large
+group cannot fill the lists of its members and hide their links to others. At the
+end, the links within each group are counted by comparing the whole group in tiles.
+
+An audit compares some vectors with all others; as long as it finds links that
+join different groups, lists are made longer and the descent goes on.
 """
 
 from __future__ import annotations
@@ -26,8 +30,11 @@ ship(__name__)
 #: Vectors that a task compares with each other at once.
 BLOCK = 512
 TILE = 2048
+#: An audit takes at least ``PROBES`` vectors, and in large tables ten times the square root of their number.
 PROBES = 1000
-_LINKS = "id long, other long, likeness double"
+#: The descent ends when a round renews less than this share of the lists.
+SETTLED = 0.05
+_FOUND = "id long, other long, likeness double, inside boolean"
 
 
 def unit(vectors: list) -> np.ndarray:
@@ -37,54 +44,82 @@ def unit(vectors: list) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def nearest(ids: np.ndarray, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each vector, its ``count`` nearest among the others: (id, other, likeness)."""
+def _merged(groups: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """The smallest group that each vector reaches by links and common groups."""
+    _, number = np.unique(groups, return_inverse=True)
+    while True:
+        reached = np.where(linked, groups[None, :], groups[:, None]).min(axis=1)
+        least = np.full(number.max() + 1, np.iinfo(np.int64).max)
+        np.minimum.at(least, number, reached)
+        if (least[number] == groups).all():
+            return groups
+        groups = least[number]
+
+
+def nearest(ids: np.ndarray, groups: np.ndarray, vectors: np.ndarray, count: int, threshold: float) -> list[tuple]:
+    """For each vector, its ``count`` nearest outside and inside its group: columns (id, other, likeness, inside).
+
+    Where links join groups, there are also rows (group, smaller group) with a likeness of NaN.
+    """
     likeness = vectors @ vectors.T
-    np.fill_diagonal(likeness, -2)
+    linked = likeness >= threshold - 1e-12
+    same = groups[:, None] == groups[None, :]
+    parts = []
+    if (linked & ~same).any():
+        merged = _merged(groups, linked)
+        pairs = np.unique(np.c_[groups, merged][groups != merged], axis=0)
+        parts.append((pairs[:, 0], pairs[:, 1], np.full(len(pairs), np.nan), np.ones(len(pairs), bool)))
+        same = merged[:, None] == merged[None, :]
     count = min(count, len(ids) - 1)
-    if count < 1:
-        return ids[:0], ids[:0], np.zeros(0)
-    best = np.argpartition(-likeness, count - 1, axis=1)[:, :count]
-    return np.repeat(ids, count), ids[best].ravel(), np.take_along_axis(likeness, best, axis=1).ravel()
-
+    np.fill_diagonal(likeness, -2)
+    for inside in (False, True):
+        if inside and same.sum() == len(ids):
+            break
+        some = np.where(same == inside, likeness, -2)
+        best = np.argpartition(-some, count - 1, axis=1)[:, :count]
+        value = np.take_along_axis(some, best, axis=1)
+        row, place = np.nonzero(value > -2)
+        parts.append((ids[row], ids[best[row, place]], value[row, place], np.full(len(row), inside)))
+    return parts
 
-def _link_batch(parts: list) -> pa.RecordBatch:
-    columns = [np.concatenate([p[k] for p in parts]) if parts else np.zeros(0, t) for k, t in enumerate((np.int64, np.int64, float))]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "other", "likeness"])
 
+def _within_blocks(count: int, threshold: float, most: int | None = None):
+    """Compare the vectors of each (block, tile) in sorted rows (block, tile, id, component, v).
 
-def _within_blocks(count: int):
-    """Compare the vectors of each ``block`` in sorted rows (block, id, v), ``BLOCK`` at a time."""
+    With ``most``, only so many vectors that follow each other are compared at once.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
             table = table if rest is None else pa.concat_tables([rest, table])
-            names = table.column("block").to_numpy()
-            cuts = np.r_[0, np.flatnonzero(np.diff(names)) + 1].tolist()
-            yield _compared(table, cuts[:-1], cuts[1:], count)
+            block, tile = table.column("block").to_numpy(), table.column("tile").to_numpy()
+            cuts = np.r_[0, np.flatnonzero((np.diff(block) != 0) | (np.diff(tile) != 0)) + 1].tolist()
+            yield _compared(table, cuts[:-1], cuts[1:], count, threshold, most)
             rest = table.slice(cuts[-1]).combine_chunks()
-            if len(rest) >= 2 * BLOCK:
-                whole = len(rest) // BLOCK * BLOCK - BLOCK
-                yield _compared(rest, [0], [whole], count)
+            if most and len(rest) >= 2 * most:
+                whole = len(rest) // most * most - most
+                yield _compared(rest, [0], [whole], count, threshold, most)
                 rest = rest.slice(whole)
         if rest is not None:
-            yield _compared(rest, [0], [len(rest)], count)
+            yield _compared(rest, [0], [len(rest)], count, threshold, most)
 
     return run
 
 
-def _compared(table: pa.Table, starts: list[int], ends: list[int], count: int) -> pa.RecordBatch:
-    parts = []
+def _compared(table: pa.Table, starts: list[int], ends: list[int], count: int, threshold: float, most: int | None) -> pa.RecordBatch:
+    parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0, bool))]
     if starts:
-        ids, vectors = table.column("id").to_numpy(), table.column("v").combine_chunks()
+        ids, groups, vectors = table.column("id").to_numpy(), table.column("component").to_numpy(), table.column("v").combine_chunks()
         for a, b in zip(starts, ends):
-            for k in range(a, b, BLOCK):
-                end = min(k + BLOCK, b)
+            for k in range(a, b, most or b - a):
+                end = min(k + (most or b - a), b)
                 if end - k > 1:
-                    parts.append(nearest(ids[k:end], unit(vectors.slice(k, end - k).flatten().to_numpy().reshape(end - k, -1)), count))
-    return _link_batch(parts)
+                    rows = unit(vectors.slice(k, end - k).flatten().to_numpy().reshape(end - k, -1))
+                    parts += nearest(ids[k:end], groups[k:end], rows, count, threshold)
+    columns = [pa.array(np.concatenate(c)) for c in zip(*parts)]
+    return pa.RecordBatch.from_arrays(columns, names=["id", "other", "likeness", "inside"])
 
 
 def _sides(tables: int, dimension: int, batch: np.ndarray) -> np.ndarray:
@@ -103,34 +138,78 @@ def _coded(tables: int):
     return run
 
 
-def _first_lists(points: DataFrame, count: int, tables: int) -> DataFrame:
+def _first_compared(points: DataFrame, count: int, tables: int, threshold: float) -> DataFrame:
     codes = saved(points.select("id", "v").mapInArrow(_coded(tables), "id long, codes array<long>"), "sides")
     rows = points.join(codes, "id").select("id", "v", F.posexplode("codes").alias("table", "code"))
     keys = [F.size("v"), "table", "code", "id"]
     ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    return ordered.select((F.size("v") * tables + F.col("table")).cast("long").alias("block"), "id", "v").mapInArrow(
-        _within_blocks(count), _LINKS
+    block = (F.size("v") * tables + F.col("table")).cast("long").alias("block")
+    return ordered.select(block, F.lit(0).alias("tile"), "id", F.col("id").alias("component"), "v").mapInArrow(
+        _within_blocks(count, threshold, BLOCK), _FOUND
     )
 
 
-def _shortest(links: DataFrame, count: int) -> DataFrame:
-    order = Window.partitionBy("id").orderBy(F.desc("likeness"), "other")
-    distinct = links.groupBy("id", "other").agg(F.max("likeness").alias("likeness"))
-    return distinct.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= count).drop("place")
+def _met(lists: DataFrame) -> DataFrame:
+    """(block, tile, id): the neighbours of each vector, in either direction. Any two of them share a tile."""
+    there, back = lists.select(F.col("id").alias("block"), F.col("other").alias("id")), lists.select(F.col("other").alias("block"), "id")
+    met = there.unionByName(back).distinct()
+    parts = F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts")
+    large = met.groupBy("block").agg(parts).filter("parts > 1")
+    met = met.join(large, "block", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    part, other = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    met = met.select("block", "id", "parts", part.alias("part"), other.alias("with"))
+    return met.select("block", (F.least("part", "with") * F.col("parts") + F.greatest("part", "with")).alias("tile"), "id")
 
 
-def _descend(points: DataFrame, lists: DataFrame, count: int) -> DataFrame:
+def _descend(points: DataFrame, groups: DataFrame, lists: DataFrame, count: int, threshold: float) -> DataFrame:
     """One round: the neighbours of each vector, in either direction, are compared with each other."""
-    there, back = lists.select(F.col("id").alias("block"), F.col("other").alias("id")), lists.select(F.col("other").alias("block"), "id")
-    met = there.unionByName(back).distinct().join(points.select("id", "v"), "id")
-    met = met.repartition("block", F.pmod(F.xxhash64("id"), F.lit(4))).sortWithinPartitions("block")
-    found = met.select("block", "id", "v").mapInArrow(_within_blocks(count), _LINKS)
-    return _shortest(lists.unionByName(found), count)
+    met = _met(lists).join(points.join(groups, "id").select("id", "component", "v"), "id")
+    met = met.repartition("block", "tile").sortWithinPartitions("block", "tile")
+    return met.select("block", "tile", "id", "component", "v").mapInArrow(_within_blocks(count, threshold), _FOUND)
+
 
+def _shortest(found: DataFrame, lists: DataFrame | None, count: int) -> DataFrame:
+    """The nearest of ``lists`` and ``found``, inside and outside the group, and all rows that join groups."""
+    found = found.withColumn("fresh", F.lit(True))
+    rows = found if lists is None else found.unionByName(lists.withColumn("fresh", F.lit(False)))
+    distinct = rows.groupBy("id", "other", F.isnan("likeness").alias("joins")).agg(
+        F.max("likeness").alias("likeness"), F.max("inside").alias("inside"), F.min("fresh").alias("fresh")
+    )
+    order = Window.partitionBy("id", "inside", "joins").orderBy(F.desc("likeness"), "other")
+    return distinct.withColumn("place", F.row_number().over(order)).filter(F.col("joins") | (F.col("place") <= count)).drop("place")
 
-def _audit(points: DataFrame, groups: DataFrame, threshold: float) -> int:
-    """How many links of ``PROBES`` vectors, compared with all others, join different groups."""
-    chosen = points.join(groups, "id").orderBy(F.xxhash64("id"), "id").limit(PROBES).select("id", "component", "v").collect()
+
+def _joined(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``groups`` after those in ``pairs`` (a, b) have become one."""
+    merged = connected_components(pairs).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    return saved(groups.join(merged, "component", "left").select("id", F.coalesce("whole", "component").alias("component")), "vector-groups")
+
+
+def _settled(points: DataFrame, groups: DataFrame, lists: DataFrame | None, count: int, tables: int, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Rounds of descent until the lists hardly change and no groups are joined: (groups, lists)."""
+    while True:
+        if lists is None:
+            found = _first_compared(points, count, tables, threshold)
+        else:
+            found = _descend(points, groups, lists, count, threshold)
+        first, rows = lists is None, saved(_shortest(found, lists, count), "neighbours")
+        lists = rows.filter("not joins").select("id", "other", "likeness", "inside")
+        joins, fresh, total = rows.agg(
+            F.count_if("joins"), F.count_if(F.col("fresh") & ~F.col("joins")), F.count_if(~F.col("joins"))
+        ).first()
+        if joins:
+            groups = _joined(groups, rows.filter("joins").select(F.col("id").alias("a"), F.col("other").alias("b")))
+            of_other = groups.select(F.col("id").alias("other"), F.col("component").alias("theirs"))
+            lists = lists.join(groups, "id").join(of_other, "other").select("id", "other", "likeness", F.expr("component = theirs").alias("inside"))
+        elif not first and fresh <= SETTLED * total or not total:
+            return groups, lists
+
+
+def _audit(points: DataFrame, groups: DataFrame, threshold: float) -> list:
+    """Pairs (a, b) of different groups joined by links of some vectors, which are compared with all others."""
+    joined = points.join(groups, "id").select("id", "component", "v")
+    probes = max(PROBES, int(10 * points.count() ** 0.5))
+    chosen = joined.orderBy(F.xxhash64("id"), "id").limit(probes).select("component", "v").collect()
     by_size: dict[int, list] = {}
     for r in chosen:
         by_size.setdefault(len(r["v"]), []).append(r)
@@ -138,19 +217,20 @@ def _audit(points: DataFrame, groups: DataFrame, threshold: float) -> int:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            missed = 0
-            vectors, component = batch.column("v").to_pylist(), batch.column("component").to_numpy()
-            sizes = np.array([len(v) for v in vectors])
+            missed = [np.zeros((0, 2), np.int64)]
+            vectors, component = batch.column("v"), batch.column("component").to_numpy()
+            sizes = vectors.value_lengths().to_numpy()
             for n, (rows, own) in probes.items():
                 these = np.flatnonzero(sizes == n)
-                for k in range(0, len(these), 4096):
-                    some = these[k : k + 4096]
-                    linked = unit([vectors[i] for i in some]) @ rows.T >= threshold
-                    missed += int((linked & (component[some][:, None] != own[None, :])).sum())
-            yield pa.RecordBatch.from_pydict({"missed": pa.array([missed], pa.int64())})
+                for k in range(0, len(these), 1024):
+                    some = these[k : k + 1024]
+                    likeness = unit(vectors.take(pa.array(some)).flatten().to_numpy().reshape(len(some), n)) @ rows.T
+                    a, b = np.nonzero((likeness >= threshold) & (component[some][:, None] != own[None, :]))
+                    missed.append(np.unique(np.c_[component[some][a], own[b]], axis=0))
+            pairs = np.concatenate(missed)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
-    joined = points.join(groups, "id").select("component", "v")
-    return joined.mapInArrow(run, "missed long").agg(F.sum("missed")).first()[0] or 0
+    return joined.select("component", "v").mapInArrow(run, "a long, b long").distinct().collect()
 
 
 def _counted(threshold: float):
@@ -200,14 +280,13 @@ def near_duplicate_vectors(
     )
     named = rows.filter("v is not null").groupBy("v").agg(F.min("vec").alias("least"), F.count(F.lit(1)).alias("copies"))
     points = saved(named.select(F.coalesce("least", F.lit(2**63 - 1)).alias("id"), "copies", "v"), "vectors")
-    lists = saved(_shortest(_first_lists(points, neighbours, tables), neighbours), "neighbours")
+    groups, lists = points.select("id", F.col("id").alias("component")), None
     while True:
-        lists = saved(_descend(points, lists, neighbours), "neighbours")
-        close = lists.filter(F.col("likeness") >= threshold - 1e-12).select(F.col("id").alias("a"), F.col("other").alias("b"))
-        linked = connected_components(close).withColumnRenamed("node", "id")
-        groups = saved(points.select("id").join(linked, "id", "left").select("id", F.coalesce("component", "id").alias("component")), "vector-groups")
-        if not _audit(points, groups, threshold):
+        groups, lists = _settled(points, groups, lists, neighbours, tables, threshold)
+        missed = _audit(points, groups, threshold)
+        if not missed:
             break
+        groups = _joined(groups, points.sparkSession.createDataFrame(missed, "a long, b long"))
         neighbours *= 2
     counted = groups.join(_all_links(points, groups, threshold), "id", "left").join(points, "id").select(
         "v", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from tablescope.llm import vectors
 
@@ -37,6 +38,33 @@ def test_links_and_groups_match_all_pairs(spark, monkeypatch):
     assert got == all_pairs(rows)
 
 
+@pytest.mark.parametrize("block", [512, 8])
+def test_all_neighbours_of_a_vector_meet(spark, monkeypatch, block):
+    monkeypatch.setattr(vectors, "BLOCK", block)
+    points = spark.createDataFrame([(i, np.eye(40)[i // 2 * 2].tolist()) for i in range(40)], "id long, v array<double>")
+    lists = spark.createDataFrame([(100, i) for i in range(40)], "id long, other long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = vectors._descend(points, points.selectExpr("id", "id as component"), lists, 8, 0.95).filter("isnan(likeness)")
+        assert {(r["id"], r["other"]) for r in found.collect()} == {(i + 1, i) for i in range(0, 40, 2)}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_large_groups_joined_by_weak_links_are_one_without_an_audit(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "_audit", lambda *_: 0)
+    rng = np.random.default_rng(5)
+    values = []
+    for _ in range(20):
+        centre, aside = np.linalg.qr(rng.normal(size=(32, 2)))[0].T
+        for angle in (0, np.arccos(0.96)):  # two tight groups, with a cosine of about 0.96 between them
+            values += [np.cos(angle) * centre + np.sin(angle) * aside + rng.normal(size=32) * 0.001 for _ in range(15)]
+    rows = [(i, v.tolist()) for i, v in enumerate(values)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r[0]: tuple(r)[1:] for r in vectors.near_duplicate_vectors(table).collect()}
+    assert got == all_pairs(rows) and len({v[1] for v in got.values()}) == 20
+
+
 def test_empty_table_and_null_ids(spark):
     table = spark.createDataFrame([(None, [1.0, 0.0]), (5, [1.0, 0.01]), (5, [1.0, 0.01])], "vec_id long, embedding array<float>")
     got = sorted((tuple(r) for r in vectors.near_duplicate_vectors(table).collect()), key=str)
