@@ -47,10 +47,39 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weight[rows].sum() + pairs, -30, 30))))
 
 
+def _telling_pairs(rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, some: np.ndarray) -> np.ndarray:
+    """Those of ``some`` terms that, with another one, say more or less about the label than both do apart.
+
+    For each pair, the share of positive texts with both, one or none of its terms is compared with a sum of two effects.
+    """
+    place = np.full(TERMS, -1)
+    place[some] = np.arange(len(some))
+    inside = place[columns] >= 0
+    has = np.zeros((len(labels), len(some)), np.float32)
+    has[rows[inside], place[columns[inside]]] = 1
+    total, positive, share = has.sum(axis=0), labels.astype(np.float32) @ has, labels.mean()
+    telling = np.zeros(len(some), bool)
+    for k in range(0, len(some), 256):
+        part = has[:, k : k + 256].T
+        both, one, other = part @ has, total[k : k + 256, None], total[None, :]
+        both_positive, one_positive, other_positive = (part * labels.astype(np.float32)) @ has, positive[k : k + 256, None], positive[None, :]
+        texts = (both, one - both, other - both, len(labels) - one - other + both)
+        toxic = (both_positive, one_positive - both_positive, other_positive - both_positive, labels.sum() - one_positive - other_positive + both_positive)
+        known = np.minimum.reduce(texts) >= 3
+        rate = [t / np.maximum(n, 1) for t, n in zip(toxic, texts)]
+        noise = share * (1 - share) * sum(1 / np.maximum(n, 1) for n in texts)
+        # Among millions of pairs, chance alone hardly passes 30.
+        telling[k : k + 256] = (known & ((rate[0] - rate[1] - rate[2] + rate[3]) ** 2 > 30 * np.maximum(noise, 1e-9))).any(axis=1)
+    return some[telling]
+
+
 def fit(
     found: list[np.ndarray], labels: np.ndarray, size: int = 4, most_terms: int = 4096, epochs: int = 300, rate: float = 0.1
 ) -> FactorizationMachine:
-    """Fit by gradient descent on the logistic loss, over the terms that go most clearly with one of the labels."""
+    """Fit by gradient descent on the logistic loss, over the terms that go most clearly with one of the labels.
+
+    Terms that do so only together with another one are taken as well, from the ``most_terms`` most frequent.
+    """
     labels = labels.astype(np.float64)
     rows = np.repeat(np.arange(len(found)), [len(x) for x in found])
     columns = np.concatenate(found).astype(np.int64) if found else np.zeros(0, np.int64)
@@ -58,7 +87,10 @@ def fit(
     share = labels.mean()
     surprise = (positive - total * share) ** 2 / np.maximum(total * share * (1 - share), 1e-9)
     chosen = np.argsort(-surprise, kind="stable")[:most_terms]
-    chosen = np.sort(chosen[(surprise[chosen] > 12) & (total[chosen] >= 3)])
+    chosen = chosen[(surprise[chosen] > 12) & (total[chosen] >= 3)]
+    frequent = np.argsort(-total, kind="stable")[:most_terms]
+    frequent = np.union1d(chosen, frequent[total[frequent] >= 3])
+    chosen = np.union1d(chosen, _telling_pairs(rows, columns, labels, frequent))
     slot = np.full(TERMS, len(chosen), np.int32)
     slot[chosen] = np.arange(len(chosen))
     inside = slot[columns] < len(chosen)

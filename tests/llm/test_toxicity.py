@@ -19,8 +19,9 @@ def test_pairs_of_terms_count():
         texts.append(" ".join([*words, *rng.choices("abcdefgh", k=4)]).encode())
         labels.append(len(words) != 1)  # no sum of single weights separates these
     found = [toxicity.terms(t) for t in texts]
-    found_wide = toxicity.fit(found, np.array(labels), epochs=1)
-    assert len(found_wide.weight) >= 1
+    model = toxicity.fit(found, np.array(labels))
+    right = [(model.score(x) > 0.5) == label for x, label in zip(found, labels)]
+    assert sum(right) > 0.98 * len(right)
     both = [rng.random() < 0.5 for _ in range(1500)]
     texts = [(b"zurk plomi x" if b else rng.choice([b"zurk x", b"plomi x", b"x"])) for b in both]
     model = toxicity.fit([toxicity.terms(t) for t in texts], np.array(both))
