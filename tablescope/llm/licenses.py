@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,21 +14,52 @@ from tablescope.llm.workspace import ship
 
 ship(__name__)
 
-#: Common notices by SPDX name; a name may have several.
+#: Common notices by SPDX name; a name may have several. After the text come the words that tell the license from
+#: similar ones: each of these phrases must be there as it is, with no word left out or put between.
 NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0'),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Licensed under the MIT License"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0", "Apache License", "2.0"),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0', "Apache License", "Version 2.0"),
+    ("MIT", "Released under the MIT License", "MIT License"),
+    ("MIT", "Licensed under the MIT License", "MIT License"),
     ("MIT", 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software'),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3", "GNU General Public License", "3"),
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License", "GNU General Public License", "version 3"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License", "2.0"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1", "Mozilla Public License", "1.1"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain", "unencumbered"),
+    ("CC0-1.0", "Licensed under CC0 1.0", "CC0"),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work", "waived all copyright"),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+]
+for _name, _title, _version in [
+    ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"), ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"),
+]:
+    _license = f"GNU {_title} Public License"
+    NOTICES += [
+        (_name, f"This work is licensed under the {_license}, version {_version}", _license, _version),
+        (_name, f"Licensed under the {_license}, version {_version}", _license, _version),
+        (_name, f"Licensed under the {_license} v{_version}", _license, f"v{_version}"),
+        (_name, f"This program is free software: you can redistribute it and/or modify it under the terms of the {_license} as published by the Free Software Foundation, either version {_version} of the License", _license, f"version {_version}"),
+    ]
+for _short, _long in [
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-ND", "Attribution-NoDerivs"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivs"),
+]:
+    for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        for _license in (f"CC {_short} {_version}", f"Creative Commons {_long} {_version}"):
+            NOTICES.append((f"CC-{_short}-{_version}", f"Licensed under {_license}", _license))
+#: The clauses of the BSD licenses, each license being the one before it and more.
+_BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+_ADVERTISING = " 3. All advertising materials mentioning features or use of this software must display the following acknowledgement: This product includes software developed by the organization."
+_NAMES = " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"
+NOTICES += [
+    ("BSD-2-Clause", _BSD, "Redistributions in binary form"),
+    ("BSD-3-Clause", _BSD + " 3." + _NAMES, "endorse or promote products"),
+    ("BSD-4-Clause", _BSD + _ADVERTISING + " 4." + _NAMES, "All advertising materials", "endorse or promote products"),
 ]
 GRAM, WINDOW, BAND = 3, 2, 8
 _WORD = re.compile(rb"[a-z0-9]+")
@@ -79,16 +110,22 @@ def align(template: list[int], words: list[int], diagonal: int) -> tuple[int, in
 class LicenseScanner:
     """An inverted index from fingerprints to places in the templates."""
 
-    def __init__(self, notices: list[tuple[str, str]], least: float):
-        split = [_WORD.findall(text.lower().encode()) for _, text in notices]
-        self.least, self.names = least, [name for name, _ in notices]
+    def __init__(self, notices: list[tuple[str, ...]], least: float):
+        notices = list(dict.fromkeys(notices))
+        split = [_WORD.findall(text.lower().encode()) for _, text, *_ in notices]
+        self.least, self.names = least, [name for name, *_ in notices]
         self.number = {w: k + 1 for k, w in enumerate(dict.fromkeys(w for words in split for w in words))}
         self.templates = [[self.number[w] for w in words] for words in split]
+        self.phrases = [[self._line(self.number[w] for w in _WORD.findall(p.lower().encode())) for p in phrases] for _, _, *phrases in notices]
         self.index = defaultdict(list)
         for t, words in enumerate(self.templates):
             for place, mark in winnowed(np.array(words, np.int64)).items():
                 self.index[mark].append((t, place))
 
+    @staticmethod
+    def _line(words: Iterable[int]) -> str:
+        return f" {' '.join(map(str, words))} "
+
     def find(self, text: bytes) -> list[tuple[str, float, int, int]]:
         """(license, coverage, start, end) of each notice, as byte positions; of overlapping ones the longest."""
         lower = text.lower()
@@ -105,10 +142,13 @@ class LicenseScanner:
                 if last is None or diagonal - last > BAND // 2:
                     a = max(0, diagonal - BAND)
                     near = words[a : diagonal + len(self.templates[t]) + BAND].tolist()
+                    last, line = diagonal, self._line(near)
+                    if not all(p in line for p in self.phrases[t]):
+                        continue
                     matched, start, end = align(self.templates[t], near, diagonal - a)
-                    if matched >= self.least * len(self.templates[t]):
+                    line = self._line(near[start:end])
+                    if matched >= self.least * len(self.templates[t]) and all(p in line for p in self.phrases[t]):
                         found.append((matched, matched / len(self.templates[t]), a + start, a + end, self.names[t]))
-                    last = diagonal
         taken: list[tuple] = []
         for match in sorted(found, key=lambda m: (-m[0], -m[1], m[2], m[4])):
             if all(match[3] <= other[2] or match[2] >= other[3] for other in taken):
@@ -118,11 +158,12 @@ class LicenseScanner:
 
 
 def find_licenses(
-    docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, notices: list[tuple[str, ...]] = NOTICES, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """License notices in every whole text: one row each with ``license``, ``coverage``, and byte positions ``start``, ``end``.
 
-    ``notices`` are (name, text) templates; a notice counts when ``least`` of its template's words match in order.
+    ``notices`` are templates (name, text, phrase, ...); a notice counts when ``least`` of its template's words match in
+    order and all its phrases are there word for word. "BSD" is a notice that breaks off before its clauses.
     Texts without a notice, null texts among them, give no row. Null and repeated ids are returned as they are.
     """
     kind = "id long, license string, coverage double, start int, end int"
