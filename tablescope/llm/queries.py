@@ -1,4 +1,4 @@
-"""Ready-made corpus jobs ``(spark, folder) -> DataFrame`` over the tables ``documents``, ``embeddings`` and ``labels``."""
+"""Ready-made corpus jobs ``(spark, folder) -> DataFrame`` over the tables ``documents``, ``embeddings``, ``labels`` and ``pages``."""
 
 from __future__ import annotations
 
@@ -6,12 +6,21 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tablescope.llm import exact, language, licenses, packing, pieces, repeats, simhash, tokens, toxicity, vectors
+from tablescope.llm import clusters, exact, language, licenses, packing, pieces, repeats, simhash, tokens, toxicity, urls, vectors
 from tablescope.sources.tables import read_table
 
 #: Bytes in a training sequence, each document followed by one end mark.
 SEQUENCE = 8192
 PACKED_LENGTH = "octet_length(coalesce(text, '')) + 1"
+#: (verdict, host, start of the path): all of .com but the English pages of example.com, which only www may serve, and no
+#: Spanish or French pages of .net.
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
 TEXT_CLUSTER = "xxhash64(regexp_replace(text, '[ \\\\x09-\\\\x0D]+', ' '))"
 
 
@@ -88,3 +97,20 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings with a cosine of 0.95 or more to others, and their groups."""
     return vectors.near_duplicate_vectors(read_table(spark, folder, "embeddings"), threshold=0.95)
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, with the figures of that cluster and a digest of its centroid."""
+    members, groups = clusters.cluster_vectors(read_table(spark, folder, "embeddings"), clusters=40, rounds=5, dimension=64)
+    total = groups.agg(F.sum("inertia").alias("inertia"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    groups = groups.select("cluster", F.col("inertia").alias("cluster_inertia"), digest).crossJoin(total)
+    # One row per cluster on the right.
+    return members.join(F.broadcast(groups), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages may be fetched, by the rules for hosts and paths and by what these rules teach about other addresses."""
+    return urls.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
