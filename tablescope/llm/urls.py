@@ -21,6 +21,8 @@ from tablescope.llm.workspace import saved
 
 #: (verdict, host, start of the path)
 Rule = tuple[str, str, str]
+#: Places over which the addresses with equal tokens are dealt.
+SPREAD = 32
 _VERDICT = "verdict="
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -112,6 +114,9 @@ def judge_urls(
     known = F.when(F.col("fit").isNull(), F.array_sort(F.array_intersect("tokens", "telling"))).alias("known")
     judged = judged.crossJoin(F.broadcast(telling)).select("id", "host", "path", "fit", known)
     told = _told(judged.filter("size(known) > 0").select("known").distinct(), mined)
-    return judged.join(told, "known", "left").select(
+    # Most addresses may share one set of tokens, or need none: each set is matched in SPREAD places.
+    part = F.pmod(F.xxhash64("id", "path"), F.lit(SPREAD)).alias("part")
+    told = told.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))).alias("part"))
+    return judged.select("*", part).join(told, ["known", "part"], "left").select(
         F.col("id").alias(id_col), "host", "path", "fit.rule", F.coalesce("fit.verdict", "told", F.lit(otherwise)).alias("verdict")
     )
