@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from tablescope.llm.workspace import ship
 
@@ -88,8 +88,9 @@ def train(
 ) -> LanguageModel:
     """Learn from at most ``per_language`` texts of each language, picked by a hash of their id.
 
-    Rows without id, text or language are passed over. What comes to the driver is a bit per hashed n-gram (4 KB) for
-    each picked text, however long the text.
+    Rows without id, text or language are passed over, and of rows with one id all may be taken. Without any labelled
+    text the model knows no language and finds every text to be ``und``. What comes to the driver is a bit per hashed
+    n-gram (4 KB) for each picked text, however long the text.
     """
     known = labelled.dropna(subset=[id_col, text_col, lang_col])
     order = F.row_number().over(Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col))
@@ -99,7 +100,7 @@ def train(
         _presence_rows, "lang string, found binary"
     ).collect()
     if not rows:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], np.zeros(0, np.int64), np.zeros((0, 0), np.float32), np.zeros((0, 0)))
     rows.sort(key=lambda r: (r["lang"], r["found"]))
     found = np.stack([np.unpackbits(np.frombuffer(r["found"], np.uint8)).astype(bool) for r in rows])
     return fit(found, [r["lang"] for r in rows], landmarks)
@@ -110,15 +111,14 @@ def _predict(model: LanguageModel):
         for batch in batches:
             for k in range(0, batch.num_rows, _BATCH):
                 part = batch.slice(k, _BATCH)
-                found = np.stack([presence(t) for t in part.column("data").to_pylist()])
-                scores = model.scores(found)
                 readable = part.column("readable").to_numpy(zero_copy_only=False)
-                names = np.where(readable, np.array(model.languages, object)[scores.argmax(axis=1)], UNKNOWN)
-                best = np.where(readable, scores.max(axis=1), 0.0)
-                others = [n for n in part.schema.names if n not in ("data", "readable")]
+                names, best = np.full(len(part), UNKNOWN, object), np.zeros(len(part))
+                if model.languages:
+                    scores = model.scores(np.stack([presence(t) for t in part.column("data").to_pylist()]))
+                    names = np.where(readable, np.array(model.languages, object)[scores.argmax(axis=1)], UNKNOWN)
+                    best = np.where(readable, scores.max(axis=1), 0.0)
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(n) for n in others), pa.array(names, pa.string()), pa.array(best, pa.float64())],
-                    names=[*others, "lang_pred", "score"],
+                    [part.column("row"), pa.array(names, pa.string()), pa.array(best, pa.float64())], names=["row", "lang_pred", "score"]
                 )
 
     return run
@@ -127,9 +127,12 @@ def _predict(model: LanguageModel):
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", keep: list[Column | str] = ("doc_id",)) -> DataFrame:
     """``keep`` columns of every row, with ``lang_pred`` and ``score`` (0 to 1) from its whole text alone.
 
-    Texts that are null or have no letter get ``und`` and score 0.
+    Texts that are null or have no letter get ``und`` and score 0. Columns to keep that are called ``lang_pred`` or
+    ``score`` give way to the new ones; keep them in a struct if they matter.
     """
     readable = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("readable")
-    given = docs.select(*keep, readable, F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("data"))
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in given.schema if f.name not in ("data", "readable"))
-    return given.mapInArrow(_predict(model), f"{kinds}, lang_pred string, score double")
+    row = F.struct(*keep).alias("row")
+    given = docs.select(row, readable, F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("data"))
+    found = given.mapInArrow(_predict(model), T.StructType([given.schema["row"]]).add("lang_pred", "string").add("score", "double"))
+    kept = [c for c in given.schema["row"].dataType.names if c not in ("lang_pred", "score")]
+    return found.select(*(F.col("row").getField(c).alias(c) for c in kept), "lang_pred", "score")

@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from tablescope.llm.workspace import saved, ship
 
@@ -211,7 +211,8 @@ def without_repeats(
     by_document = spans.groupBy("id", "rev").agg(F.collect_set(F.struct("lo", "hi")).alias("spans"))
     joined = _keyed(docs, id_col, text_col, carry).join(by_document, ["id", "rev"], "left")
     given = joined.select(*(["carried"] if carry else []), "id", F.octet_length("data").cast("long").alias("n_bytes"), "data", "spans")
-    kinds = [f"{f.name} {f.dataType.simpleString()}" for f in given.schema if f.name not in ("data", "spans")]
-    cut = given.mapInArrow(_cut(length), ", ".join([*kinds, "kept binary, removed array<struct<start:int,end:int>>"]))
+    ranges = T.ArrayType(T.StructType().add("start", "integer").add("end", "integer"))
+    same = T.StructType([f for f in given.schema if f.name not in ("data", "spans")])
+    cut = given.mapInArrow(_cut(length), same.add("kept", "binary").add("removed", ranges))
     null_id = F.nullif("id", F.lit(-(2**63)))
     return cut.select(null_id.alias(id_col), "n_bytes", "kept", "removed", *(["carried.*"] if carry else []))

@@ -13,13 +13,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from tablescope.llm.workspace import ship
 
 ship(__name__)
 
 TERMS = 1 << 20
+#: Terms of fewer labelled texts are not looked at in pairs: too few texts would have both.
+PAIRED_TEXTS = 20
+#: How clearly (chi-square) a term, or a pair, must go with a label. Among many millions of pairs, chance hardly passes 30.
+SURPRISING_TERM, SURPRISING_PAIR = 12, 30
 _STRIP = b".,;:!?\"'()[]{}<>|*-_"
 
 
@@ -44,53 +48,71 @@ class FactorizationMachine:
         rows = rows[rows < len(self.weight) - 1]
         vectors = self.factors[rows]
         pairs = (vectors.sum(axis=0) ** 2 - (vectors**2).sum(axis=0)).sum() / 2
-        return float(1 / (1 + np.exp(-np.clip(self.bias + self.weight[rows].sum() + pairs, -30, 30))))
+        margin = self.bias + self.weight[rows].sum() + pairs
+        return float(1 / (1 + np.exp(-np.clip(margin, -30, 30)))) if np.isfinite(margin) else 0.0
 
 
-def _telling_pairs(rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, some: np.ndarray) -> np.ndarray:
-    """Those of ``some`` terms that, with another one, say more or less about the label than both do apart.
+def _telling(packed: np.ndarray, toxic: int, total: int, tile: int):
+    """Terms of two tiles that, with another one, say more or less about the label than both do apart.
 
-    For each pair, the share of positive texts with both, one or none of its terms is compared with a sum of two effects.
+    ``packed`` has a row of bits per term: the texts with it, the ``toxic`` ones first. For each pair, the share of toxic
+    texts with both, one or none of its terms is compared with a sum of two effects.
     """
+
+    def texts_with(start: int) -> np.ndarray:
+        return np.unpackbits(packed[start * tile : (start + 1) * tile], axis=1, count=total).astype(np.float32)
+
+    def four_cells(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
+        both, one, other = a @ b.T, a.sum(axis=1)[:, None], b.sum(axis=1)[None, :]
+        return both, one - both, other - both, a.shape[1] - one - other + both
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share = toxic / total
+        for batch in batches:
+            for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
+                first, second = texts_with(a), texts_with(b)
+                bad = four_cells(first[:, :toxic], second[:, :toxic])
+                texts = [x + y for x, y in zip(bad, four_cells(first[:, toxic:], second[:, toxic:]))]
+                rate = [x / np.maximum(n, 1) for x, n in zip(bad, texts)]
+                noise = share * (1 - share) * sum(1 / np.maximum(n, 1) for n in texts)
+                clear = (rate[0] - rate[1] - rate[2] + rate[3]) ** 2 > SURPRISING_PAIR * noise
+                one, other = np.nonzero(clear & (np.minimum.reduce(texts) >= 3))
+                found = np.union1d(one + a * tile, other + b * tile)
+                yield pa.RecordBatch.from_arrays([pa.array(found)], names=["term"])
+
+    return run
+
+
+def paired_terms(spark: SparkSession, found: list[np.ndarray], labels: np.ndarray, tile: int = 1024) -> np.ndarray:
+    """The terms that tell the label together with another one, among all that occur in ``PAIRED_TEXTS`` texts or more.
+
+    All pairs are counted, a pair of tiles at a time on the executors. ``found`` has the hashed terms of each text.
+    """
+    columns = np.concatenate(found).astype(np.int64)
+    rows = np.repeat(np.argsort(np.argsort(-labels, kind="stable")), [len(x) for x in found])
+    some = np.flatnonzero(np.bincount(columns, minlength=TERMS) >= PAIRED_TEXTS)
     place = np.full(TERMS, -1)
     place[some] = np.arange(len(some))
-    inside = place[columns] >= 0
-    has = np.zeros((len(labels), len(some)), np.float32)
-    has[rows[inside], place[columns[inside]]] = 1
-    total, positive, share = has.sum(axis=0), labels.astype(np.float32) @ has, labels.mean()
-    telling = np.zeros(len(some), bool)
-    for k in range(0, len(some), 256):
-        part = has[:, k : k + 256].T
-        both, one, other = part @ has, total[k : k + 256, None], total[None, :]
-        both_positive, one_positive, other_positive = (part * labels.astype(np.float32)) @ has, positive[k : k + 256, None], positive[None, :]
-        texts = (both, one - both, other - both, len(labels) - one - other + both)
-        toxic = (both_positive, one_positive - both_positive, other_positive - both_positive, labels.sum() - one_positive - other_positive + both_positive)
-        known = np.minimum.reduce(texts) >= 3
-        rate = [t / np.maximum(n, 1) for t, n in zip(toxic, texts)]
-        noise = share * (1 - share) * sum(1 / np.maximum(n, 1) for n in texts)
-        # Among millions of pairs, chance alone hardly passes 30.
-        telling[k : k + 256] = (known & ((rate[0] - rate[1] - rate[2] + rate[3]) ** 2 > 30 * np.maximum(noise, 1e-9))).any(axis=1)
-    return some[telling]
+    rows, columns = rows[place[columns] >= 0], place[columns[place[columns] >= 0]]
+    packed = np.zeros((len(some), -(-len(found) // 8)), np.uint8)
+    np.bitwise_or.at(packed, (columns, rows >> 3), (128 >> (rows & 7)).astype(np.uint8))
+    tiles = -(-len(some) // tile)
+    pairs = spark.range(0, tiles * tiles, 1, max(1, tiles * tiles)).selectExpr(f"id div {max(1, tiles)} as a", f"id % {max(1, tiles)} as b")
+    told = pairs.filter("a <= b").mapInArrow(_telling(packed, int(labels.sum()), len(found), tile), "term long").distinct()
+    return some[[r["term"] for r in told.collect()]]
 
 
 def fit(
-    found: list[np.ndarray], labels: np.ndarray, size: int = 4, most_terms: int = 4096, epochs: int = 300, rate: float = 0.1
+    found: list[np.ndarray], labels: np.ndarray, paired: np.ndarray, size: int = 4, epochs: int = 300, rate: float = 0.1
 ) -> FactorizationMachine:
-    """Fit by gradient descent on the logistic loss, over the terms that go most clearly with one of the labels.
-
-    Terms that do so only together with another one are taken as well, from the ``most_terms`` most frequent.
-    """
+    """Fit by gradient descent on the logistic loss, over all terms that go with one of the labels, alone or ``paired``."""
     labels = labels.astype(np.float64)
     rows = np.repeat(np.arange(len(found)), [len(x) for x in found])
-    columns = np.concatenate(found).astype(np.int64) if found else np.zeros(0, np.int64)
+    columns = np.concatenate(found).astype(np.int64)
     total, positive = np.bincount(columns, minlength=TERMS), np.bincount(columns, labels[rows], minlength=TERMS)
     share = labels.mean()
     surprise = (positive - total * share) ** 2 / np.maximum(total * share * (1 - share), 1e-9)
-    chosen = np.argsort(-surprise, kind="stable")[:most_terms]
-    chosen = chosen[(surprise[chosen] > 12) & (total[chosen] >= 3)]
-    frequent = np.argsort(-total, kind="stable")[:most_terms]
-    frequent = np.union1d(chosen, frequent[total[frequent] >= 3])
-    chosen = np.union1d(chosen, _telling_pairs(rows, columns, labels, frequent))
+    chosen = np.union1d(np.flatnonzero((surprise > SURPRISING_TERM) & (total >= 3)), paired)
     slot = np.full(TERMS, len(chosen), np.int32)
     slot[chosen] = np.arange(len(chosen))
     inside = slot[columns] < len(chosen)
@@ -127,30 +149,35 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 4000, id_col: str
     """Learn from at most ``per_label`` texts of each label, picked by a hash of their id.
 
     What comes to the driver are the hashed terms of those texts, at most 4 MB for one text. Rows without id or label
-    are passed over, and an id with several labels counts as toxic if one of them says so.
+    are passed over, and an id with several labels counts as toxic if one of them says so. Of rows with one id, each
+    text is learned. Without texts of both labels there is nothing to tell apart, and the model scores every text 0.
     """
     known = labels.dropna(subset=[id_col, label_col]).groupBy(id_col).agg(F.max(label_col).cast("int").alias("label"))
     picked = [known.filter(F.col("label") == x).orderBy(F.xxhash64(id_col), id_col).limit(per_label) for x in (0, 1)]
     texts = docs.dropna(subset=[text_col]).join(F.broadcast(picked[0].unionByName(picked[1])), id_col)
     rows = texts.select("label", F.col(text_col).cast("binary")).mapInArrow(_term_rows, "label int, found binary").collect()
     if len({r["label"] for r in rows}) < 2:
-        raise ValueError("texts of both labels are needed to learn from")
+        return FactorizationMachine(np.zeros(TERMS, np.int32), -np.inf, np.zeros(1), np.zeros((1, 1)))
     rows.sort(key=lambda r: (r["label"], r["found"]))
-    return fit([np.frombuffer(r["found"], "<u4") for r in rows], np.array([r["label"] for r in rows]))
+    found, toxic = [np.frombuffer(r["found"], "<u4") for r in rows], np.array([r["label"] for r in rows])
+    return fit(found, toxic, paired_terms(docs.sparkSession, found, toxic))
 
 
 def _scores(model: FactorizationMachine):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.score(terms(t)) for t in batch.column("data").to_pylist()]
-            names = [n for n in batch.schema.names if n != "data"]
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(found, pa.float64())], names=[*names, "score"])
+            found = pa.array([model.score(terms(t)) for t in batch.column("data").to_pylist()], pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column("row"), found], names=["row", "score"])
 
     return run
 
 
 def score(docs: DataFrame, model: FactorizationMachine, text_col: str = "text", keep: list[Column | str] = ("doc_id",)) -> DataFrame:
-    """``keep`` columns of every row with ``score``, from 0 to 1, of its whole text. A null text counts as empty."""
-    given = docs.select(*keep, F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("data"))
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in given.schema if f.name != "data")
-    return given.mapInArrow(_scores(model), f"{kinds}, score double")
+    """``keep`` columns of every row with ``score``, from 0 to 1, of its whole text. A null text counts as empty.
+
+    A column to keep that is called ``score`` gives way to the new one; keep it in a struct if it matters.
+    """
+    given = docs.select(F.struct(*keep).alias("row"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("data"))
+    kept = [c for c in given.schema["row"].dataType.names if c != "score"]
+    found = given.mapInArrow(_scores(model), T.StructType([given.schema["row"]]).add("score", "double"))
+    return found.select(*(F.col("row").getField(c).alias(c) for c in kept), "score")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pytest
 
 from tablescope.llm import language
 from tablescope.llm.queries import document_languages
@@ -31,5 +30,12 @@ def test_odd_texts_and_labels(spark):
     got = language.identify(spark.createDataFrame(rows, "doc_id long, text string, score string"), model).collect()
     assert [r["lang_pred"] for r in got] == ["und", "und", "und", "en", "de", "en"]
     assert np.all([0 <= r["score"] <= 1 for r in got])
-    with pytest.raises(ValueError, match="no labelled text"):
-        language.train(labelled.limit(0))
+
+
+def test_without_labelled_texts_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some text", "en", 2), (1, "some text", "en", 2)], "doc_id long, text string, lang_pred string, data int")
+    model = language.train(docs.selectExpr("doc_id", "text", "cast(null as string) as lang"))
+    got = language.identify(docs, model, keep=docs.columns)
+    assert got.columns == ["doc_id", "text", "data", "lang_pred", "score"]
+    assert [tuple(r) for r in got.collect()] == [(1, "some text", 2, "und", 0.0)] * 2
+    assert language.identify(docs.limit(0), model).count() == 0

@@ -5,30 +5,55 @@ from __future__ import annotations
 import random
 
 import numpy as np
-import pytest
 
 from tablescope.llm import toxicity
 from tablescope.llm.queries import toxic_documents
 
 
-def test_pairs_of_terms_count():
+def _fitted(spark, texts, labels):
+    found, labels = [toxicity.terms(t) for t in texts], np.array(labels, int)
+    return toxicity.fit(found, labels, toxicity.paired_terms(spark, found, labels)), found
+
+
+def test_pairs_of_terms_count(spark):
     rng = random.Random(1)
     texts, labels = [], []
     for _ in range(1500):
         words = {w for w in ("zurk", "plomi") if rng.random() < 0.5}
         texts.append(" ".join([*words, *rng.choices("abcdefgh", k=4)]).encode())
         labels.append(len(words) != 1)  # no sum of single weights separates these
-    found = [toxicity.terms(t) for t in texts]
-    model = toxicity.fit(found, np.array(labels))
+    model, found = _fitted(spark, texts, labels)
     right = [(model.score(x) > 0.5) == label for x, label in zip(found, labels)]
     assert sum(right) > 0.98 * len(right)
     both = [rng.random() < 0.5 for _ in range(1500)]
-    texts = [(b"zurk plomi x" if b else rng.choice([b"zurk x", b"plomi x", b"x"])) for b in both]
-    model = toxicity.fit([toxicity.terms(t) for t in texts], np.array(both))
+    model, _ = _fitted(spark, [(b"zurk plomi x" if b else rng.choice([b"zurk x", b"plomi x", b"x"])) for b in both], both)
     score = lambda t: model.score(toxicity.terms(t))
     assert score(b"zurk plomi") > 0.9 and max(score(b"zurk"), score(b"plomi"), score(b"")) < 0.3
 
 
+def test_a_pair_is_learned_among_thousands_of_more_frequent_words(spark):
+    rng = np.random.default_rng(3)
+    others = np.array([f"w{i}" for i in range(9000)])
+    texts, labels = [], []
+    for _ in range(1200):
+        words = [w for w in ("zurk", "plomi") if rng.random() < 0.3]
+        texts.append(" ".join([*words, *others[rng.random(len(others)) < 0.4]]).encode())
+        labels.append(len(words) == 1)  # either word alone, not both
+    model, found = _fitted(spark, texts, labels)
+    assert np.mean([(model.score(x) > 0.5) == label for x, label in zip(found, labels)]) > 0.95
+
+
+def test_scores_equal_a_sum_over_all_pairs():
+    rng = np.random.default_rng(2)
+    slot = np.full(toxicity.TERMS, 6)
+    slot[10:16] = range(6)
+    model = toxicity.FactorizationMachine(slot, 0.1, np.r_[rng.normal(size=6), 0], np.r_[rng.normal(size=(6, 3)), np.zeros((1, 3))])
+    found = np.array([3, 10, 11, 13, 15])
+    rows = [0, 1, 3, 5]
+    margin = 0.1 + sum(model.weight[a] for a in rows) + sum(model.factors[a] @ model.factors[b] for a in rows for b in rows if a < b)
+    assert np.isclose(model.score(found), 1 / (1 + np.exp(-margin)))
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = f"{data_root}/sf0.1"
     got = toxic_documents(spark, folder).toPandas()
@@ -45,5 +70,12 @@ def test_odd_rows(spark):
     labels = spark.createDataFrame([(1, 1), (1, None), (2, 0), (None, 1), (9, 0)], "doc_id long, toxic int")
     rows = toxicity.score(docs, toxicity.train(docs, labels)).collect()
     assert len(rows) == 5 and all(0 <= r["score"] <= 1 for r in rows)
-    with pytest.raises(ValueError, match="both labels"):
-        toxicity.train(docs, labels.limit(0))
+
+
+def test_without_texts_of_both_labels_every_score_is_zero(spark):
+    docs = spark.createDataFrame([(1, "you zurk", 5, 7)], "doc_id long, text string, data int, score int")
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, toxic int")
+    for known in (labels, labels.limit(0)):
+        got = toxicity.score(docs, toxicity.train(docs, known), keep=docs.columns)
+        assert got.columns == ["doc_id", "text", "data", "score"] and got.first()["score"] == 0.0
+    assert toxicity.score(docs.limit(0), toxicity.train(docs.limit(0), labels)).count() == 0
