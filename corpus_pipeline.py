@@ -9,10 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tablescope.functions.columns import col_ref
 from tablescope.llm import exact, language, packing, queries, repeats, simhash
 from tablescope.llm.workspace import saved
 from tablescope.sources.tables import read_table
 
+#: Some 40 words or more: the least length of a repeated passage, in bytes.
+PASSAGE = 250
+
 
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents with these ids; null matches null."""
@@ -20,12 +24,14 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["wanted"]), "left_semi")
 
 
-def readable_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a language: null texts and texts without letters."""
-    if docs.dropna(subset=["doc_id", "text", "lang"]).isEmpty():
+def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Put the language found into ``lang``, and drop documents without one: null texts and texts without letters."""
+    model = language.train(docs)
+    if not model.languages:  # no document says what language it is in
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = language.identify(docs, language.train(docs), keep=docs.columns)
-    return found.filter(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    found = language.identify(docs, model, keep=[F.struct(*map(col_ref, docs.columns)).alias("doc")])
+    known = found.filter(F.col("lang_pred") != language.UNKNOWN)
+    return known.select(*(F.col("lang_pred" if c == "lang" else f"doc.`{c}`").alias(c) for c in docs.columns))
 
 
 def first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,13 +48,15 @@ def first_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def unrepeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur elsewhere too; documents with nothing left go."""
-    cut = repeats.without_repeats(docs, carry=tuple(c for c in docs.columns if c not in ("doc_id", "text")))
+    """Cut passages of ``PASSAGE`` bytes or more that occur elsewhere too; documents with nothing left go."""
+    others = F.struct(*(col_ref(c) for c in docs.columns if c not in ("doc_id", "text"))).alias("others")
+    cut = repeats.without_repeats(docs.select("doc_id", "text", others), PASSAGE, carry=("others",))
     # A cut can fall within a character; what is left of one is dropped.
     text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
     text = F.when(F.size("removed") == 0, F.col("kept").cast("string")).otherwise(text)
-    left = cut.filter("n_bytes = 0 or octet_length(kept) > 0").withColumn("text", text)
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    left = cut.filter("n_bytes = 0 or octet_length(kept) > 0").select("doc_id", text.alias("text"), "others")
+    renewed = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars")}
+    return left.select(*(renewed.get(c, F.col("others").getField(c).alias(c)) for c in docs.columns))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -57,7 +65,7 @@ def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 STAGES = [
-    ("language", readable_languages),
+    ("language", known_languages),
     ("exact duplicates", first_copies),
     ("near duplicates", first_of_near_copies),
     ("repeated passages", unrepeated_passages),
