@@ -6,6 +6,8 @@
   Student's two-sample statistic with pooled variance and its two-sided p-value.
   The p-value is the regularised incomplete beta function, evaluated by the
   Commons Math library that ships with Spark, so no Python runs per row.
+* ``normal_two_sided_p`` and ``chi_square_p`` do the same for rank tests and
+  contingency tables.
 """
 
 from __future__ import annotations
@@ -39,6 +41,22 @@ def student_t_two_sided_p(t: Column, dof: Column) -> Column:
     ).cast("double")
 
 
+def normal_two_sided_p(z: Column) -> Column:
+    """Two-sided p-value of a standard normal figure; 0 if below 1e-12."""
+    p = F.try_reflect(F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"), (F.abs(z) / F.sqrt(F.lit(2.0))).cast("double"))
+    return _no_dust(p.cast("double"))
+
+
+def chi_square_p(chi2: Column, dof: Column) -> Column:
+    """Chance of at least ``chi2`` in the chi-square distribution with ``dof`` degrees of freedom; 0 if below 1e-12."""
+    gamma = F.lit("org.apache.commons.math3.special.Gamma")
+    return _no_dust(F.try_reflect(gamma, F.lit("regularizedGammaQ"), (dof / 2).cast("double"), (chi2 / 2).cast("double")).cast("double"))
+
+
+def _no_dust(p: Column) -> Column:
+    return F.when(p < 1e-12, 0.0).otherwise(p)
+
+
 def pooled_ttest(n_a: Column, mean_a: Column, var_a: Column, n_b: Column, mean_b: Column, var_b: Column) -> dict[str, Column]:
     """Student's two-sample t-test with pooled variance, from group summaries.
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.functions.columns import col_ref
+from tablescope.functions.running import with_latest
 
 CATALOG_COLUMNS = [
     "id", "name", "filename", "file_size_mb", "rows", "columns", "upload_date", "uploaded_by", "description", "tags",
@@ -272,6 +273,76 @@ def audit_dataset_use(sessions: DataFrame, datasets: DataFrame, grants: DataFram
     return j.select("session_id", "position", "user_email", "dataset_id", allowed.alias("allowed"))
 
 
+def _catalog_states(datasets: DataFrame, changes: DataFrame) -> DataFrame:
+    """What the catalog says of each dataset from each change on: (dataset_id, at, seq, listed, public, owner, uploaded, cleared).
+
+    The first state of a dataset has the earliest time there is. ``cleared`` is when a delete last took effect.
+    """
+    events = _events(datasets, changes)
+    replayed = _replay(events, _collisions(_replay(events)))
+    up_to = Window.partitionBy("id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    deleted = (F.col("kind") == "delete") & F.col("accepted")
+    return replayed.select(
+        F.col("id").alias("dataset_id"), F.coalesce("seq.t", F.lit("0001-01-01").cast("timestamp_ntz")).alias("at"), "seq",
+        F.col("live").alias("listed"), F.col("cur_is_public").alias("public"), F.col("cur_fixed.uploaded_by").alias("owner"),
+        F.col("cur_fixed.upload_date").cast("timestamp_ntz").alias("uploaded"), F.max(F.when(deleted, F.col("seq.t"))).over(up_to).alias("cleared"),
+    )
+
+
+def audit_use_at_its_time(sessions: DataFrame, datasets: DataFrame, changes: DataFrame, grants: DataFrame) -> DataFrame:
+    """One row per dataset use in a session: did the catalog and the grants of that moment allow it, and how?
+
+    Each use looks up the state its dataset was in, and the latest grant to its user. A delete that took effect ends
+    the dataset's grants up to then, so an older grant counts for nothing. Later changes don't alter a row.
+    """
+    uses = sessions.select(
+        "session_id", "user_email", F.col("created_date").cast("timestamp_ntz").alias("used_at"), F.posexplode("datasets_used").alias("pos", "dataset_id")
+    )
+    given = grants.select("dataset_id", "user_email", F.col("granted_date").cast("timestamp_ntz").alias("granted"))
+    found = with_latest(uses, _catalog_states(datasets, changes), ["dataset_id"], "used_at", "at", ["seq"], name="state")
+    found = with_latest(found, given, ["dataset_id", "user_email"], "used_at", "granted", name="grant")
+    listed = F.col("state.listed") & (F.col("state.uploaded") <= F.col("used_at"))
+    granted = F.col("grant.granted") > F.coalesce("state.cleared", F.lit("0001-01-01").cast("timestamp_ntz"))
+    via = F.when(
+        listed,
+        F.when(F.col("state.owner") == F.col("user_email"), "owner").when(granted, "grant").when(F.col("state.public"), "public"),
+    )
+    return found.select(
+        "session_id", (F.col("pos") + 1).cast("int").alias("position"), "user_email", "dataset_id", "used_at",
+        via.isNotNull().alias("allowed"), via.alias("via"),
+    )
+
+
+def table_diff(before: DataFrame, after: DataFrame, key: str = "id", buckets: int = 65536) -> DataFrame:
+    """Rows that differ between two versions of a table: (``key``, change, changed_columns).
+
+    ``change`` is added, removed or changed. Two nulls are equal, and so are two NaN; all else compares exactly. Keys
+    are unique.
+
+    Keys are dealt into buckets, and each bucket of either version is summed up in one figure. Only rows of buckets
+    that differ are shuffled and compared, so a few changes in a large table cost little more than reading it.
+    """
+    columns = [c for c in before.columns if c != key]
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket")
+
+    def sums(df: DataFrame, sign: int) -> DataFrame:
+        whole = F.xxhash64(key, *columns, *[F.col(c).isNull() for c in columns]).cast("decimal(38,0)")
+        return df.groupBy(bucket).agg((F.sum(whole) * sign).alias("total"), (F.count(F.lit(1)) * sign).alias("n"))
+
+    sides = sums(before, 1).unionByName(sums(after, -1)).groupBy("bucket").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+    # At most ``buckets`` numbers.
+    differing = F.broadcast(sides.where("total <> 0 or n <> 0").select("bucket"))
+
+    def rows(df: DataFrame, name: str) -> DataFrame:
+        return df.select("*", bucket).join(differing, "bucket", "left_semi").select(key, F.struct(*columns).alias(name))
+
+    both = rows(before, "old").join(rows(after, "new"), key, "full_outer")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    names = F.array_compact(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in columns]))
+    changed = F.when(change == "changed", names).otherwise(F.array().cast("array<string>")).alias("changed_columns")
+    return both.select(key, change.alias("change"), changed).where((F.col("change") != "changed") | (F.size("changed_columns") > 0))
+
+
 def active_sessions(sessions: DataFrame, users: DataFrame, as_of: Column | None = None) -> DataFrame:
     """Active sign-in sessions of active users, with the user's name and role.
 

@@ -1,4 +1,4 @@
-"""Daily series across datasets: daily means, trend statistics and series correlation."""
+"""Daily series across datasets: daily means, trend statistics, series correlation and unusual days."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.functions.columns import clean_double, col_ref
+from tablescope.functions.running import median_of
 from tablescope.functions.stats import pearson
 
 STABLE_SLOPE = 1e-12
@@ -84,3 +85,30 @@ def trend_correlation(daily: DataFrame, series_order: Sequence[str]) -> DataFram
         F.count(F.lit(1)).alias("n_days"), pearson(F.col("vb"), F.col("va")).alias("r")
     )
     return g.where(F.col("n_days") >= 2).orderBy("oa", "ob").select("series_a", "series_b", F.col("n_days").cast("long"), "r")
+
+
+def anomalous_days(tables: Sequence[tuple[str, DataFrame, str]], weeks: int = 8, least: int = 4, limit: float = 4.0) -> DataFrame:
+    """Days on which a table got far more or fewer records than on the same weekday in the weeks around it.
+
+    ``tables`` holds (dataset, table, date column). Returns one row per table and calendar day between its first and
+    last: dataset, day, rows (0 on days without any), expected (median of the comparison days), score and anomaly
+    (spike, drop or null). The score is the difference in units of the greatest of 1, the square root of ``expected``
+    and the comparison days' scaled median deviation. With fewer than ``least`` comparison days there is no judgement.
+    """
+    counts = reduce(DataFrame.unionByName, [
+        df.where(col_ref(date).isNotNull()).groupBy(F.to_date(col_ref(date)).alias("day")).agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("dataset"), "day", "rows")
+        for name, df, date in tables
+    ])
+    # From here on, there is one row per calendar day.
+    spans = counts.groupBy("dataset").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    days = spans.select("dataset", F.explode(F.sequence("first", "last")).alias("day"))
+    filled = days.join(counts, ["dataset", "day"], "left").select("dataset", "day", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
+    weekday = Window.partitionBy("dataset", F.dayofweek("day")).orderBy("day")
+    around = F.concat(F.collect_list("rows").over(weekday.rowsBetween(-weeks, -1)), F.collect_list("rows").over(weekday.rowsBetween(1, weeks)))
+    judged = filled.withColumn("around", F.when(F.size(around) >= least, around)).withColumn("expected", median_of(F.col("around")))
+    deviation = median_of(F.transform("around", lambda x: F.abs(x - F.col("expected"))))
+    spread = F.greatest(F.lit(1.0), F.sqrt("expected"), 1.4826 * deviation)
+    judged = judged.withColumn("score", (F.col("rows") - F.col("expected")) / spread)
+    anomaly = F.when(F.col("score") > limit, "spike").when(F.col("score") < -limit, "drop").alias("anomaly")
+    return judged.select("dataset", "day", "rows", "expected", "score", anomaly)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.operators import catalog, ranking
+from tablescope.session import shared_dir
 from tablescope.sources.tables import read_table
 
 RETENTION_AS_OF = dt.datetime(2025, 1, 1)
@@ -15,15 +17,18 @@ RETENTION_DAYS = 30
 
 
 def catalog_change_apply(spark: SparkSession, folder: str) -> DataFrame:
-    """The dataset catalog after the queue of change requests."""
-    out = catalog.apply_catalog_changes(read_table(spark, folder, "datasets"), read_table(spark, folder, "catalog_changes"))
-    return out["catalog"]
+    """The dataset catalog after the queue of change requests, written as a new version."""
+    return _published(spark, folder)["catalog"]
+
+
+def _published(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    tables = [read_table(spark, folder, name) for name in ("datasets", "catalog_changes", "dataset_grants")]
+    return publish_catalog_changes(*tables, shared_dir(spark, "catalog"))
 
 
 def catalog_change_refusals(spark: SparkSession, folder: str) -> DataFrame:
     """Change requests that were refused, with the reason."""
-    out = catalog.apply_catalog_changes(read_table(spark, folder, "datasets"), read_table(spark, folder, "catalog_changes"))
-    return out["refused"]
+    return _published(spark, folder)["refused"]
 
 
 def publish_catalog_changes(
@@ -53,8 +58,7 @@ def publish_catalog_changes(
 
 def grants_after_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Grants folded per (dataset, user) for datasets left after the change queue."""
-    cat = catalog_change_apply(spark, folder)
-    return catalog.grants_after_changes(read_table(spark, folder, "dataset_grants"), cat)
+    return _published(spark, folder)["grants"]
 
 
 def entitlement_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,17 +86,28 @@ def access_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def access_at_use(spark: SparkSession, folder: str) -> DataFrame:
+    """Was each dataset use allowed at the moment it happened?"""
+    names = ("analysis_sessions", "datasets", "catalog_changes", "dataset_grants")
+    return catalog.audit_use_at_its_time(*[read_table(spark, folder, name) for name in names])
+
+
+def catalog_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """What the queue of change requests altered in the dataset catalog."""
+    return catalog.table_diff(read_table(spark, folder, "datasets"), catalog_change_apply(spark, folder))
+
+
 def session_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Active sign-in sessions of active users, with name and role."""
     return catalog.active_sessions(read_table(spark, folder, "login_sessions"), read_table(spark, folder, "app_users"))
 
 
 def session_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """Analysis sessions kept by the 30-day retention rule as of 2025-01-01."""
-    return catalog.apply_retention(
-        read_table(spark, folder, "analysis_sessions"), "last_accessed",
-        F.lit(RETENTION_AS_OF).cast("timestamp_ntz"), RETENTION_DAYS,
-    )
+    """Analysis sessions kept by the 30-day retention rule as of 2025-01-01, written as a table of their own."""
+    kept, sessions = shared_dir(spark, "kept-sessions"), read_table(spark, folder, "analysis_sessions")
+    removed = retain_sessions(sessions, kept, RETENTION_AS_OF)
+    logging.getLogger(__name__).info("%d analysis sessions removed, the others are in %s", removed, kept)
+    return spark.read.schema(sessions.schema).parquet(kept)
 
 
 def retain_sessions(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablescope.operators.catalog import upsert_rows
 from tablescope.operators.effectiveness import effectiveness_by_table
-from tablescope.session import ensure_checkpoint_dir
+from tablescope.session import ensure_checkpoint_dir, shared_dir
 from tablescope.sources import exports
 from tablescope.sources.tables import read_table
 
@@ -20,8 +20,9 @@ def _export_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_import(spark: SparkSession, folder: str) -> DataFrame:
-    """Every export parsed into canonical, typed interaction rows keyed by (file_id, row_number)."""
-    return exports.canonical_rows(exports.parse_exports(_export_files(spark, folder)))
+    """Every export parsed into canonical, typed interaction rows keyed by (file_id, row_number), written as one table."""
+    imported = import_exports(_export_files(spark, folder), shared_dir(spark, "imported-exports"))
+    return imported["rows"]
 
 
 def export_rejected_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,9 +47,8 @@ def probe_structure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def register_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The catalog row each export gets when stored as a dataset."""
-    files = _export_files(spark, folder)
-    return exports.catalog_entries(files, exports.parse_exports(files)).drop("file_id")
+    """Every export stored as a dataset of its own, and the catalog rows they get."""
+    return store_uploads(_export_files(spark, folder), shared_dir(spark, "uploaded-datasets"))
 
 
 def upload_effectiveness_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,20 +68,24 @@ def import_exports(files: DataFrame, out_path: str, mode: str = "error") -> dict
     The parsed rows are written once and read back, so the findings, the set-aside
     files and the written table all come from the same parse and lineage is cut.
     By default an existing ``out_path`` is an error, never replaced.
-    Returns the written ``rows``, the ``rejected`` files with their reason and the
-    per-file ``findings``.
+    Returns the ``rows``, the ``rejected`` files with their reason and the per-file
+    ``findings``, each written to a folder of that name.
     """
     spark = files.sparkSession
     parsed_path = out_path.rstrip("/") + "/_parsed"
     exports.parse_exports(files).write.mode(mode).parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
-    rows_path = out_path.rstrip("/") + "/rows"
-    exports.canonical_rows(parsed).write.mode(mode).parquet(rows_path)
-    return {
-        "rows": spark.read.parquet(rows_path),
+    parts = {
+        "rows": exports.canonical_rows(parsed),
         "rejected": exports.rejected_files(parsed),
         "findings": exports.validation_findings(parsed),
     }
+    written = {}
+    for name, part in parts.items():
+        path = f"{out_path.rstrip('/')}/{name}"
+        part.write.mode(mode).parquet(path)
+        written[name] = spark.read.schema(part.schema).parquet(path)
+    return written
 
 
 def _stored_ids(spark: SparkSession, datasets_path: str) -> DataFrame | None:

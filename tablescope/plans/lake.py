@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.operators import crossdata, sampling, trends
+from tablescope.operators import crossdata, joinable, sampling, trends
 from tablescope.session import shared_dir
-from tablescope.sources.tables import read_table
+from tablescope.sources.tables import SERVICE_TABLES, read_table
 
 COLLECTION = ("content_interactions", "course_completions", "support_tickets", "deals")
 
@@ -38,6 +38,11 @@ def join_key_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return crossdata.join_key_candidates(crossdata.common_columns(crossdata.column_catalog(spark, collection(spark, folder))))
 
 
+def joinable_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Text columns of the service's tables that hold each other's values, whatever they are called."""
+    return joinable.joinable_columns({name: read_table(spark, folder, name) for name in SERVICE_TABLES if name != "export_files"})
+
+
 def common_numeric_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Shared names that are numeric in at least two datasets."""
     return crossdata.common_numeric_columns(crossdata.column_catalog(spark, collection(spark, folder)))
@@ -124,6 +129,12 @@ def daily_mean(spark: SparkSession, folder: str) -> DataFrame:
     return _daily(spark, folder)
 
 
+def anomalous_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a table received unusually many or few records for that weekday."""
+    dates = zip(COLLECTION, ("interaction_timestamp", "completion_date", "submission_date", "close_date"))
+    return trends.anomalous_days([(name, read_table(spark, folder, name), date) for name, date in dates])
+
+
 def trend_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Slope, direction, volatility and mean of each daily series."""
     return trends.trend_stats(_daily(spark, folder))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablescope.operators import sellers
+from tablescope.functions.columns import clean_double
+from tablescope.operators import ranktest, sellers
 from tablescope.sources.tables import read_table
 
 
@@ -35,6 +39,21 @@ def seller_measure_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return sellers.seller_measure_correlation(tables, MEASURES)
 
 
+def cross_dataset_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """Do win rate, deal value or deal cycle run higher in visits, tickets or deals than in the others?"""
+    series = {concept: [f"{name}_{c}" for name, c in zip(SELLER_COLUMNS, columns)] for concept, columns in MEASURES.items()}
+    values = [
+        read_table(spark, folder, name).select(
+            F.explode(F.array(*[
+                F.struct(F.lit(concept).alias("concept"), F.lit(series[concept][k]).alias("series"), clean_double(columns[k]).alias("value"))
+                for concept, columns in MEASURES.items()
+            ])).alias("measured")
+        ).select("measured.*")
+        for k, name in enumerate(SELLER_COLUMNS)
+    ]
+    return ranktest.compare_ranks(reduce(DataFrame.unionByName, values).where(F.col("value").isNotNull()), series)
+
+
 # --- reference SQL (DuckDB dialect, tables as views under their names) ------------
 
 SELLER_SCORECARD_SQL = """

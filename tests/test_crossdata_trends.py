@@ -83,3 +83,22 @@ def test_findings_and_type_distribution(spark):
     findings = [(r["position"], r["code"], r["subject"]) for r in X.cross_dataset_findings(spark, lake).collect()]
     assert findings[0][1] == "shared_columns" and findings[0][2] == "amount"
     assert [f[0] for f in findings] == list(range(1, len(findings) + 1))
+
+
+def _daily(start, counts):
+    """One row per record: ``counts[i]`` records on the i-th day."""
+    return [(start + dt.timedelta(days=i),) for i, n in enumerate(counts) for _ in range(n)]
+
+
+def test_planted_spikes_and_gaps_are_found_and_a_weekly_rhythm_is_not(spark):
+    start, week = dt.date(2024, 1, 1), [30, 60, 20, 25, 5, 0, 1]
+    plain, odd = week * 12, week * 12
+    odd[30], odd[43] = 200, 0
+    days = lambda counts: spark.createDataFrame([*_daily(start, counts), (None,)], "day date")
+    got = trends.anomalous_days([("plain", days(plain), "day"), ("odd", days(odd), "day"), ("short", days([3, 0, 4]), "day")]).collect()
+    assert {(r["dataset"], (r["day"] - start).days): r["anomaly"] for r in got if r["anomaly"]} == {("odd", 30): "spike", ("odd", 43): "drop"}
+    figures = {(r["dataset"], (r["day"] - start).days): r for r in got}
+    assert len(figures) == 84 + 84 + 3
+    assert figures["odd", 43]["rows"] == 0 and figures["odd", 43]["expected"] == 60.0
+    assert figures["odd", 43]["score"] == pytest.approx(-60 / 60**0.5)
+    assert figures["short", 1]["rows"] == 0 and figures["short", 1]["expected"] is None
