@@ -6,7 +6,7 @@ itself is left to the caller.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.functions.columns import clean_double, col_ref
@@ -53,8 +53,7 @@ def box_stats(df: DataFrame, value: str, group: str) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     lo_fence = F.col("q1") - F.lit(1.5) * iqr
     hi_fence = F.col("q3") + F.lit(1.5) * iqr
-    # One row per group with its quartiles: a handful of categories, broadcast to the values.
-    j = data.join(F.broadcast(qs), group)
+    j = data.join(qs, group)
     agg = j.groupBy(group).agg(
         F.first("n").alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),
         F.min(F.when(F.col("__v") >= lo_fence, F.col("__v"))).alias("lower_whisker"),
@@ -122,3 +121,38 @@ def scatter_points(df: DataFrame, x: str, y: str, group: str | None = None) -> D
     if group is not None:
         cols.append(col_ref(group).alias("grp"))
     return df.select(*cols).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+
+
+def scatter_density(points: DataFrame, share: int = 100, levels: int = 10) -> DataFrame:
+    """A scatter chart as cells with counts, finer where points are dense: (level, ix, iy, points, accredited).
+
+    ``points`` has x, y and the flag grp, counted as ``accredited``. On level L each axis has 2^L equal parts. A cell
+    with more than one in ``share`` of all points is split into four, down to the last level. Each point lies in
+    exactly one cell of the result, whose size does not grow with the table. Points that are not finite are left out.
+    """
+    edge = float("inf")
+    points = points.where((F.abs("x") < edge) & (F.abs("y") < edge))
+    total, *ends = points.agg(F.count(F.lit(1)), F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
+    if not total:
+        return points.sparkSession.createDataFrame([], "level int, ix int, iy int, points long, accredited long")
+
+    def part(value: str, low: float, high: float) -> Column:
+        if low == high:
+            return F.lit(0)
+        return F.least(F.lit(2**levels - 1), F.floor((F.col(value) - low) * 2.0**levels / (high - low))).cast("int")
+
+    finest = points.groupBy(part("x", *ends[:2]).alias("ix"), part("y", *ends[2:]).alias("iy")).agg(
+        F.count(F.lit(1)).alias("points"), F.count_if("grp").alias("accredited")
+    )
+    # A cell of a coarser level has the leading binary digits of its parts.
+    above = finest.select("*", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level"))
+    scale = F.pow(F.lit(2), F.lit(levels) - F.col("level"))
+    cells = above.groupBy("level", F.floor(F.col("ix") / scale).cast("int").alias("ix"), F.floor(F.col("iy") / scale).cast("int").alias("iy")).agg(
+        F.sum("points").alias("points"), F.sum("accredited").alias("accredited")
+    )
+    split = (F.col("points") * share > total) & (F.col("level") < levels)
+    # Fewer than ``share`` cells of a level can be split.
+    parents = F.broadcast(cells.where(split).select((F.col("level") + 1).alias("level"), F.col("ix").alias("px"), F.col("iy").alias("py")))
+    whole = cells.where(~split).withColumn("px", F.floor(F.col("ix") / 2).cast("int")).withColumn("py", F.floor(F.col("iy") / 2).cast("int"))
+    inner = whole.join(parents, ["level", "px", "py"], "left_semi")
+    return whole.where("level = 0").unionByName(inner).select("level", "ix", "iy", "points", "accredited")

@@ -8,6 +8,10 @@ Spark combines it map-side, so the work is a few passes whatever the width.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +20,7 @@ from tablescope.functions.columns import (
     NUMBER_PATTERN,
     ROLE_DATE_FORMATS,
     clean,
+    clean_double,
     col_ref,
     is_integral,
     is_number,
@@ -27,7 +32,6 @@ from tablescope.functions.columns import (
     spread,
 )
 from tablescope.functions.quantiles import exact_quantiles
-from tablescope.functions.stats import pearson
 
 
 def _is_profiled_numeric(dt: T.DataType) -> bool:
@@ -337,39 +341,52 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if is_number(f.dataType)]
 
 
+def _pair_sums(centre: list[float]):
+    """Sums over the rows where both columns of a pair are present, for all pairs at once by products of whole batches."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, x, xx, xy, wild = np.zeros((5, len(centre), len(centre)))
+        for batch in batches:
+            values = np.stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns], axis=1) - np.array(centre)
+            present, infinite = (~np.isnan(values)).astype(float), np.isinf(values)
+            values = np.where(np.isfinite(values), values, 0.0)
+            n += present.T @ present
+            x += values.T @ present
+            xx += (values**2).T @ present
+            xy += values.T @ values
+            if infinite.any():
+                wild += infinite.T.astype(float) @ present
+        i, j = np.triu_indices(len(centre))
+        sums = {"n": n[i, j], "x": x[i, j], "y": x[j, i], "xx": xx[i, j], "yy": xx[j, i], "xy": xy[i, j], "wild": wild[i, j] + wild[j, i]}
+        yield pa.RecordBatch.from_pydict({"i": i.astype(np.int32), "j": j.astype(np.int32), **sums})
+
+    return run
+
+
 def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Pearson r and pair count for every ordered pair of numeric columns, diagonal included.
 
-    Each pair is computed over the rows where both values are present (NaN is
-    missing). Every row is spread into one (pair, x, y) row per unordered pair
-    and a single grouped aggregation of centred sums covers all pairs; it is
-    combined map-side, so only one small row per pair and task is shuffled.
-    The matrix is symmetric, so each unordered pair fills both orders.
+    Each pair is computed over the rows where both values are present (NaN is missing). A task multiplies whole batches
+    of columns and hands over one row per pair, so no row of the table is repeated and tables with hundreds of columns
+    are fine; it holds a few numbers per pair. Values are taken relative to their column's mean, which keeps sums of
+    squares exact enough. r is null for constant columns or fewer than two rows.
     """
     cols = columns if columns is not None else numeric_columns(df)
-    df = spread(df)
     if not cols:
         return df.sparkSession.createDataFrame([], "col_a string, col_b string, n bigint, r double, pos_a int, pos_b int")
-    vals = {c: clean(col_ref(c).cast("double")) for c in cols}
-    structs = [
-        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), vals[a].alias("x"), vals[cols[j]].alias("y"))
-        for i, a in enumerate(cols)
-        for j in range(i, len(cols))
-    ]
-    long = df.select(F.inline(F.array(*structs)))
-    per_pair = long.groupBy("i", "j").agg(F.regr_count("y", "x").alias("n"), pearson(F.col("y"), F.col("x")).alias("r"))
+    values = df.select(*[clean_double(c).alias(f"v{i}") for i, c in enumerate(cols)])
+    means = values.agg(*[F.avg(F.when(F.abs(c) < float("inf"), F.col(c))) for c in values.columns]).first()
+    sums = values.mapInArrow(
+        _pair_sums([m or 0.0 for m in means]), "i int, j int, n double, x double, y double, xx double, yy double, xy double, wild double"
+    ).groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "x", "y", "xx", "yy", "xy", "wild")])
+    spread_x, spread_y = F.expr("xx - x * x / n"), F.expr("yy - y * y / n")
+    # What is left of a constant column is rounding, far below its squares.
+    varies = (F.col("n") >= 2) & (spread_x > 1e-10 * F.col("xx")) & (spread_y > 1e-10 * F.col("yy"))
+    r = F.expr("xy - x * y / n") / F.sqrt(spread_x * spread_y)
+    r = F.when(F.col("wild") > 0, F.lit(float("nan"))).when(varies, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+    ends = F.array(F.struct(F.col("i").alias("a"), F.col("j").alias("b")), F.struct(F.col("j").alias("a"), F.col("i").alias("b")))
+    both = sums.select(F.explode(F.array_distinct(ends)).alias("ab"), F.col("n").cast("long").alias("n"), r.alias("r"))
     names = F.array(*[F.lit(c) for c in cols])
-    # Clamp rounding noise into [-1, 1]; greatest/least would turn NULL into a bound, so guard it.
-    r = F.when((F.col("n") >= 2) & F.col("r").isNotNull(), F.least(F.greatest(F.col("r"), F.lit(-1.0)), F.lit(1.0)))
-    both = per_pair.select(
-        F.explode(
-            F.when(F.col("i") == F.col("j"), F.array(F.struct(F.col("i").alias("a"), F.col("j").alias("b")))).otherwise(
-                F.array(F.struct(F.col("i").alias("a"), F.col("j").alias("b")), F.struct(F.col("j").alias("a"), F.col("i").alias("b")))
-            )
-        ).alias("ab"),
-        F.col("n").cast("long").alias("n"),
-        r.alias("r"),
-    )
     return both.select(
         F.get(names, F.col("ab.a")).alias("col_a"), F.get(names, F.col("ab.b")).alias("col_b"), "n", "r",
         (F.col("ab.a") + 1).cast("int").alias("pos_a"), (F.col("ab.b") + 1).cast("int").alias("pos_b"),

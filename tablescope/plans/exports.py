@@ -46,6 +46,14 @@ def probe_structure(spark: SparkSession, folder: str) -> DataFrame:
     return exports.probe_csv_structure(files, exports.parse_exports(files))
 
 
+def upload_column_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The narrowest type that fits each column in all exports. The misfits of each file are written as a table first."""
+    misfits = exports.column_misfits(exports.parse_exports(_export_files(spark, folder)))
+    listed = shared_dir(spark, "column-misfits")
+    misfits.write.parquet(listed)
+    return exports.column_types(spark.read.schema(misfits.schema).parquet(listed))
+
+
 def register_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Every export stored as a dataset of its own, and the catalog rows they get."""
     return store_uploads(_export_files(spark, folder), shared_dir(spark, "uploaded-datasets"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.operators import charts, effectiveness, followups, profile, ranking, sampling
+from tablescope.operators import charts, crosstab, effectiveness, followups, profile, ranking, sampling
 from tablescope.sources.tables import read_table
 
 INTERACTIONS = "content_interactions"
@@ -175,6 +175,23 @@ def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return profile.correlation_matrix(_visits(spark, folder)).select("col_a", "col_b", "n", "r")
 
 
+def cross_tabulation(spark: SparkSession, folder: str) -> DataFrame:
+    """The visit labels and content found against each other, with a test of independence per pair."""
+    labels = ["platform", "content_type", "region", "business_unit", "customer_segment", "content_found"]
+    return crosstab.cross_tabulation(_visits(spark, folder), labels)
+
+
+def found_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """What goes with finding content when all else is equal."""
+    flags, labels = ["seller_accredited", "sm_accredited", "recent_training"], ["platform", "content_type", "region"]
+    return crosstab.outcome_drivers(_visits(spark, folder), "content_found", flags, labels)
+
+
+def scatter_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Time spent against deal cycle as cells with counts, so that any number of visits can be drawn."""
+    return charts.scatter_density(scatter_points(spark, folder))
+
+
 def strongest_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """The five most strongly correlated numeric column pairs."""
     return profile.strongest_correlations(profile.correlation_matrix(_visits(spark, folder)), k=5)

@@ -26,10 +26,21 @@ from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablescope.functions.columns import empty_to_null, parse_day, parse_flag, parse_number, spread
+from tablescope.functions.columns import (
+    DAY_FORMATS,
+    FALSE_TOKENS,
+    NUMBER_PATTERN,
+    TRUE_TOKENS,
+    empty_to_null,
+    parse_day,
+    parse_flag,
+    parse_number,
+    parse_timestamp,
+    spread,
+)
 
 # The parser runs in Python workers; ship this module's code with the task so
 # executors need no installed copy of the library.
@@ -288,6 +299,53 @@ def canonical_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("row_number") >= 1).select(*cols)
 
 
+#: Types of text values, narrowest first.
+VALUE_TYPES = ("boolean", "bigint", "double", "date", "timestamp", "string")
+
+
+def column_misfits(parsed: DataFrame) -> DataFrame:
+    """Per file, column and type, the values that are not of the type: (column_name, file_id, type, misfit_values).
+
+    Columns have their standardised names, those without a canonical meaning included. If several headers of a file
+    give one name, one that has it already wins, else the leftmost. Empty texts are no values. Values are counted by
+    file and position first, so a large file is summed in pieces and meets its header as one row per column.
+    """
+    value = F.col("value")
+    fits = {
+        "boolean": value.isin(*TRUE_TOKENS, *FALSE_TOKENS),
+        "bigint": value.rlike("^[+-]?[0-9]+$") & value.try_cast("bigint").isNotNull(),
+        "double": value.rlike(NUMBER_PATTERN),
+        "date": parse_timestamp(value, DAY_FORMATS[:2]).isNotNull(),
+        "timestamp": parse_timestamp(value).isNotNull(),
+        "string": F.lit(True),
+    }
+    cells = parsed.where("row_number >= 1").select("file_id", F.posexplode("fields").alias("place", "value")).where("value <> ''")
+    counts = cells.groupBy("file_id", "place").agg(*[F.count_if(~fits[t]).alias(t) for t in VALUE_TYPES])
+
+    given = F.transform("headers", lambda h: F.translate(F.lower(h), " -", "__"))
+    headers = F.transform("fields", lambda name, i: F.struct(name.alias("column_name"), F.get(given, i).alias("given")))
+    named = parsed.where("row_number = 0").select("file_id", F.posexplode(headers).alias("place", "header")).select("file_id", "place", "header.*")
+    first = F.min_by("place", F.struct(F.col("given") != F.col("column_name"), "place")).alias("place")
+    columns = named.groupBy("file_id", "column_name").agg(first)
+    misfits = F.array(*[F.struct(F.lit(t).alias("type"), F.coalesce(t, F.lit(0)).alias("misfit_values")) for t in VALUE_TYPES])
+    return columns.join(counts, ["file_id", "place"], "left").select("column_name", "file_id", F.inline(misfits))
+
+
+def column_types(misfits: DataFrame) -> DataFrame:
+    """The narrowest type that fits each column in all files, from :func:`column_misfits`.
+
+    Returns column_name, type, files (that have the column), misfit_files, misfit_values and narrowest: true for the
+    first type without misfits.
+    """
+    place = F.array_position(F.array(*[F.lit(t) for t in VALUE_TYPES]), F.col("type"))
+    totals = misfits.groupBy("column_name", "type").agg(
+        F.count(F.lit(1)).alias("files"), F.count_if(F.col("misfit_values") > 0).alias("misfit_files"), F.sum("misfit_values").alias("misfit_values")
+    )
+    # Six rows per column.
+    first = F.min(F.when(F.col("misfit_values") == 0, place)).over(Window.partitionBy("column_name"))
+    return totals.select("*", (place == first).alias("narrowest"))
+
+
 def rejected_files(parsed: DataFrame) -> DataFrame:
     """Files that could not be parsed, with the reason."""
     return parsed.where(F.col("row_number") == -1).select("file_id", F.col("error").alias("reason"))
