@@ -62,7 +62,7 @@ def nearest(ids: np.ndarray, groups: np.ndarray, vectors: np.ndarray, count: int
     Where links join groups, there are also rows (group, smaller group) with a likeness of NaN.
     """
     likeness = vectors @ vectors.T
-    linked = likeness >= threshold - 1e-12
+    linked = likeness >= threshold
     same = groups[:, None] == groups[None, :]
     parts = []
     if (linked & ~same).any():
