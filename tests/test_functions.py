@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablescope.functions.positions import range_index, with_row_position
-from tablescope.functions.quantiles import exact_quantiles, value_counts_in_brackets
+from tablescope.functions.quantiles import exact_quantiles, rank_cells, values_in_cells
 from tablescope.functions.stats import pearson, pooled_ttest
 
 
@@ -20,13 +20,23 @@ def test_quantiles_match_numpy_with_duplicates_nulls_and_nan(spark):
     rows += [("big", None), ("big", float("nan"))]
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
     probs = [0.0, 0.25, 0.5, 0.7, 0.75, 1.0]
-    for accuracy in (10_000, 20):
-        got = {r["g"]: r for r in exact_quantiles(df, "v", probs, by=["g"], accuracy=accuracy).collect()}
-        assert "empty" not in got
-        for g in ("big", "one", "two"):
-            vals = np.array([v for k, v in rows if k == g and v is not None and not math.isnan(v)])
-            assert got[g]["n"] == len(vals)
-            assert np.allclose([got[g][f"q{i}"] for i in range(len(probs))], np.quantile(vals, probs))
+    got = {r["g"]: r for r in exact_quantiles(df, "v", probs, by=["g"]).collect()}
+    assert "empty" not in got
+    for g in ("big", "one", "two"):
+        vals = np.array([v for k, v in rows if k == g and v is not None and not math.isnan(v)])
+        assert got[g]["n"] == len(vals)
+        assert np.allclose([got[g][f"q{i}"] for i in range(len(probs))], np.quantile(vals, probs))
+
+
+def test_quantiles_of_values_of_all_sizes_and_signs(spark):
+    rng = np.random.default_rng(4)
+    vals = np.r_[rng.normal(size=3000) * 10.0 ** rng.integers(-300, 300, size=3000), 0.0, -0.0, 5e-324, -5e-324, np.inf, np.inf, -np.inf, rng.normal(size=500) * 1e-6 + 1e6]
+    df = spark.createDataFrame([(float(v),) for v in vals], "v double").repartition(3)
+    ordered, n = np.sort(vals), len(vals)
+    ranks = [1, 2, 700, n // 2, n - 300, n - 4]
+    got = exact_quantiles(df, "v", [0.0, 1.0, *((r + 1e-9) / (n - 1) for r in ranks)]).first()
+    assert tuple(got)[:3] == (n, -np.inf, np.inf)
+    assert tuple(got)[3:] == pytest.approx([ordered[r] for r in ranks], rel=1e-3)
 
 
 def test_quantiles_of_skewed_groups_move_few_rows(spark):
@@ -35,10 +45,11 @@ def test_quantiles_of_skewed_groups_move_few_rows(spark):
         F.when(F.col("id") < 50_000, F.col("id") % 2).otherwise(F.col("id")).cast("double").alias("v"),
     )
     flags = df.where("v < 2")
-    assert value_counts_in_brackets(flags, "v", [0.25, 0.5, 0.75]).count() == 2
-    assert value_counts_in_brackets(df, "v", [0.5, 0.9], accuracy=1000).count() < 600
+    in_order = lambda rows, probs: values_in_cells(rows, rank_cells(rows, probs), len(probs))
+    assert in_order(flags.withColumnRenamed("v", "__v"), [0.25, 0.75]).count() == 2
+    assert in_order(df.withColumnRenamed("v", "__v"), [0.5, 0.9]).count() < 20
     # Groups keyed by NULL are groups like any other.
-    got = {r["g"]: (r["n"], r["q0"], r["q1"]) for r in exact_quantiles(df, "v", [0.5, 0.9], by=["g"], accuracy=1000).collect()}
+    got = {r["g"]: (r["n"], r["q0"], r["q1"]) for r in exact_quantiles(df, "v", [0.5, 0.9], by=["g"]).collect()}
     rows = df.toPandas()
     for g, part in rows.groupby(rows["g"].fillna(-1)):
         key = None if g == -1 else g
