@@ -1,7 +1,8 @@
 """SentencePiece encoding and decoding as a weighted finite-state transducer.
 
-The normaliser writes a space as the model's blank sign and puts one before the
-text. Each piece is an arc that reads its characters and writes its id; a
+The model's normaliser comes first: a transducer that reads the longest rule at
+each place and writes what it stands for, then tidies blanks as the model asks.
+Each piece is an arc that reads its characters and writes its id; a
 character that no piece has is an arc to the ids of its bytes. Composed with a
 text, the arcs form a graph over its positions, and the encoding is the path of
 least total weight.
@@ -26,18 +27,70 @@ ship(__name__)
 
 BLANK = "▁"
 _CHUNK = re.compile(" *[^ ]+| +")
+_SPACES = re.compile("  +")
+
+
+class Normaliser:
+    """Rewrites a text by the rules of a SentencePiece model; a blank is written as a space.
+
+    ``rules`` maps strings to what is written for them, ``tidy`` drops repeated and outer spaces.
+    """
+
+    def __init__(self, rules: dict[str, str], tidy: bool):
+        self.rules, self.tidy = rules, tidy
+        self.longest: dict[str, int] = {}
+        for read in rules:
+            self.longest[read[0]] = max(len(read), self.longest.get(read[0], 0))
+
+    @classmethod
+    def of(cls, model: bytes) -> Normaliser:
+        from sentencepiece import SentencePieceNormalizer
+
+        given = SentencePieceNormalizer(model_proto=model)
+        try:
+            rules = dict(given.decompile())
+        except RuntimeError as error:
+            if "No precompiled charsmap" not in str(error):
+                raise
+            rules = {}
+        return cls(rules, tidy=BLANK * 2 not in given.normalize("a  a"))
+
+    def rewrite(self, text: str) -> str:
+        out, done, k = [], 0, 0
+        while k < len(text):
+            for size in range(self.longest.get(text[k], 0), 0, -1):
+                written = self.rules.get(text[k : k + size])
+                if written is not None:
+                    out += [text[done:k], written]
+                    k = done = k + size
+                    break
+            else:
+                k += 1
+        return "".join([*out, text[done:]])
+
+    def __call__(self, text: str) -> str:
+        if self.rules:
+            text = self.rewrite(text)
+        if self.tidy:  # a blank sign in the text itself counts as a space only at the end
+            return _SPACES.sub(" ", text).lstrip(" ").replace(BLANK, " ").rstrip(" ")
+        return text.replace(BLANK, " ")
 
 
 class PieceTransducer:
     """Encodes and decodes with the model in ``model`` (the content of a SentencePiece file).
 
-    ``merges`` tells a model of merges from one of independent pieces (unigram).
+    ``merges`` tells a model of merges from one of independent pieces (unigram). Models that write blanks in another way
+    than as a sign before the word are refused.
     """
 
     def __init__(self, model: bytes, merges: bool = True):
         from sentencepiece import SentencePieceProcessor
 
         given = SentencePieceProcessor(model_proto=model)
+        written = given.normalize("a a")
+        if written not in (f"a{BLANK}a", f"{BLANK}a{BLANK}a"):
+            raise ValueError(f"the model writes 'a a' as {written!r}, which is not supported")
+        self.normalise, self.leading = Normaliser.of(model), written[0] == BLANK
         ids = range(given.get_piece_size())
         self.bytes = {int(given.id_to_piece(i)[3:-1], 16): i for i in ids if given.is_byte(i)}
         usable = [i for i in ids if not (given.is_byte(i) or given.is_control(i) or given.is_unknown(i) or given.is_unused(i))]
@@ -111,27 +164,31 @@ class PieceTransducer:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit integers. No piece reaches over the start of a word."""
-        text = text.replace(BLANK, " ")
         if not text:
             return b""
-        if "  " in text or text[0] == " " or text[-1] == " ":
-            words = [c if c[0] != " " or c[1:2] in ("", " ") else c[1:] for c in _CHUNK.findall(" " + text)]
-            chunks = [c if c[0] == " " else " " + c for c in words]
+        text = self.normalise(text)
+        if not text and self.normalise.tidy:
+            return b""
+        if not self.leading:
+            chunks = _CHUNK.findall(text)
+        elif not text or "  " in text or text[0] == " " or text[-1] == " ":
+            chunks = _CHUNK.findall(" " + text)
         else:
             chunks = [" " + w for w in text.split(" ")]
         return b"".join(map(self.words.__getitem__, chunks))
 
     def decode(self, ids: bytes) -> str:
-        """The text that ids stand for, without the blank put before it."""
+        """The normalised text that ids stand for, without the blank put before it."""
         written = self.written
         data = b"".join([written.get(i, b"") for i in np.frombuffer(ids, "<i4").tolist()])
-        return data[data[:1] == b" " :].decode(errors="replace")
+        return data[(self.leading or self.normalise.tidy) and data[:1] == b" " :].decode(errors="replace")
 
 
 def encode_documents(docs: DataFrame, model: bytes, merges: bool = True, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every whole text as piece ids: ``id_col``, ``ids`` (array) and ``restored``, true if decoding gives the text again.
 
-    A null text counts as empty and has no ids. The model's blank sign itself decodes to a space.
+    A null text counts as empty and has no ids. What the model's normaliser changes is not restored; its blank sign decodes
+    to a space.
     """
 
     shared = docs.sparkSession.sparkContext.broadcast({"model": model})

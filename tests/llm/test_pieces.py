@@ -34,12 +34,40 @@ def test_same_ids_as_the_library(spark, model, sf001):
         assert transducer.decode(ids) == text
 
 
+@pytest.mark.parametrize("leading", [True, False])
+@pytest.mark.parametrize("tidy", [True, False])
+def test_normaliser_of_the_model(model, leading, tidy):
+    rules = sentencepiece.SentencePieceNormalizer(
+        rule_name="nmt_nfkc", add_dummy_prefix=leading, remove_extra_whitespaces=tidy, escape_whitespaces=True
+    )
+    other = model + rules.serialized_model_proto()  # fields that come later replace earlier ones
+    library, transducer = sentencepiece.SentencePieceProcessor(model_proto=other), pieces.PieceTransducer(other)
+    rng = random.Random(4)
+    bits = ["the ", " ", "  ", "\n", "\t", "ﬁne", "①", "２３", "ｶﾞ", "e\u0301", "\u200b", "▁", "\u3000", "½", "ing", "가", "\x01", "Å"]
+    for text in ["", " ", "▁", " ▁ ", *("".join(rng.choices(bits, k=rng.randint(1, 15))) for _ in range(3000))]:
+        ids = np.frombuffer(transducer.encode(text), "<i4").tolist()
+        assert ids == library.encode(text), repr(text)
+        assert transducer.decode(np.array(ids, "<i4").tobytes()) == library.decode(ids), repr(text)
+
+
+def test_other_ways_to_write_blanks_are_refused(model):
+    plain = sentencepiece.SentencePieceNormalizer(rule_name="nfkc", escape_whitespaces=False)
+    with pytest.raises(ValueError, match="not supported"):
+        pieces.PieceTransducer(model + plain.serialized_model_proto())
+
+
 def test_independent_pieces_take_the_cheapest_path(model):
     transducer = pieces.PieceTransducer(model, merges=False)
     transducer.weight, transducer.longest = {"a": 1.0, "b": 1.0, "ab": 3.0, "abc": 2.5, "c": 2.0}, {"abc": 3}
     assert transducer.path("abc") == ["abc"] and transducer.path("ab") == ["a", "b"] and transducer.path("ab?") == ["a", "b", "?"]
 
 
+def test_empty_table_and_extra_columns(spark, model):
+    docs = spark.createDataFrame([(7, "a b", "x", 1)], "doc_id long, text string, ids string, restored int")
+    assert [(r["doc_id"], r["restored"]) for r in pieces.encode_documents(docs, model).collect()] == [(7, True)]
+    assert pieces.encode_documents(docs.limit(0), model).count() == 0
+
+
 def test_documents(spark, model):
     rows = [(1, None), (2, ""), (2, "two  blanks \n"), (None, "word " * 40_000)]
     got = pieces.encode_documents(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
