@@ -1,23 +1,20 @@
 """Follow-up events: did a visit lead to a support ticket from the same seller soon after?
 
 An as-of style question ("is there a ticket in [t, t + window]?") answered
-without pairing visits with tickets. Time is cut into buckets of whole days at
-least as long as the window, so a qualifying ticket lies in the visit's bucket
-or the next one:
+without pairing visits with tickets. Time is cut into slots of ten minutes:
 
-* within a (seller, bucket) the visits and tickets form one timeline, and a
-  running minimum over the following rows gives each visit its next ticket;
-* the first ticket of every (seller, bucket) is a one-row-per-bucket table,
-  joined to the visits of the previous bucket.
+* within a (seller, slot) the visits and tickets form one timeline, and a
+  running minimum from its end gives each visit its next ticket;
+* the first ticket of each slot is a table of one row per seller and slot, in
+  which each slot looks up the first ticket of the later ones.
 
-The window partitions by seller *and* bucket, so a seller with a third of all
-rows is spread over as many tasks as it has buckets, and no visit-ticket pairs
-are ever formed.
+No task sorts more than a seller's ten minutes of rows or a seller's slots, so a
+seller with a third of all rows is spread over as many tasks as it has slots.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.functions.columns import col_ref
@@ -37,38 +34,34 @@ def next_event_within(
     is joined back by a generated id. Rows without a key or a time never match.
     Event times equal to the visit time count.
     """
-    width = F.lit(window_seconds)
     cols = visits.columns
-    # Buckets of whole days, at least as long as the window, numbered from the
-    # calendar day alone so the session's time zone plays no part.
-    bucket_days = max(1, -(-window_seconds // 86400))
 
-    def bucket(ts):
-        return F.floor(F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")) / F.lit(bucket_days))
+    def slot(ts: Column) -> Column:
+        # From the parts of the local time, so the session's time zone plays no part.
+        return F.datediff(ts, F.lit("1970-01-01").cast("date")) * 144 + F.hour(ts) * 6 + F.floor(F.minute(ts) / 10)
 
-    vts = col_ref(visit_time).cast("timestamp_ntz")
+    vts, ets = (col_ref(c).cast("timestamp_ntz") for c in (visit_time, event_time))
     matchable = col_ref(key).isNotNull() & vts.isNotNull()
     v = visits.where(matchable).select(
-        col_ref(key).alias("__key"), vts.alias("__ts"), bucket(vts).alias("__bucket"), F.lit(0).alias("__kind"),
+        col_ref(key).alias("__key"), slot(vts).alias("__slot"), vts.alias("__ts"), F.lit(None).cast("timestamp_ntz").alias("__event"),
         F.struct(*[col_ref(c) for c in cols]).alias("__visit"),
     )
-    ets = col_ref(event_time).cast("timestamp_ntz")
     e = events.where(col_ref(key).isNotNull() & ets.isNotNull()).select(
-        col_ref(key).alias("__key"), ets.alias("__ts"), bucket(ets).alias("__bucket"), F.lit(1).alias("__kind"),
+        col_ref(key).alias("__key"), slot(ets).alias("__slot"), ets.alias("__ts"), ets.alias("__event"),
         F.lit(None).cast(v.schema["__visit"].dataType).alias("__visit"),
     )
-    following = Window.partitionBy("__key", "__bucket").orderBy("__ts", "__kind").rowsBetween(
-        Window.currentRow, Window.unboundedFollowing
-    )
-    in_bucket = v.unionByName(e).withColumn(
-        "__next", F.min(F.when(F.col("__kind") == 1, F.col("__ts"))).over(following)
-    ).where(F.col("__kind") == 0)
-    # First event of each (key, bucket), offered to the visits of the bucket before it.
-    first_next = e.groupBy("__key", (F.col("__bucket") - 1).alias("__bucket")).agg(F.min("__ts").alias("__first_next"))
-    cand = F.coalesce(F.col("__next"), F.col("__first_next"))
-    limit = F.col("__ts") + F.make_dt_interval(secs=width)
-    matched = in_bucket.join(first_next, ["__key", "__bucket"], "left").select(
-        *[F.col("__visit")[c].alias(c) for c in cols], F.when(cand <= limit, cand).alias("next_event")
+    # Latest first, events before visits of the same time.
+    from_end = Window.partitionBy("__key", "__slot").orderBy(F.desc("__ts"), F.desc_nulls_last("__event"))
+    in_slot = v.unionByName(e).withColumn(
+        "__next", F.min("__event").over(from_end.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ).where("__visit is not null")
+    slots = v.drop("__visit").unionByName(e.drop("__visit")).groupBy("__key", "__slot").agg(F.min("__event").alias("__first"))
+    later = Window.partitionBy("__key").orderBy(F.desc("__slot")).rowsBetween(Window.unboundedPreceding, -1)
+    slots = slots.select("__key", "__slot", F.min("__first").over(later).alias("__later"))
+    found = F.coalesce("__next", "__later")
+    limit = F.col("__ts") + F.make_dt_interval(secs=F.lit(window_seconds))
+    matched = in_slot.join(slots, ["__key", "__slot"]).select(
+        *[F.col("__visit")[c].alias(c) for c in cols], F.when(found <= limit, found).alias("next_event")
     )
     unmatchable = visits.where(~matchable | matchable.isNull()).select(
         *[col_ref(c) for c in cols], F.lit(None).cast("timestamp_ntz").alias("next_event")

@@ -114,7 +114,10 @@ def store_uploads(files: DataFrame, datasets_path: str, catalog: DataFrame | Non
     storing the same files twice changes nothing. The catalog rows are appended to ``catalog`` (if given), replacing
     rows that collide on id or name.
     """
-    parsed = exports.parse_exports(files)
+    ensure_checkpoint_dir(files.sparkSession)
+    # Parsed once for both the rows and the catalog.
+    parsed = exports.parse_exports(files).select("file_id", "row_number", F.when(F.col("row_number") == 0, F.col("fields")).alias("fields"), "canonical")
+    parsed = parsed.checkpoint()
     entries = exports.catalog_entries(files, parsed)
     rows = exports.canonical_rows(parsed).join(entries.select("file_id", F.col("id").alias("dataset_id")), "file_id")
     stored = _stored_ids(files.sparkSession, datasets_path)

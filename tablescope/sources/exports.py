@@ -274,14 +274,6 @@ def _position(name: str) -> int:
     return [n for n, _ in CANONICAL_COLUMNS].index(name) + 1
 
 
-def header_map(parsed: DataFrame) -> DataFrame:
-    """Per parsed file: standardised column names and whether a seller column exists."""
-    return parsed.where(F.col("row_number") == 0).select(
-        "file_id", F.col("fields").alias("standard_names"),
-        F.element_at("canonical", _position("seller_id")).isNotNull().alias("has_seller"),
-    )
-
-
 def _field(name: str) -> Column:
     return F.element_at(F.col("canonical"), _position(name))
 
@@ -354,25 +346,22 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
 def file_facts(parsed: DataFrame) -> DataFrame:
     """Per parsed file: data rows, standardised column names and seller/date findings.
 
-    The per-file aggregation combines map-side, so a very large file is summed
-    in pieces rather than moved whole.
+    One aggregation over header and data rows, so that every file is parsed once. It
+    combines map-side: a very large file is summed in pieces rather than moved whole.
     """
-    seller = empty_to_null(_field("seller_id"))
-    day = parse_day(_field("interaction_date"))
-    per_file = parsed.where(F.col("row_number") >= 1).groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(seller.isNull()).alias("seller_nulls"),
+    header, data = F.col("row_number") == 0, F.col("row_number") >= 1
+    seller = F.when(data, empty_to_null(_field("seller_id")))
+    day = F.when(data, parse_day(_field("interaction_date")))
+    # Only the header row gives a value to the list, so it holds one element per file.
+    named = F.struct(F.col("fields").alias("standard_names"), _field("seller_id").isNotNull().alias("has_seller"))
+    return parsed.where("row_number >= 0").groupBy("file_id").agg(
+        F.get(F.collect_list(F.when(header, named)), F.lit(0)).alias("named"),
+        F.count_if(data).alias("total_rows"),
+        (F.count_if(data) - F.count(seller)).alias("seller_nulls"),
         F.count_distinct(seller).alias("unique_sellers"),
         F.min(day).alias("first_date"),
         F.max(day).alias("last_date"),
-    )
-    return header_map(parsed).select("file_id", "standard_names", "has_seller").join(per_file, "file_id", "left").select(
-        "file_id", "standard_names", "has_seller",
-        F.coalesce("total_rows", F.lit(0)).alias("total_rows"),
-        F.coalesce("seller_nulls", F.lit(0)).alias("seller_nulls"),
-        F.coalesce("unique_sellers", F.lit(0)).alias("unique_sellers"),
-        "first_date", "last_date",
-    )
+    ).select("file_id", "named.*", "total_rows", "seller_nulls", "unique_sellers", "first_date", "last_date")
 
 
 def categories_of(names: Column) -> Column:
@@ -434,28 +423,27 @@ def probe_csv_structure(files: DataFrame, parsed: DataFrame, probe_rows: int = 1
     csv_files = files.where(F.lower(F.col("file_format")) == "csv").select(
         "file_id", (F.octet_length("content") / F.lit(1048576.0)).alias("file_mb")
     )
-    data = parsed.where(F.col("row_number") >= 1)
-    rows = data.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("row_number") <= probe_rows).alias("probed")
+    # Position 0 stands for the row itself, the others for its columns.
+    row, value = F.col("row_number"), F.col("value")
+    texts = F.when(row == 0, F.col("headers")).when(row <= probe_rows, F.col("fields")).otherwise(F.array().cast("array<string>"))
+    cells = parsed.where(row >= 0).select(
+        "file_id", "row_number", F.posexplode(F.concat(F.array(F.lit(None).cast("string")), texts)).alias("column_position", "value")
     )
-    cells = data.where(F.col("row_number") <= probe_rows).select("file_id", F.posexplode("fields").alias("pos", "value"))
-    per_col = cells.groupBy("file_id", (F.col("pos") + 1).cast("int").alias("column_position")).agg(
-        F.count_if(F.col("value") != "").alias("__filled"),
-        F.count_distinct(F.when(F.col("value") != "", F.col("value"))).alias("probe_distinct"),
+    filled = F.when((row >= 1) & (value != ""), value)
+    figures = cells.groupBy("file_id", "column_position").agg(
+        F.max(F.when(row == 0, value)).alias("header"),
+        F.count_if(row >= 1).alias("rows"),
+        F.count_if(row.between(1, probe_rows)).alias("probed"),
+        F.count(filled).alias("filled"),
+        F.count_distinct(filled).alias("probe_distinct"),
     )
-    headers = parsed.where(F.col("row_number") == 0).select(
-        "file_id", F.posexplode("headers").alias("pos", "header")
-    ).select("file_id", (F.col("pos") + 1).cast("int").alias("column_position"), "header")
-    return (
-        headers.join(csv_files, "file_id")
-        .join(rows, "file_id", "left")
-        .join(per_col, ["file_id", "column_position"], "left")
-        .select(
-            "file_id", "column_position", "header", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "file_mb",
-            (F.col("file_mb") * F.lit(memory_factor)).alias("memory_mb"),
-            (F.coalesce("probed", F.lit(0)) - F.coalesce("__filled", F.lit(0))).cast("long").alias("probe_nulls"),
-            F.coalesce("probe_distinct", F.lit(0)).cast("long").alias("probe_distinct"),
-        )
+    # One row per column of a file.
+    whole = Window.partitionBy("file_id")
+    of_file = {c: F.max(F.when(F.col("column_position") == 0, F.col(c))).over(whole).alias(c) for c in ("rows", "probed")}
+    columns = figures.select("file_id", "column_position", "header", *of_file.values(), "filled", "probe_distinct")
+    return columns.where(F.col("header").isNotNull()).join(csv_files, "file_id").select(
+        "file_id", "column_position", "header", "rows", "file_mb", (F.col("file_mb") * F.lit(memory_factor)).alias("memory_mb"),
+        (F.col("probed") - F.col("filled")).alias("probe_nulls"), "probe_distinct",
     )
 
 

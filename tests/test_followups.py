@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 from tablescope.operators import followups
 
@@ -23,6 +24,19 @@ def test_next_event_window_edges(spark):
     assert [n for _, n in got] == [None, t, t + dt.timedelta(days=13, hours=22), None, None]
 
 
+def test_busy_seller_within_minutes(spark):
+    rng, start = random.Random(3), dt.datetime(1969, 12, 31, 22)
+    visits, events = ([start + dt.timedelta(seconds=rng.randrange(20_000)) for _ in range(n)] for n in (900, 60))
+    for seconds in (45, 1500):
+        got = followups.next_event_within(
+            spark.createDataFrame([("s", t) for t in visits], "seller string, ts timestamp_ntz"),
+            spark.createDataFrame([("s", t) for t in events], "seller string, at timestamp_ntz"), "seller", "ts", "at", seconds,
+        ).collect()
+        limit = dt.timedelta(seconds=seconds)
+        expected = [(t, min((e for e in events if t <= e <= t + limit), default=None)) for t in visits]
+        assert sorted(map(str, expected)) == sorted(str((r["ts"], r["next_event"])) for r in got)
+
+
 def test_ticket_followups_match_pairwise_check(spark, sf001):
     visits = spark.read.parquet(os.path.join(sf001, "content_interactions.parquet"))
     tickets = spark.read.parquet(os.path.join(sf001, "support_tickets.parquet"))
