@@ -167,13 +167,16 @@ def map_batches(
     fn: Callable[[pd.DataFrame], pd.DataFrame],
     schema: T.StructType | str,
     combine: str | None = None,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
     """Apply ``fn`` to every Arrow batch of ``df`` on the executors.
 
     The per-batch frames are concatenated as a DataFrame. With ``combine="sum"``
-    the batch results are merged into one row: numeric columns are added and
-    array columns concatenated, like a partial/final aggregation. Batch
-    boundaries are Spark's, not fixed row counts.
+    the results of all batches are merged into one row per value of the ``keys``
+    (one row in all without keys): numeric columns are added and array columns
+    concatenated. Numbers are added within each task first. Arrays are moved
+    whole, so results that grow with the table need keys that spread them, or
+    are better left as rows. Batch boundaries are Spark's, not fixed row counts.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -187,10 +190,12 @@ def map_batches(
         raise ValueError(f"unknown combine {combine!r}")
     aggs = []
     for f in out.schema.fields:
+        if f.name in keys:
+            continue
         if isinstance(f.dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)):
             aggs.append(F.sum(col_ref(f.name)).alias(f.name))
         elif isinstance(f.dataType, T.ArrayType):
             aggs.append(F.flatten(F.collect_list(col_ref(f.name))).alias(f.name))
         else:
             aggs.append(F.first(col_ref(f.name), ignorenulls=True).alias(f.name))
-    return out.agg(*aggs)
+    return out.groupBy(*map(col_ref, keys)).agg(*aggs)

@@ -11,7 +11,7 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, functions as F
 
 from tablescope.functions.columns import col_ref
-from tablescope.functions.stats import chi_square_p
+from tablescope.functions.stats import chi_square_p, normal_two_sided_p
 
 
 def cross_tabulation(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -86,3 +86,45 @@ def outcome_drivers(df: DataFrame, outcome: str, flags: Sequence[str], labels: S
     number = {(r["factor"], r["value"]): r["visits"] for r in visits}
     rows = df.sparkSession.createDataFrame([(c, v, number[c, v], b) for c, v, b in odds], "factor string, value string, visits long, b double")
     return rows.select("factor", "value", "visits", F.exp("b").alias("odds_ratio"))
+
+
+def joint_effects(df: DataFrame, outcome: str, flags: Sequence[str], labels: Sequence[str]) -> DataFrame:
+    """Pairs of factors that together change the odds of a true ``outcome`` more, or less, than each does alone.
+
+    Returns factor_a, value_a, factor_b, value_b, visits (with both), share (of true outcomes among them), odds_factor
+    and p_value. Rows are told apart by whether they have the first value and the second: odds_factor is how many times
+    the first value raises the odds where the second is present, relative to where it is absent. 1 means that the two
+    act independently. Half a row is added to each count, so that empty ones give a number, if an unsure one. Flags
+    count by their true value only. Rows with a null outcome, or a null in one of the two columns, are left out.
+
+    Rows are counted once per combination of all columns, so the pairs are formed from few rows.
+    """
+    columns, good = [*flags, *labels], F.col("outcome")
+    names = F.array(*[F.lit(c) for c in columns])
+    combos = df.where(col_ref(outcome).isNotNull()).groupBy(
+        *[col_ref(c).cast("string").alias(f"c{i}") for i, c in enumerate(columns)], col_ref(outcome).alias("outcome")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    pairs = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"c{i}").alias("a"), F.col(f"c{j}").alias("b")) for i, j in combinations(range(len(columns)), 2)]
+    rows = combos.select(good, "n", F.inline(F.array(*pairs))).where("a is not null and b is not null")
+    # True (1) and false (0) outcomes with both values, with each, and in all.
+    sums = {(k, name): F.sum(F.when(good == bool(k), F.col("n")).otherwise(0)).alias(f"{name}{k}") for k in (1, 0) for name in ("both", "a", "b", "all")}
+
+    def totals(name: str, *by: str) -> DataFrame:
+        return rows.groupBy("i", "j", *by).agg(sums[1, name], sums[0, name])
+
+    table = totals("both", "a", "b").withColumnsRenamed({"a": "value_a", "b": "value_b"})
+    table = table.join(totals("a", "a").withColumnRenamed("a", "value_a"), ["i", "j", "value_a"])
+    table = table.join(totals("b", "b").withColumnRenamed("b", "value_b"), ["i", "j", "value_b"]).join(totals("all"), ["i", "j"])
+    for place, value in (("i", "value_a"), ("j", "value_b")):
+        table = table.where((F.col(place) >= len(flags)) | (F.col(value) == "true"))
+    cells = {
+        k: [F.expr(cell) + 0.5 for cell in (f"both{k}", f"a{k} - both{k}", f"b{k} - both{k}", f"all{k} - a{k} - b{k} + both{k}")] for k in (1, 0)
+    }
+    both, only_a, only_b, neither = [F.ln(yes / no) for yes, no in zip(cells[1], cells[0])]
+    change = both - only_a - only_b + neither
+    error = F.sqrt(sum((1 / cell for cell in [*cells[1], *cells[0]]), F.lit(0.0)))
+    return table.select(
+        F.get(names, F.col("i")).alias("factor_a"), "value_a", F.get(names, F.col("j")).alias("factor_b"), "value_b",
+        (F.col("both1") + F.col("both0")).alias("visits"), (F.col("both1") / (F.col("both1") + F.col("both0"))).alias("share"),
+        F.exp(change).alias("odds_factor"), normal_two_sided_p(change / error).alias("p_value"),
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.operators import charts, crosstab, effectiveness, followups, profile, ranking, sampling
+from tablescope.operators import charts, crosstab, effectiveness, followups, profile, ranking, resampling, sampling
 from tablescope.sources.tables import read_table
 
 INTERACTIONS = "content_interactions"
@@ -187,6 +187,23 @@ def found_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return crosstab.outcome_drivers(_visits(spark, folder), "content_found", flags, labels)
 
 
+def found_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of factors that together change the odds of finding content more than each does alone."""
+    flags, labels = ["seller_accredited", "sm_accredited", "recent_training"], ["platform", "content_type", "region"]
+    return crosstab.joint_effects(_visits(spark, folder), "content_found", flags, labels)
+
+
+def found_rate_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """The found rate of each content type and how sure it is, given that visits of one seller resemble each other.
+
+    A visit without a seller stands for itself.
+    """
+    seller = F.upper(F.trim("seller_id"))
+    drawn = F.struct(seller, F.when(seller.isNull(), F.col("interaction_id")))
+    rates = resampling.rate_intervals(_visits(spark, folder), "content_found", "content_type", drawn)
+    return rates.withColumnsRenamed({"rows": "visits", "groups": "sellers", "rate": "found_rate"})
+
+
 def scatter_density(spark: SparkSession, folder: str) -> DataFrame:
     """Time spent against deal cycle as cells with counts, so that any number of visits can be drawn."""
     return charts.scatter_density(scatter_points(spark, folder))
