@@ -205,11 +205,14 @@ def _settled(points: DataFrame, groups: DataFrame, lists: DataFrame | None, coun
             return groups, lists
 
 
-def _audit(points: DataFrame, groups: DataFrame, threshold: float) -> list:
-    """Pairs (a, b) of different groups joined by links of some vectors, which are compared with all others."""
+def _audit(points: DataFrame, groups: DataFrame, threshold: float, number: int = 0) -> tuple[list, float]:
+    """Compare some vectors, others for each ``number``, with all: pairs of groups that their links join, and the recall.
+
+    The recall is the share of these links that lie within a group; it is 1 if there are none.
+    """
     joined = points.join(groups, "id").select("id", "component", "v")
     probes = max(PROBES, int(10 * points.count() ** 0.5))
-    chosen = joined.orderBy(F.xxhash64("id"), "id").limit(probes).select("component", "v").collect()
+    chosen = joined.orderBy(F.xxhash64(F.lit(number), "id"), "id").limit(probes).select("component", "v").collect()
     by_size: dict[int, list] = {}
     for r in chosen:
         by_size.setdefault(len(r["v"]), []).append(r)
@@ -217,7 +220,7 @@ def _audit(points: DataFrame, groups: DataFrame, threshold: float) -> list:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            missed = [np.zeros((0, 2), np.int64)]
+            parts = []
             vectors, component = batch.column("v"), batch.column("component").to_numpy()
             sizes = vectors.value_lengths().to_numpy()
             for n, (rows, own) in probes.items():
@@ -225,12 +228,17 @@ def _audit(points: DataFrame, groups: DataFrame, threshold: float) -> list:
                 for k in range(0, len(these), 1024):
                     some = these[k : k + 1024]
                     likeness = unit(vectors.take(pa.array(some)).flatten().to_numpy().reshape(len(some), n)) @ rows.T
-                    a, b = np.nonzero((likeness >= threshold) & (component[some][:, None] != own[None, :]))
-                    missed.append(np.unique(np.c_[component[some][a], own[b]], axis=0))
-            pairs = np.concatenate(missed)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+                    linked, same = likeness >= threshold, component[some][:, None] == own[None, :]
+                    a, b = np.nonzero(linked & ~same)
+                    missed, count = np.unique(np.c_[component[some][a], own[b]], axis=0, return_counts=True)
+                    parts += [(*missed.T, count), ([0], [0], [(linked & same).sum()])]
+            columns = [pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*parts)] or [pa.array([], pa.int64())] * 3
+            yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "links"])
 
-    return joined.select("component", "v").mapInArrow(run, "a long, b long").distinct().collect()
+    pairs = joined.select("component", "v").mapInArrow(run, "a long, b long, links long").groupBy("a", "b").agg(F.sum("links")).collect()
+    missed = {(a, b): n for a, b, n in pairs if a != b}
+    links = sum(n for _, _, n in pairs) - len(chosen)  # each is also like itself
+    return list(missed), 1 - sum(missed.values()) / links if links > 0 else 1.0
 
 
 def _counted(threshold: float):
@@ -269,9 +277,12 @@ def near_duplicate_vectors(
     """Links between vectors with a cosine of ``threshold`` or more, and the groups they form.
 
     Returns one row per input row: ``id_col``, ``n_links`` (other vectors linked directly), ``component_id`` (the
-    smallest id reachable by links) and ``kept`` (true for the row with that id). Vectors that are null, empty or
-    zero, or have null or non-finite parts, link with nothing, and neither do vectors of different sizes. Equal
-    vectors are compared once and counted as often as they occur. Null ids come after all others.
+    smallest id reachable by links), ``kept`` (true for the row with that id) and ``first_recall``: the share of links that
+    the descent had found when some vectors were first compared with all. What it had missed is then added, and it goes on
+    with longer lists.
+
+    Vectors that are null, empty or zero, or have null or non-finite parts, link with nothing, and neither do vectors of
+    different sizes. Equal vectors are compared once and counted as often as they occur. Null ids come after all others.
     """
     finite = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     sound = finite & F.exists(vector_col, lambda x: x != 0)
@@ -280,10 +291,11 @@ def near_duplicate_vectors(
     )
     named = rows.filter("v is not null").groupBy("v").agg(F.min("vec").alias("least"), F.count(F.lit(1)).alias("copies"))
     points = saved(named.select(F.coalesce("least", F.lit(2**63 - 1)).alias("id"), "copies", "v"), "vectors")
-    groups, lists = points.select("id", F.col("id").alias("component")), None
+    groups, lists, recalls = points.select("id", F.col("id").alias("component")), None, []
     while True:
         groups, lists = _settled(points, groups, lists, neighbours, tables, threshold)
-        missed = _audit(points, groups, threshold)
+        missed, recall = _audit(points, groups, threshold, len(recalls))
+        recalls.append(recall)
         if not missed:
             break
         groups = _joined(groups, points.sparkSession.createDataFrame(missed, "a long, b long"))
@@ -295,5 +307,5 @@ def near_duplicate_vectors(
     component = F.coalesce(F.nullif("component", F.lit(2**63 - 1)), "vec")
     return found.select(
         F.col("vec").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
-        F.col("vec").eqNullSafe(component).alias("kept"),
+        F.col("vec").eqNullSafe(component).alias("kept"), F.lit(recalls[0]).alias("first_recall"),
     )

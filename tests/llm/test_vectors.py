@@ -34,7 +34,7 @@ def test_links_and_groups_match_all_pairs(spark, monkeypatch):
     odd = [None, [], [0.0] * 16, [float("nan")] + [1.0] * 15, [float("inf")] * 16, [None] + [1.0] * 15, [1.0, 2.0], [1.0, 2.0], [1.0, 2.1], rows[5][1], rows[5][1], [3 * x for x in rows[5][1]]]
     rows += [(1000 + i, v) for i, v in enumerate(odd)]
     table = spark.createDataFrame([(i, v, 0) for i, v in rows], "vec_id long, embedding array<float>, id int")
-    got = {r[0]: tuple(r)[1:] for r in vectors.near_duplicate_vectors(table.repartition(3)).collect()}
+    got = {r[0]: tuple(r)[1:4] for r in vectors.near_duplicate_vectors(table.repartition(3)).collect()}
     assert got == all_pairs(rows)
 
 
@@ -52,7 +52,7 @@ def test_all_neighbours_of_a_vector_meet(spark, monkeypatch, block):
 
 
 def test_large_groups_joined_by_weak_links_are_one_without_an_audit(spark, monkeypatch):
-    monkeypatch.setattr(vectors, "_audit", lambda *_: 0)
+    monkeypatch.setattr(vectors, "_audit", lambda *_: ([], 1.0))
     rng = np.random.default_rng(5)
     values = []
     for _ in range(20):
@@ -61,12 +61,26 @@ def test_large_groups_joined_by_weak_links_are_one_without_an_audit(spark, monke
             values += [np.cos(angle) * centre + np.sin(angle) * aside + rng.normal(size=32) * 0.001 for _ in range(15)]
     rows = [(i, v.tolist()) for i, v in enumerate(values)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    got = {r[0]: tuple(r)[1:] for r in vectors.near_duplicate_vectors(table).collect()}
+    got = {r[0]: tuple(r)[1:4] for r in vectors.near_duplicate_vectors(table).collect()}
     assert got == all_pairs(rows) and len({v[1] for v in got.values()}) == 20
 
 
+def test_recall_of_the_audit(spark):
+    rng = np.random.default_rng(9)
+    centres = rng.normal(size=(50, 12))
+    rows = [(i, (centres[i % 50] + rng.normal(size=12) * 0.02).tolist()) for i in range(200)]
+    points = spark.createDataFrame(rows, "id long, v array<double>")
+    # Groups are right for the first 30 centres; vectors of the other 20 are all apart.
+    groups = points.selectExpr("id", "if(id % 50 < 30, id % 50, id) as component")
+    missed, recall = vectors._audit(points, groups, 0.95)
+    assert recall == pytest.approx(0.6)
+    assert set(missed) == {(i, j) for i in range(200) for j in range(200) if i != j and i % 50 == j % 50 >= 30}
+    assert vectors._audit(points, points.selectExpr("id", "id % 50 as component"), 0.95) == ([], 1.0)
+    assert vectors._audit(points.filter("id < 50"), groups, 0.95) == ([], 1.0)
+
+
 def test_empty_table_and_null_ids(spark):
     table = spark.createDataFrame([(None, [1.0, 0.0]), (5, [1.0, 0.01]), (5, [1.0, 0.01])], "vec_id long, embedding array<float>")
-    got = sorted((tuple(r) for r in vectors.near_duplicate_vectors(table).collect()), key=str)
+    got = sorted((tuple(r)[:4] for r in vectors.near_duplicate_vectors(table).collect()), key=str)
     assert got == [(5, 2, 5, True), (5, 2, 5, True), (None, 2, 5, False)]
     assert vectors.near_duplicate_vectors(table.limit(0)).count() == 0
