@@ -13,10 +13,10 @@ from tablescope.operators import profile
 from tablescope.plans import catalog, exports, interactions, lake, questions, uploads
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
-# Jobs whose Python step is the point: parsing uploaded files, scoring name similarity.
+# Jobs whose Python step is the point: parsing uploaded files, scoring name similarity, drawing whole batches.
 PYTHON_ALLOWED = {
     "export_import", "export_validation_findings", "export_file_summary", "probe_structure", "register_uploads",
-    "export_rejected_files", "similar_columns",
+    "export_rejected_files", "similar_columns", "found_rate_intervals",
 }
 
 
