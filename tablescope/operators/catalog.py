@@ -228,29 +228,34 @@ def grants_after_changes(grants: DataFrame, catalog: DataFrame) -> DataFrame:
 # --- entitlements and audits --------------------------------------------------------
 
 
-def entitlements(users: DataFrame, datasets: DataFrame, grants: DataFrame) -> DataFrame:
+def entitlements(users: DataFrame, datasets: DataFrame, grants: DataFrame, slots: int = 256) -> DataFrame:
     """Every (user, dataset) the user may see, with how: owner, grant or public.
 
     Every user sees every public dataset, so that part of the answer is the
-    product of users and public datasets. Its rows are final as they are formed:
-    only the grants of public datasets are looked up for them. Other datasets
-    are reached from their owner and their grants.
+    product of users and public datasets. Its rows are final as they are formed
+    and never moved: datasets are dealt over ``slots``, and a user meets those of
+    a slot with the grants of that slot at hand. Other datasets are reached from
+    their owner and their grants.
     """
     u = users.select(F.col("email").alias("user_email")).distinct()
     is_public = F.coalesce(F.col("is_public"), F.lit(False))
     d = datasets.select(F.col("id").alias("dataset_id"), "uploaded_by", is_public.alias("is_public"), "upload_date")
-    g = grants.select("dataset_id", "user_email").distinct().withColumn("granted", F.lit(True))
+    g = grants.select("dataset_id", "user_email").distinct()
     owns = F.col("uploaded_by") == F.col("user_email")
-    public = u.crossJoin(d.where("is_public")).join(g, ["dataset_id", "user_email"], "left").withColumn(
-        "via", F.when(owns, "owner").when(F.col("granted"), "grant").otherwise("public")
+    slot = F.pmod(F.hash("dataset_id"), F.lit(slots)).alias("slot")
+    granted = g.groupBy("user_email", slot).agg(F.collect_list("dataset_id").alias("granted"))
+    met = u.select("user_email", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot")).join(granted, ["user_email", "slot"], "left")
+    # Merged in order of slots, so that the product is formed in many tasks even where one side is small.
+    public = met.join(d.where("is_public").withColumn("slot", slot).hint("merge"), "slot").withColumn(
+        "via", F.when(owns, "owner").when(F.array_contains("granted", F.col("dataset_id")), "grant").otherwise("public")
     )
     private = d.where(~F.col("is_public"))
     owned = private.join(u, owns).withColumn("via", F.lit("owner"))
-    granted = private.join(g, "dataset_id").where(~F.coalesce(owns, F.lit(False))).join(u, "user_email", "left_semi").withColumn(
+    shared = private.join(g, "dataset_id").where(~F.coalesce(owns, F.lit(False))).join(u, "user_email", "left_semi").withColumn(
         "via", F.lit("grant")
     )
     columns = ["user_email", "dataset_id", "via", "upload_date"]
-    return public.select(*columns).unionByName(owned.select(*columns)).unionByName(granted.select(*columns))
+    return public.select(*columns).unionByName(owned.select(*columns)).unionByName(shared.select(*columns))
 
 
 def audit_dataset_use(sessions: DataFrame, datasets: DataFrame, grants: DataFrame) -> DataFrame:

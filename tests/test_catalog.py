@@ -211,3 +211,21 @@ def test_keyed_updates_and_owner_only_deletes(spark):
     requests = spark.createDataFrame([("1", "o1"), ("2", "o1")], "id string, by string")
     left = C.delete_rows(base, requests, "id", owner="owner", requester="by")
     assert [tuple(r) for r in left.collect()] == [("2", "b", "o2")]
+
+
+def test_pairs_of_users_and_public_datasets_are_not_moved_again(spark):
+    many = spark.range(50_000_000)
+    key = F.col("id").cast("string")
+    users = many.select(key.alias("email"))
+    datasets = many.select(key.alias("id"), key.alias("uploaded_by"), (F.col("id") % 3 == 0).alias("is_public"), F.lit(None).cast("timestamp").alias("upload_date"))
+    grants = many.select(key.alias("dataset_id"), key.alias("user_email"))
+    plan = C.entitlements(users, datasets, grants)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+    # A dataset's grants stay apart from those of other datasets of the same slot.
+    few = [("a", "b", True, None), ("c", "u1", True, None), ("d", "u1", False, None), ("e", "b", False, None)]
+    small = spark.createDataFrame(few, "id string, uploaded_by string, is_public boolean, upload_date timestamp")
+    people = spark.createDataFrame([("u1",), ("u2",)], "email string")
+    given = spark.createDataFrame([("a", "u1"), ("a", "u1"), ("e", "u2"), ("e", "gone"), ("gone", "u1")], "dataset_id string, user_email string")
+    got = sorted((r["user_email"], r["dataset_id"], r["via"]) for r in C.entitlements(people, small, given, slots=1).collect())
+    assert got == [("u1", "a", "grant"), ("u1", "c", "owner"), ("u1", "d", "owner"), ("u2", "a", "public"), ("u2", "c", "public"), ("u2", "e", "grant")]
