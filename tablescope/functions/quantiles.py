@@ -13,7 +13,7 @@ pandas and DuckDB's ``quantile_cont`` do) by counting twice:
 
 Both passes are ordinary partial/final aggregations, so a group holding a third of
 all rows is combined map-side and never moved whole, and a value repeated a billion
-times is one row.
+times is one row. The cells found, one small row per group, are sent to every task.
 """
 
 from __future__ import annotations
@@ -66,13 +66,16 @@ def values_in_cells(values: DataFrame, cells: DataFrame, count: int, by: Sequenc
     for i, b in enumerate(by):
         near = near & F.col(b).eqNullSafe(F.col(f"__by{i}"))
     hits = F.array_compact(F.array(*[F.when(h, F.struct(F.lit(i).alias("__i"), F.col(f"__cell{i}").alias("__of"))) for i, h in enumerate(held)]))
-    counted = values.join(wide, near).select(*by, "__v", F.inline(hits)).groupBy(*by, "__i", "__v").agg(
-        F.count(F.lit(1)).alias("__count"), F.first("__of").alias("__of")
+    # Sent to every task: a shuffle by group would put all values of a group in order in one task. The cell's figures are
+    # taken one by one, as Spark sorts all rows to aggregate a struct.
+    inside = values.join(F.broadcast(wide), near).select(*by, "__v", F.inline(hits)).select(*by, "__i", "__v", "__of.*")
+    counted = inside.groupBy(*by, "__i", "__v").agg(
+        F.count(F.lit(1)).alias("__count"), *[F.first(c).alias(c) for c in ("n", "__rank", "__before", "__next")]
     )
     order = Window.partitionBy(*by, "__i").orderBy("__v")
     return counted.select(
-        *by, "__i", "__v", "__count", "__of.n", "__of.__rank", F.coalesce(F.lead("__v").over(order), "__of.__next").alias("__next"),
-        (F.col("__of.__before") + F.sum("__count").over(order) - F.col("__count")).alias("__before"),
+        *by, "__i", "__v", "__count", "n", "__rank", F.coalesce(F.lead("__v").over(order), "__next").alias("__next"),
+        (F.col("__before") + F.sum("__count").over(order) - F.col("__count")).alias("__before"),
     )
 
 

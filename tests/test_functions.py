@@ -58,6 +58,12 @@ def test_quantiles_of_skewed_groups_move_few_rows(spark):
     assert [tuple(r) for r in empty] == [(0, None)]
 
 
+def test_quantiles_by_group_never_put_a_whole_group_in_order(spark):
+    df = spark.range(10_000_000).select((F.col("id") % 2).alias("g"), F.col("id").cast("double").alias("v"))
+    plan = exact_quantiles(df, "v", [0.5], by=["g"])._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_quantile_edge_values_from_the_fixture(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "v double")
     r = exact_quantiles(df, "v", [0.25, 0.5, 0.75], names=["q25", "median", "q75"]).first()
