@@ -105,3 +105,11 @@ def test_dataset_summary_sizes_and_roles(spark):
     assert r["rows"] == 2 and r["columns"] == 4 and r["total_nulls"] == 3
     assert r["size_bytes"] == 4 * 2 + 2 + 8 + 1
     assert r["numeric_columns"] == ["i", "d", "b"]
+
+
+def test_distinct_counts_take_one_kind_of_column_at_a_time(spark):
+    df = spark.createDataFrame([(1, True, 0.0, "a"), (2, None, -0.0, "a "), (2, True, float("nan"), None)], "i int, b boolean, d double, s string")
+    counts = P.distinct_counts(df)
+    assert {r["column_name"]: r["distinct_count"] for r in counts.collect()} == {"i": 2, "b": 1, "d": 1, "s": 2}
+    # Whole numbers and flags together, floating values and text apart.
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("Generate inline") == 3
