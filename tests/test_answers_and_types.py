@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from tablescope.operators import answers
 from tablescope.plans import exports, interactions, questions
 from tablescope.sources import exports as parsing
 from tablescope.sources.tables import read_table
@@ -94,3 +95,10 @@ def test_column_types_match_a_plain_scan(spark, data_root, folder):
     got = {(r["column_name"], r["type"]): tuple(r)[2:] for r in exports.upload_column_types(spark, path).collect()}
     first = {name: next(k for k in parsing.VALUE_TYPES if not misfits[name, k][1]) for name in files}
     assert got == {(name, k): (files[name], *bad, first[name] == k) for (name, k), bad in misfits.items()}
+
+
+def test_figures_of_columns_count_distinct_values_by_kind(spark):
+    df = spark.createDataFrame([(1, 0.5, "a"), (2, 0.5, None)], "i int, d double, s string")
+    figures = answers.column_figures(df)
+    assert {r["column_name"]: (r["non_null"], r["unique"]) for r in figures.collect()} == {"i": (2, 2), "d": (2, 1), "s": (1, 1)}
+    assert figures._jdf.queryExecution().optimizedPlan().toString().count("Generate inline") >= 3
