@@ -53,7 +53,7 @@ def box_stats(df: DataFrame, value: str, group: str) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     lo_fence = F.col("q1") - F.lit(1.5) * iqr
     hi_fence = F.col("q3") + F.lit(1.5) * iqr
-    j = data.join(qs, group)
+    j = data.join(F.broadcast(qs), group)
     agg = j.groupBy(group).agg(
         F.first("n").alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),
         F.min(F.when(F.col("__v") >= lo_fence, F.col("__v"))).alias("lower_whisker"),
@@ -90,7 +90,7 @@ def distributions(df: DataFrame, measures: list[str], group: str, bins: int = 20
     at = F.least(F.floor((v - F.col("lo")) / width) + 1, F.lit(bins))
     known = ["n", *box, "lo", "hi"]
     cells = (
-        data.join(qs, (F.col("measure") == F.col("__measure")) & F.col(group).eqNullSafe(F.col("__part")))
+        data.join(F.broadcast(qs), (F.col("measure") == F.col("__measure")) & F.col(group).eqNullSafe(F.col("__part")))
         .groupBy(*keys, F.when(width > 0, at).otherwise(F.lit(1)).cast("int").alias("bin"))
         .agg(
             *[F.first(c).alias(c) for c in known], F.count(F.lit(1)).alias("count"),

@@ -75,3 +75,10 @@ def test_ranking(spark):
     assert [(r["rank"], r["value"], r["count"]) for r in ranking.frequent_values(s, "s", n=3).collect()] == [
         (1, "b", 2), (2, "a", 1), (3, "a ", 1)]
     assert [r["value"] for r in ranking.frequent_values(s, "s", n=2, most=False).collect()] == ["a ", "c"]
+
+
+def test_box_figures_do_not_put_a_whole_group_in_order(spark):
+    df = spark.range(10_000_000).select((F.col("id") % 2).cast("string").alias("g"), F.col("id").cast("double").alias("v"))
+    for figures in (charts.box_stats(df, "v", "g"), charts.distributions(df, ["v"], "g")):
+        plan = figures._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
