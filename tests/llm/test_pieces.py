@@ -50,6 +50,13 @@ def test_normaliser_of_the_model(model, leading, tidy):
         assert transducer.decode(np.array(ids, "<i4").tobytes()) == library.decode(ids), repr(text)
 
 
+def test_merges_look_only_at_pieces_that_end_at_a_character(model):
+    transducer = pieces.PieceTransducer(model)
+    transducer.pieces, transducer.begins = {"a": 1, "b": 2, "ab": 3, "cab": 4}, {"a", "b", "ab", "c", "ca", "cab"}
+    assert transducer.reach("cab") == ("cab", ["cab", "ab", "b"])
+    assert transducer.reach("xab") == ("ab", ["ab", "b"]) and transducer.reach("abc") == ("c", []) and transducer.reach("?") == ("", [])
+
+
 def test_other_ways_to_write_blanks_are_refused(model):
     plain = sentencepiece.SentencePieceNormalizer(rule_name="nfkc", escape_whitespaces=False)
     with pytest.raises(ValueError, match="not supported"):
