@@ -65,3 +65,32 @@ def test_repeated_and_null_ids_are_documents_of_their_own(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeats.without_repeats(docs).select(F.count("*")).first()[0] == 0
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    """Joins as on tables too large to send to every task, unless asked for."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_runs_of_a_very_frequent_name_stay_spread_over_tasks(spark, no_small_tables):
+    core = F.when(F.col("id") % 4 > 0, 7).otherwise(F.col("id") % 3000)
+    runs = spark.range(0, 8000, 1, 8).select("id", core.alias("core"))
+    names = runs.groupBy("core").agg(F.count("*").alias("n")).filter("n > 1")
+    found = repeats.with_names(runs, names, ["core"])
+    assert found.columns == ["core", "id"]
+    times = Counter(r["core"] for r in runs.collect())
+    assert sorted(r["id"] for r in found.collect()) == [r["id"] for r in runs.collect() if times[r["core"]] > 1]
+    tasks = [r["count"] for r in found.filter("core = 7").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 6000 and max(tasks) <= 750
+
+
+def test_names_beyond_the_frequent_ones_are_matched_once(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "FREQUENT", 2)
+    texts = made_up_texts(3)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: bytes(r["kept"]) for r in repeats.without_repeats(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == brute([(t or "").encode() for t in texts], 400)
