op10_simhash: compare fewer fingerprints within tiles, and none with itself

Symptom: Comparing a tile of fingerprints with itself takes far more CPU time than its close pairs need.
Evidence: 20,586 made-up fingerprints with 500 close pairs took 11.6 CPU seconds and gave 21,086 links, as each fingerprint was also linked to itself, with a pass over all groups each time.
Fix: Equal fingerprints are one group from the start. Pairs are skipped by the bit counts of their four quarters, no longer of the upper half alone; all others are still compared in full.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 583 -> 514 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 94 -> 94 MB; at 6 GB of input CPU 7578 -> 2616 s, shuffle 1.80 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 6.35 GB, longest task 414 -> 52 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 0.6 GB of input CPU 470 -> 320 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 81 -> 81 MB.

@@ -57,22 +57,33 @@ def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text
     )
 
 
+def _by_counts(bits: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The different bit counts of the four quarters, and the positions of the fingerprints that have each."""
+    quarters = (bits[:, None] >> np.array([0, 16, 32, 48], np.uint64)) & np.uint64(0xFFFF)
+    counts, which = np.unique(np.bitwise_count(quarters).astype(np.int64), axis=0, return_inverse=True)
+    which = which.reshape(-1)
+    return counts, np.split(np.argsort(which, kind="stable"), np.cumsum(np.bincount(which))[:-1])
+
+
 def tile_links(left: np.ndarray, right: np.ndarray, radius: int) -> list[tuple[int, int]]:
     """Links between two tiles (or within one, given twice) that join all that the tiles' close pairs join.
 
-    Every pair is compared unless the bit counts of the upper halves alone put it beyond ``radius``. Of the close
-    pairs, only those that join two groups not joined before are returned: fewer than there are fingerprints.
+    Every pair is compared unless the bit counts of the quarters alone put it beyond ``radius``: fingerprints differ in
+    at least as many bits as these counts do. Of the close pairs, only those that join two groups not joined before are
+    returned: fewer than there are fingerprints.
     """
     nodes = np.concatenate([left, right])
-    group, links = np.arange(len(nodes)), []
-    upper = lambda x: np.bitwise_count(x >> np.uint64(32)).astype(np.int64)
-    order_l, order_r = np.argsort(upper(left), kind="stable"), np.argsort(upper(right), kind="stable")
-    left_up, right_up = upper(left)[order_l], upper(right)[order_r]
-    for k in range(0, len(left), _ROWS):
-        rows = order_l[k : k + _ROWS]
-        a = np.searchsorted(right_up, left_up[k] - radius)
-        b = np.searchsorted(right_up, left_up[min(k + _ROWS, len(left)) - 1] + radius, "right")
-        columns = order_r[a:b]
+    if not len(left) or not len(right):
+        return []
+    # Equal fingerprints are one group from the start, so a tile compared with itself joins no fingerprint to itself.
+    group, links = np.unique(nodes, return_inverse=True)[1], []
+    (counts_l, members_l), (counts_r, members_r) = _by_counts(left), _by_counts(right)
+    blocks = ((c, m[k : k + _ROWS]) for c, m in zip(counts_l, members_l) for k in range(0, len(m), _ROWS))
+    for counts, rows in blocks:
+        within = np.flatnonzero(np.abs(counts_r - counts).sum(axis=1) <= radius)
+        if not len(within):
+            continue
+        columns = np.concatenate([members_r[i] for i in within])
         close = np.bitwise_count(left[rows][:, None] ^ right[columns][None, :]) <= radius
         for i in np.flatnonzero(close.any(axis=1)):
             near = columns[close[i]] + len(left)

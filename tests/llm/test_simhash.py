@@ -69,6 +69,18 @@ def test_tiles_join_what_all_pairs_join():
     assert group == plain_groups([int(b) for b in bits], 3)
 
 
+def test_pairs_too_far_apart_by_their_counts_are_not_compared(monkeypatch):
+    bits = np.unique(np.random.default_rng(8).integers(0, 2**64, 20_000, dtype=np.uint64))
+    bits = bits[np.bitwise_count(bits) == 32]
+    compared, count = [], np.bitwise_count
+    monkeypatch.setattr(simhash.np, "bitwise_count", lambda x: compared.append(x.size) or count(x))
+    links = simhash.tile_links(bits, bits, 3)
+    assert all(a != b for a, b in links)
+    assert sum(compared) < len(bits) ** 2 / 5
+    nothing = bits[:0]
+    assert simhash.tile_links(nothing, nothing, 3) == simhash.tile_links(bits, nothing, 3) == []
+
+
 def test_small_tiles_empty_table_and_null_ids(spark):
     bits = [(x,) for x in range(40)]
     links = simhash.close_fingerprints(spark.createDataFrame(bits, "bits long"), radius=1, tile=4).collect()
