op9_exact_dedup: shuffle only texts that may have a copy

Symptom: The job shuffles more than it reads: 150 MB for a 0.10 GB table.
Evidence: 116 MB of that are all texts, sent to a join that keeps only texts whose digest occurs more than once.
Fix: Spark's own Bloom filter of the repeated digests, 8 MB at most at any table size, drops the other texts where they are read. Only repeated groups are kept, shuffled and joined afterwards.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 486 -> 398 s, shuffle 0.94 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.47 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1904 -> 1792 s, shuffle 9.04 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 14.29 -> 13.90 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 203 -> 203 MB; with hot keys, at 0.6 GB of input CPU 349 -> 346 s, shuffle 0.32 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.47 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tablescope.llm.workspace import saved
 from tablescope.session import shared_dir
@@ -12,6 +15,37 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
+#: Bits of the largest Bloom filter: 8 MB, whatever the size of the table.
+FILTER_BITS = 1 << 26
+
+
+def _filter_settings(digests: int) -> dict[str, str]:
+    """Have Spark drop rows before they are shuffled for a join, by a Bloom filter with ten bits per wanted digest.
+
+    From 7 million digests on, the filter stays as large as it is and lets more other rows through, which the join drops.
+    """
+    items, bits = str(max(1, digests)), str(min(FILTER_BITS, max(64, 10 * digests)))
+    settings = {
+        "enabled": "true", "applicationSideScanSizeThreshold": "0", "creationSideThreshold": str(1 << 60),
+        "expectedNumItems": items, "maxNumItems": items, "numBits": bits, "maxNumBits": bits,
+    }
+    return {f"spark.sql.optimizer.runtime.bloomFilter.{key}": value for key, value in settings.items()}
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold for one step."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def normal_text(text: str | Column) -> Column:
@@ -25,29 +59,22 @@ def sha256(text: Column) -> Column:
 
 
 def _first_seen(arrivals: DataFrame, folder: str) -> DataFrame:
-    """Stream ``arrivals`` (id, digest) from their folder through keyed state: (digest, keep_id, group_size).
+    """Stream ``arrivals`` (id, digest) from their folder through keyed state.
 
-    The state holds one entry per digest, on disk, and never expires.
+    Returns (digest, keep_id, group_size) of the digests seen more than once. The state holds one entry per digest, on
+    disk, and never expires.
     """
     spark, out = arrivals.sparkSession, shared_dir(arrivals.sparkSession, "first-seen")
-    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
-    for key, value in STATE_SETTINGS.items():
-        spark.conf.set(key, value)
-    try:
+    with _settings(spark, STATE_SETTINGS):
         seen = spark.readStream.schema(arrivals.schema).parquet(folder).groupBy("digest").agg(
             F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
         )
         changed = seen.writeStream.outputMode("update").trigger(availableNow=True)
         changed = changed.option("checkpointLocation", shared_dir(spark, "seen-state"))
         changed.foreachBatch(lambda rows, n: rows.write.mode("overwrite").parquet(f"{out}/batch={n}")).start().awaitTermination()
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
     written = spark.read.schema("digest string, keep_id long, group_size long, batch long").parquet(out)
-    return written.groupBy("digest").agg(F.min("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"))
+    repeated = written.filter("group_size > 1").groupBy("digest")
+    return repeated.agg(F.min("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"))
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", digest=sha256) -> DataFrame:
@@ -59,7 +86,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     the row that stays are all marked as kept.
 
     Only built-in functions run on the rows. Copies are counted before they are shuffled, and joins match rows to one
-    row per digest, so a text that makes up a large part of the table is spread over tasks.
+    row per digest, so a text that makes up a large part of the table is spread over tasks. Texts without a copy stay
+    where they are, but for the few that a Bloom filter of the repeated digests lets through.
     """
     spark, folder = docs.sparkSession, shared_dir(docs.sparkSession, "digests")
     text = normal_text(text_col)
@@ -70,14 +98,19 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         return arrivals.selectExpr(
             f"id as `{id_col}`", "id as keep_id", "id as group_size", "true as kept", "digest as text_sha256"
         )
-    groups = saved(_first_seen(arrivals, folder), "text-groups")
+    repeated = saved(_first_seen(arrivals, folder), "text-groups")
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), digest(text).alias("digest"), text.alias("text"))
-    hits = saved(texts.join(groups.filter("group_size > 1").select("digest", "keep_id"), "digest"), "repeated-texts")
+    # All groups pass this filter: Spark makes a Bloom filter only of a table that is filtered.
+    with _settings(spark, _filter_settings(repeated.count())):
+        hits = saved(texts.join(repeated.filter("group_size > 1").select("digest", "keep_id"), "digest"), "repeated-texts")
     stays = hits.filter("id <=> keep_id").groupBy("digest").agg(F.min("text").alias("first_text"))
     differing = saved(hits.join(stays, "digest").filter("text <> first_text").select("id", "digest", "text"), "differing")
     if differing.isEmpty():
-        rows = arrivals.join(groups, "digest")
+        keep_id = F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))
+        rows = arrivals.join(repeated, "digest", "left").select(
+            "id", "digest", keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size")
+        )
     else:  # one digest for different texts
         split = arrivals.join(differing.distinct(), ["id", "digest"], "left").withColumn("other", F.coalesce("text", F.lit("")))
         split = split.withColumn("differs", F.col("text").isNotNull()).drop("text")

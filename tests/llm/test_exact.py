@@ -35,3 +35,27 @@ def test_null_ids_and_empty_table(spark):
     got = sorted(((r["doc_id"], r["keep_id"], r["group_size"], r["kept"]) for r in exact.exact_duplicates(rows).collect()), key=str)
     assert got == [(4, 4, 3, True), (4, 4, 3, True), (None, 4, 3, False), (None, None, 1, True)]
     assert exact.exact_duplicates(rows.limit(0)).count() == 0
+
+
+def test_texts_without_a_copy_are_dropped_before_the_shuffle(spark, monkeypatch):
+    plans, saved = {}, exact.saved
+
+    def noted(df, purpose):
+        plans[purpose] = df._jdf.queryExecution().executedPlan().toString()
+        return saved(df, purpose)
+
+    monkeypatch.setattr(exact, "saved", noted)
+    bits, broadcast = "spark.sql.optimizer.runtime.bloomFilter.numBits", "spark.sql.autoBroadcastJoinThreshold"
+    before = {key: spark.conf.get(key) for key in (bits, broadcast)}
+    spark.conf.set(broadcast, "-1")  # as with tables too large to send to every task
+    try:
+        for texts in (TEXTS, ["all", "differ"]):
+            docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+            docs.write.parquet(folder := exact.shared_dir(spark, "texts"))
+            got = {r[0]: tuple(r)[1:] for r in exact.exact_duplicates(spark.read.parquet(folder)).collect()}
+            assert got == expected(texts)
+            scan = plans["repeated-texts"].index("might_contain")
+            assert plans["repeated-texts"].index("Exchange") < scan < plans["repeated-texts"].index("FileScan")
+    finally:
+        spark.conf.set(broadcast, before[broadcast])
+    assert spark.conf.get(bits) == before[bits]
